@@ -2,8 +2,9 @@
 
 A crawl is a set of pages fetched together for one snapshot. Expert crawls are
 an article per position linked from the quarterback article; market crawls are
-ten listing pages of ranking cards. Pages are filtered by URL before parsing, so
-each board parses only its own pages, and each crawl is scored with a window
+ten listing pages of ranking cards. Pages are parsed once (see
+:class:`waiverwire.sources.pages.Landed`); the crawl logic below works on the
+small page index and the parsed parts, and each crawl is scored with a window
 over its own rows (a crawl is a few hundred rows).
 """
 
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waiverwire.functions.scoring import minmax_score, with_minmax_score
-from waiverwire.functions.text import contains_text, iso_utc, try_int, utc_date
+from waiverwire.functions.text import contains_text, try_int, utc_date
 from waiverwire.sources import pages as P
+from waiverwire.sources.pages import Landed
 
 EXPERT_SECTIONS = ("QB", "RB", "WR", "TE")
 PICKS_SECTION = "Draft Picks"
-# Value column each expert section is scored on.
-SECTION_VALUE_COLUMN = {"QB": "1QB", "RB": "PPR", "WR": "PPR", "TE": "PPR", PICKS_SECTION: "1QB"}
+LISTING_PAGES = 10
 
 
 def _cell(name: str) -> Column:
@@ -31,57 +32,62 @@ def _first_cell(*names: str) -> Column:
     return F.coalesce(*[_cell(n) for n in names])
 
 
+def _rows_of(landed: Landed, pages: DataFrame) -> DataFrame:
+    """First-table rows of the given pages (a frame holding page_id and more columns)."""
+    parsed = landed.parts("header", "rows").join(pages.select("page_id").distinct(), "page_id")
+    return P.explode_rows(parsed).join(pages, "page_id")
+
+
+def crawl_start(landed: Landed) -> DataFrame:
+    """Earliest fetch time of every crawl."""
+    return landed.index.groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_time"))
+
+
 # ---------------------------------------------------------------- expert crawls
 
-def expert_sections(pages: DataFrame, sections=EXPERT_SECTIONS + (PICKS_SECTION,)) -> DataFrame:
+def expert_sections(landed: Landed, sections=EXPERT_SECTIONS + (PICKS_SECTION,)) -> DataFrame:
+    """Every expert crawl's section pages: crawl_id, section, page_id (null when unresolved)."""
+    every = landed.kept("expert-sections", lambda: _resolve_sections(landed))
+    return every.filter(F.col("section").isin(*sections))
+
+
+def _resolve_sections(landed: Landed, sections=EXPERT_SECTIONS + (PICKS_SECTION,)) -> DataFrame:
     """Every expert crawl's section pages: crawl_id, section, page_id (null when unresolved).
 
-    The quarterback article is the crawl's own '-qb' page (its later fetch, and it
-    must be usable); the other sections are the targets of its in-app links,
-    which must be the later fetch of their URL in the same crawl and usable.
+    The quarterback article is the later fetch of the crawl's '-qb' URL and must
+    be usable; the other sections are the targets of its in-app links, which
+    must be the later fetch of their URL in the same crawl and usable.
     """
-    latest = P.latest_fetch_per_url(pages)
-    qb = latest.filter(F.col("url").endswith("-qb"))
-    qb_usable = qb.filter(P.is_usable())
-    targets = latest.filter(P.is_usable()).select("crawl_id", F.col("url").alias("href"),
-                                                   F.col("page_id").alias("target_page_id"))
-    parsed = P.parse_pages(qb_usable, {"links"})
-    anchors = parsed.select("page_id", F.posexplode("links").alias("pos", "link"))
-    last = anchors.groupBy("page_id", F.col("link.label").alias("label")).agg(
-        F.max_by(F.col("link.href"), F.col("pos")).alias("href"))
-    links = (last.join(qb_usable.select("page_id", "crawl_id"), "page_id")
-             .join(targets, ["crawl_id", "href"], "left"))
+    latest = P.latest_fetch_per_url(landed.index)
+    qb = latest.filter(F.col("url").endswith("-qb")).select(
+        "crawl_id", F.col("page_id").alias("qb_page_id"), F.col("usable").alias("qb_usable"))
+    targets = latest.filter("usable").select("crawl_id", F.col("url").alias("href"),
+                                             F.col("page_id").alias("target_page_id"))
+    links = P.last_anchor_per_label(landed.parts("links")).withColumnRenamed("page_id", "qb_page_id")
+    links = links.join(qb.filter("qb_usable").select("qb_page_id", "crawl_id"), "qb_page_id").join(
+        targets, ["crawl_id", "href"], "left")
     wanted = [s for s in sections if s != "QB"]
-    crawls = qb.select("crawl_id", F.col("page_id").alias("qb_page_id"),
-                       P.is_usable().alias("qb_usable"))
-    section_list = F.array(*[F.lit(s) for s in wanted])
-    expanded = crawls.select("crawl_id", "qb_page_id", "qb_usable",
-                             F.explode(section_list).alias("section"))
-    resolved = expanded.join(
-        links.select("crawl_id", F.col("page_id").alias("qb_page_id"),
-                     F.col("label").alias("section"), "target_page_id"),
-        ["crawl_id", "qb_page_id", "section"], "left",
-    ).select("crawl_id", "section",
-             F.when(F.col("qb_usable"), F.col("target_page_id")).alias("page_id"))
-    out = resolved
+    parts = []
+    if wanted:
+        expanded = qb.select("crawl_id", "qb_page_id", "qb_usable",
+                             F.explode(F.array(*[F.lit(s) for s in wanted])).alias("section"))
+        resolved = expanded.join(
+            links.select("crawl_id", "qb_page_id", F.col("label").alias("section"), "target_page_id"),
+            ["crawl_id", "qb_page_id", "section"], "left",
+        ).select("crawl_id", "section", F.when(F.col("qb_usable"), F.col("target_page_id")).alias("page_id"))
+        parts.append(resolved)
     if "QB" in sections:
-        out = crawls.select("crawl_id", F.lit("QB").alias("section"),
-                            F.when(F.col("qb_usable"), F.col("qb_page_id")).alias("page_id")
-                            ).unionByName(resolved)
+        parts.append(qb.select("crawl_id", F.lit("QB").alias("section"),
+                               F.when(F.col("qb_usable"), F.col("qb_page_id")).alias("page_id")))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
     return out
 
 
-def _section_rows(pages: DataFrame, sections: DataFrame) -> DataFrame:
-    """First-table rows of resolved section pages, with crawl and section."""
-    resolved = sections.filter(F.col("page_id").isNotNull())
-    section_pages = pages.join(resolved.select("page_id"), "page_id", "left_semi")
-    rows = P.table_rows(section_pages)
-    return rows.join(resolved, "page_id")
-
-
-def section_values_of(pages: DataFrame) -> DataFrame:
-    sections = expert_sections(pages)
-    rows = _section_rows(pages, sections)
+def section_values_of(landed: Landed) -> DataFrame:
+    sections = expert_sections(landed).filter(F.col("page_id").isNotNull())
+    rows = _rows_of(landed, sections)
     value_column = F.when(F.col("section").isin("QB", PICKS_SECTION), F.lit("1QB")).otherwise(F.lit("PPR"))
     label = F.when(F.col("section") == PICKS_SECTION, _cell("Pick")).otherwise(_cell("Player"))
     value_pos = F.array_position(F.col("header"), value_column)
@@ -91,49 +97,46 @@ def section_values_of(pages: DataFrame) -> DataFrame:
         F.trim(label).alias("label"),
         value_column.alias("value_column"),
         try_int(value_text).alias("value"),
-        F.trim(_first_cell("Rk", "RK")).alias("rank_text"),
-        "page_id",
     )
 
 
 def section_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value column each expert section is read from, per table row."""
-    pages = P.landed_pages(spark, data_dir)
-    return section_values_of(pages).select("crawl_id", "section", "row_no", "label", "value_column", "value")
+    return section_values_of(Landed.load(spark, data_dir))
 
 
-def expert_crawl_times(pages: DataFrame, sections: DataFrame) -> DataFrame:
-    qb = sections.filter((F.col("section") == "QB") & F.col("page_id").isNotNull())
-    qb_pages = pages.join(qb.select("page_id"), "page_id", "left_semi")
-    meta = P.page_metadata_of(qb_pages)
-    return qb.join(meta, "page_id").select("crawl_id", F.col("published").alias("snapshot_time"))
+def complete_expert_sections(landed: Landed) -> DataFrame:
+    """Section pages of expert crawls whose QB, RB, WR and TE pages all resolve."""
+    sections = expert_sections(landed, EXPERT_SECTIONS)
+    found = sections.groupBy("crawl_id").agg(
+        F.count(F.when(F.col("page_id").isNotNull(), 1)).alias("_found"))
+    complete = found.filter(F.col("_found") == len(EXPERT_SECTIONS)).select("crawl_id")
+    return sections.join(complete, "crawl_id", "left_semi")
 
 
-def expert_rows(pages: DataFrame) -> DataFrame:
-    """All expert section rows of complete crawls, before rejection of bad values."""
-    sections = expert_sections(pages, EXPERT_SECTIONS)
-    complete = sections.groupBy("crawl_id").agg(
-        F.count(F.when(F.col("page_id").isNotNull(), 1)).alias("_found"))
-    complete = complete.filter(F.col("_found") == len(EXPERT_SECTIONS)).select("crawl_id")
-    sections = sections.join(complete, "crawl_id", "left_semi")
-    rows = _section_rows(pages, sections)
+def expert_rows(landed: Landed) -> DataFrame:
+    """Section rows of complete expert crawls, before rows without a value are rejected."""
+    sections = complete_expert_sections(landed)
+    rows = _rows_of(landed, sections)
     value_text = F.when(F.col("section") == "QB", _cell("1QB")).otherwise(_cell("PPR"))
     return rows.select(
         "crawl_id", F.col("section").alias("position"), "row_no", "page_id",
         try_int(_first_cell("Rk", "RK")).alias("section_rank"),
         F.trim(_cell("Player")).alias("player"),
         try_int(value_text).alias("expert_value"),
-    ), sections
+    )
 
 
-def expert_board_of(pages: DataFrame) -> DataFrame:
-    rows, sections = expert_rows(pages)
-    kept = rows.filter(F.col("expert_value").isNotNull())
-    times = expert_crawl_times(pages, sections)
+def expert_times(landed: Landed) -> DataFrame:
+    qb = expert_sections(landed, ("QB",)).filter(F.col("page_id").isNotNull())
+    meta = P.metadata_columns(landed.parts("title", "published_text"))
+    return qb.join(meta, "page_id").select("crawl_id", F.col("published").alias("snapshot_time"))
+
+
+def expert_board_of(landed: Landed) -> DataFrame:
+    kept = expert_rows(landed).filter(F.col("expert_value").isNotNull())
     scored = with_minmax_score(kept, ["crawl_id"], "expert_value", "expert_score")
-    return scored.join(times, "crawl_id", "left").select(
-        "crawl_id", "snapshot_time", "position", "section_rank", "player",
-        "expert_value", "expert_score", "row_no")
+    return scored.join(expert_times(landed), "crawl_id", "left")
 
 
 EXPERT_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "position", "section_rank", "player",
@@ -142,12 +145,12 @@ EXPERT_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "position", "section_rank",
 
 def expert_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored board per expert crawl: raw and 0-100 values per player."""
-    return expert_board_of(P.landed_pages(spark, data_dir)).select(*EXPERT_BOARD_COLUMNS)
+    return expert_board_of(Landed.load(spark, data_dir)).select(*EXPERT_BOARD_COLUMNS)
 
 
-def draft_pick_board_of(pages: DataFrame) -> DataFrame:
-    sections = expert_sections(pages, (PICKS_SECTION,))
-    rows = _section_rows(pages, sections)
+def draft_pick_board_of(landed: Landed) -> DataFrame:
+    sections = expert_sections(landed, (PICKS_SECTION,)).filter(F.col("page_id").isNotNull())
+    rows = _rows_of(landed, sections)
     return rows.select(
         "crawl_id", F.col("row_no").alias("pick_order"),
         F.trim(_cell("Pick")).alias("pick"),
@@ -157,21 +160,22 @@ def draft_pick_board_of(pages: DataFrame) -> DataFrame:
 
 def draft_pick_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled draft-pick values of every expert crawl, pick labels kept as written."""
-    return draft_pick_board_of(P.landed_pages(spark, data_dir))
+    return draft_pick_board_of(Landed.load(spark, data_dir))
 
 
 # ---------------------------------------------------------------- season ranks
 
-def season_pages(pages: DataFrame) -> DataFrame:
-    latest = P.latest_fetch_per_url(pages)
+def season_pages(landed: Landed) -> DataFrame:
+    latest = P.latest_fetch_per_url(landed.index)
     return latest.filter(F.col("url").endswith("/season-rankings"))
 
 
-def season_rank_board_of(pages: DataFrame) -> DataFrame:
-    season = season_pages(pages).filter(P.is_usable())
-    rows = P.table_rows(season)
-    meta = P.page_metadata_of(season).select("page_id", F.col("published").alias("snapshot_time"))
-    return rows.join(season.select("page_id", "crawl_id"), "page_id").join(meta, "page_id", "left").select(
+def season_rank_board_of(landed: Landed) -> DataFrame:
+    season = season_pages(landed).filter("usable").select("page_id", "crawl_id")
+    rows = _rows_of(landed, season)
+    meta = P.metadata_columns(landed.parts("title", "published_text")).select(
+        "page_id", F.col("published").alias("snapshot_time"))
+    return rows.join(meta, "page_id", "left").select(
         "crawl_id", "snapshot_time",
         try_int(_cell("Rk")).alias("season_rank"),
         F.trim(_cell("Player")).alias("player"),
@@ -182,68 +186,56 @@ def season_rank_board_of(pages: DataFrame) -> DataFrame:
 
 def season_rank_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published season ranking of every season crawl, as it stands."""
-    return season_rank_board_of(P.landed_pages(spark, data_dir))
+    return season_rank_board_of(Landed.load(spark, data_dir))
 
 
 # ---------------------------------------------------------------- market crawls
 
-LISTING_PAGES = 10
-
-
-def market_listing(pages: DataFrame) -> DataFrame:
-    """Selected listing pages of market crawls, one per page number, with usability."""
-    latest = P.latest_fetch_per_url(pages)
-    market = P.market_pages(latest)
-    flags = P.classify_listing(market).filter("selected").select("page_id", "page_no")
-    listing = market.join(flags, "page_id").withColumn("usable", P.is_usable())
-    w = Window.partitionBy("crawl_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return listing.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+def market_listing(landed: Landed) -> DataFrame:
+    """Selected listing pages of every crawl: one (the later fetch) per page number."""
+    return landed.index.filter("listing")
 
 
-def market_crawls(pages: DataFrame) -> DataFrame:
-    """Market crawls with their earliest fetch time and whether all ten pages are usable."""
-    crawl_ids = pages.filter(
+def market_crawls(landed: Landed) -> DataFrame:
+    """Market crawls with their earliest fetch and whether all ten listing pages are usable."""
+    index = landed.index
+    crawl_ids = index.filter(
         contains_text(F.col("url"), "/values/long-term?page=") & contains_text(F.col("url"), "format=1")
     ).select("crawl_id").distinct()
-    listing = market_listing(pages)
-    good = listing.filter(F.col("usable") & F.col("page_no").between(0, LISTING_PAGES - 1)).groupBy(
+    good = market_listing(landed).filter(F.col("usable") & F.col("page_no").between(0, LISTING_PAGES - 1)).groupBy(
         "crawl_id").agg(F.countDistinct("page_no").alias("good_pages"))
-    first_fetch = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("snapshot_time"))
-    return (crawl_ids.join(good, "crawl_id", "left").join(first_fetch, "crawl_id")
-            .select("crawl_id", "snapshot_time",
+    return (crawl_ids.join(good, "crawl_id", "left").join(crawl_start(landed), "crawl_id")
+            .select("crawl_id", F.col("crawl_time").alias("snapshot_time"),
                     (F.coalesce(F.col("good_pages"), F.lit(0)) == LISTING_PAGES).alias("usable")))
 
 
-def market_cards(pages: DataFrame) -> DataFrame:
+def market_cards(landed: Landed) -> DataFrame:
     """All cards of the usable selected listing pages, with crawl and page number."""
-    listing = market_listing(pages).filter("usable")
-    cards = P.card_fields(P.parse_pages(listing, {"cards"}))
-    return cards.join(listing.select("page_id", "crawl_id", "page_no"), "page_id")
+    listing = market_listing(landed).filter("usable").select("page_id", "crawl_id", "page_no")
+    parsed = landed.parts("cards").join(listing.select("page_id"), "page_id")
+    return P.card_fields(parsed).join(listing, "page_id")
 
 
 def dedupe_keep_last_of(cards: DataFrame) -> DataFrame:
     """Per crawl and exact player text, the last card in page and card order."""
     order = F.struct("page_no", "card_order")
-    kept = cards.groupBy("crawl_id", "player").agg(
-        F.max_by(F.struct(*[c for c in cards.columns if c not in ("crawl_id", "player")]), order).alias("k"))
+    rest = [c for c in cards.columns if c not in ("crawl_id", "player")]
+    kept = cards.groupBy("crawl_id", "player").agg(F.max_by(F.struct(*rest), order).alias("k"))
     return kept.select("crawl_id", "player", "k.*")
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """One market card per exact player name per crawl: the last in page and card order."""
-    cards = market_cards(P.landed_pages(spark, data_dir)).filter(P.card_is_good())
+    cards = market_cards(Landed.load(spark, data_dir)).filter(P.card_is_good())
     return dedupe_keep_last_of(cards).select("crawl_id", "player", "page_no", "card_order", "value")
 
 
-def market_board_of(pages: DataFrame) -> DataFrame:
-    crawls = market_crawls(pages).filter("usable")
-    cards = market_cards(pages).join(crawls.select("crawl_id"), "crawl_id", "left_semi")
-    kept = dedupe_keep_last_of(cards.filter(P.card_is_good()))
-    scored = with_minmax_score(kept.withColumnRenamed("value", "market_value"),
-                               ["crawl_id"], "market_value", "market_score")
-    return scored.join(crawls.select("crawl_id", "snapshot_time"), "crawl_id").select(
-        "crawl_id", "snapshot_time", "player", "team", "position", "age",
-        "market_value", "market_score", "page_no", "card_order", "player_id")
+def market_board_of(landed: Landed) -> DataFrame:
+    crawls = market_crawls(landed).filter("usable").select("crawl_id", "snapshot_time")
+    cards = market_cards(landed).filter(P.card_is_good()).join(crawls.select("crawl_id"), "crawl_id", "left_semi")
+    kept = dedupe_keep_last_of(cards).withColumnRenamed("value", "market_value")
+    scored = with_minmax_score(kept, ["crawl_id"], "market_value", "market_score")
+    return scored.join(crawls, "crawl_id")
 
 
 MARKET_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "player", "team", "position", "age",
@@ -252,25 +244,26 @@ MARKET_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "player", "team", "position
 
 def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deduplicated, scored market board per complete market crawl, picks included."""
-    return market_board_of(P.landed_pages(spark, data_dir)).select(*MARKET_BOARD_COLUMNS)
+    return market_board_of(Landed.load(spark, data_dir)).select(*MARKET_BOARD_COLUMNS)
 
 
 # ---------------------------------------------------------------- rookies
 
-def rookie_board_of(pages: DataFrame) -> DataFrame:
-    latest = P.latest_fetch_per_url(pages)
-    rookie_pages = latest.filter(F.col("url").endswith("/values/rookies") & P.is_usable())
-    cards = P.card_fields(P.parse_pages(rookie_pages, {"cards"})).filter(P.card_is_good())
-    first_fetch = pages.groupBy("crawl_id").agg(utc_date(F.min("fetched_at")).alias("snapshot_date"))
-    return cards.join(rookie_pages.select("page_id", "crawl_id"), "page_id").join(
-        first_fetch, "crawl_id").select(
+def rookie_board_of(landed: Landed) -> DataFrame:
+    latest = P.latest_fetch_per_url(landed.index)
+    rookie_pages = latest.filter(F.col("url").endswith("/values/rookies") & F.col("usable")).select(
+        "page_id", "crawl_id")
+    parsed = landed.parts("cards").join(rookie_pages.select("page_id"), "page_id")
+    cards = P.card_fields(parsed).filter(P.card_is_good()).join(rookie_pages, "page_id")
+    dates = crawl_start(landed).select("crawl_id", utc_date(F.col("crawl_time")).alias("snapshot_date"))
+    return cards.join(dates, "crawl_id").select(
         "crawl_id", "snapshot_date", "card_order", "player_id", "player", "team", "position", "age",
         F.col("value").alias("superflex_value"))
 
 
 def rookie_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Superflex rookie values of every market crawl's rookie page, unscaled and not deduplicated."""
-    return rookie_board_of(P.landed_pages(spark, data_dir))
+    return rookie_board_of(Landed.load(spark, data_dir))
 
 
 # ---------------------------------------------------------------- audits
@@ -285,17 +278,17 @@ def value_bounds_of(expert: DataFrame, market: DataFrame) -> DataFrame:
 
 def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum raw value of every expert and market board."""
-    pages = P.landed_pages(spark, data_dir)
-    return value_bounds_of(expert_board_of(pages), market_board_of(pages))
+    landed = Landed.load(spark, data_dir)
+    return value_bounds_of(expert_board_of(landed), market_board_of(landed))
 
 
 def minmax_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every board value with its 0-100 score, recomputed from the board's bounds."""
-    pages = P.landed_pages(spark, data_dir)
-    e = expert_board_of(pages).select(F.lit("expert").alias("kind"), "crawl_id", "player",
-                                      F.col("expert_value").alias("value"))
-    m = market_board_of(pages).select(F.lit("market").alias("kind"), "crawl_id", "player",
-                                      F.col("market_value").alias("value"))
+    landed = Landed.load(spark, data_dir)
+    e = expert_rows(landed).filter(F.col("expert_value").isNotNull()).select(
+        F.lit("expert").alias("kind"), "crawl_id", "player", F.col("expert_value").alias("value"))
+    m = market_board_of(landed).select(F.lit("market").alias("kind"), "crawl_id", "player",
+                                       F.col("market_value").alias("value"))
     both = e.unionByName(m)
     w = Window.partitionBy("kind", "crawl_id")
     return both.withColumn("score", minmax_score(F.col("value"), F.min("value").over(w), F.max("value").over(w)))
@@ -303,23 +296,22 @@ def minmax_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every crawl holds and whether it yields a usable board."""
-    pages = P.landed_pages(spark, data_dir)
+    landed = Landed.load(spark, data_dir)
+    index = landed.index
     url = F.col("url")
-    failed = ~P.is_usable()
-    summary = pages.groupBy("crawl_id").agg(
+    summary = index.groupBy("crawl_id").agg(
         F.max(url.endswith("-qb").cast("int")).alias("_e"),
         F.max(url.endswith("/season-rankings").cast("int")).alias("_s"),
         F.max(contains_text(url, "/values/long-term?page=").cast("int")).alias("_m"),
         F.min("fetched_at").alias("crawl_time"),
         F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(failed, 1)).alias("failed"),
+        F.count(F.when(~F.col("usable"), 1)).alias("failed"),
     )
     kind = (F.when(F.col("_e") == 1, "expert").when(F.col("_s") == 1, "season")
             .when(F.col("_m") == 1, "market").otherwise("other"))
-    expert_ok = expert_rows(pages)[1].groupBy("crawl_id").agg(
-        (F.count(F.when(F.col("page_id").isNotNull(), 1)) == len(EXPERT_SECTIONS)).alias("_eok"))
-    season_ok = season_pages(pages).groupBy("crawl_id").agg(F.max(P.is_usable()).alias("_sok"))
-    market_ok = market_crawls(pages).select("crawl_id", F.col("usable").alias("_mok"))
+    expert_ok = complete_expert_sections(landed).select("crawl_id").distinct().withColumn("_eok", F.lit(True))
+    season_ok = season_pages(landed).groupBy("crawl_id").agg(F.max("usable").alias("_sok"))
+    market_ok = market_crawls(landed).select("crawl_id", F.col("usable").alias("_mok"))
     joined = (summary.withColumn("kind", kind)
               .join(expert_ok, "crawl_id", "left").join(season_ok, "crawl_id", "left")
               .join(market_ok, "crawl_id", "left"))
@@ -328,3 +320,47 @@ def crawl_status(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("kind") == "market", F.coalesce(F.col("_mok"), F.lit(False)))
               .otherwise(F.lit(False)))
     return joined.select("crawl_id", "kind", "crawl_time", "pages", "failed", usable.alias("usable"))
+
+
+def rejected_records_of(landed: Landed, rosters: DataFrame | None = None,
+                        directory: DataFrame | None = None) -> DataFrame:
+    """Every rejected input record with its source and reason."""
+    index = landed.index
+    page = index.filter(~F.col("usable")).select(
+        F.lit("page").alias("source"), F.col("page_id").cast("string").alias("record_id"),
+        F.when(F.col("fetched"), F.lit("truncated")).otherwise(F.lit("fetch_failed")).alias("reason"))
+    qb = index.filter(F.col("url").endswith("-qb") & F.col("usable")).select("page_id", "crawl_id")
+    links = P.resolve_targets(P.last_anchor_per_label(landed.parts("links")).join(qb, "page_id"), index)
+    need = qb.select("page_id", F.explode(F.array(*[F.lit(s) for s in ("RB", "WR", "TE", PICKS_SECTION)])).alias(
+        "label"))
+    ok = links.filter(F.col("target_page_id").isNotNull()).select("page_id", "label")
+    missing = need.join(ok, ["page_id", "label"], "left_anti").select(
+        F.lit("link").alias("source"), F.concat_ws(":", F.col("page_id").cast("string"), F.col("label")).alias(
+            "record_id"), F.lit("missing_link").alias("reason"))
+    market = index.filter(P.is_market_url() & F.col("usable")).select("page_id")
+    cards = P.card_fields(landed.parts("cards").join(market, "page_id"))
+    card_id = F.concat_ws(":", F.col("page_id").cast("string"), F.col("card_order").cast("string"))
+    no_name = cards.filter(~P.has_name()).select(F.lit("card").alias("source"), card_id.alias("record_id"),
+                                                 F.lit("no_name").alias("reason"))
+    no_value = cards.filter(F.col("value").isNull()).select(F.lit("card").alias("source"), card_id.alias("record_id"),
+                                                            F.lit("no_value").alias("reason"))
+    out = page.unionByName(missing).unionByName(no_name).unionByName(no_value)
+    if rosters is not None and directory is not None:
+        from waiverwire.sources.rosters import current_rosters, roster_slots
+
+        slots = roster_slots(current_rosters(rosters)).filter(F.col("player_id").isNotNull())
+        unknown = slots.join(directory.select("player_id"), "player_id", "left_anti").select(
+            F.lit("roster").alias("source"),
+            F.concat_ws(":", F.col("league_id").cast("string"), F.col("roster_id").cast("string"),
+                        F.col("player_id")).alias("record_id"),
+            F.lit("unknown_player_id").alias("reason")).distinct()
+        out = out.unionByName(unknown)
+    return out
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page, link, card and roster entry the jobs reject, with the reason."""
+    from waiverwire.sources.tables import read_table
+
+    return rejected_records_of(Landed.load(spark, data_dir), read_table(spark, data_dir, "league_rosters"),
+                               read_table(spark, data_dir, "player_directory"))

@@ -111,3 +111,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate that several branches of a job read:
+    one pass computes it, the file survives the loss of executors, and the
+    re-read carries real size statistics for adaptive planning.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waiverwire.functions.text import contains_text, iso_utc, try_int
-from waiverwire.session import ship_package
+from waiverwire.session import materialize, ship_package
 from waiverwire.sources.markup import parse_page
 from waiverwire.sources.tables import read_table
 
@@ -55,10 +55,63 @@ def is_usable(pages: DataFrame | None = None) -> Column:
     return (F.col("status") == 200) & F.coalesce(contains_text(F.col("html"), "</html>"), F.lit(False))
 
 
-def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
+def latest_fetch_per_url(index: DataFrame) -> DataFrame:
     """Of a URL fetched more than once in a crawl, keep the later fetch."""
-    w = Window.partitionBy("crawl_id", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return pages.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+    return index.filter("latest")
+
+
+def page_index(pages: DataFrame) -> DataFrame:
+    """Every landed page without its body: ids, URL, time, status, body checks,
+    whether it is the later fetch of its URL in the crawl, and its listing flags.
+
+    The windows here run over index rows only (no page bodies), partitioned by
+    crawl, so the shuffle moves a few bytes per page.
+    """
+    base = pages.select(
+        "page_id", "crawl_id", "url", "fetched_at", "status",
+        is_fetched(pages).alias("fetched"), is_usable().alias("usable"))
+    by_url = Window.partitionBy("crawl_id", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    base = base.withColumn("latest", F.row_number().over(by_url) == 1)
+    listed = base.select("*", *listing_columns(), is_market_url().alias("market"))
+    by_page = Window.partitionBy("crawl_id", "page_no", "selected", "latest", "market").orderBy(
+        F.desc("fetched_at"), F.desc("page_id"))
+    return listed.withColumn(
+        "listing", F.col("market") & F.col("latest") & F.col("selected")
+        & (F.row_number().over(by_page) == 1))
+
+
+class Landed:
+    """Landed pages parsed once: a page index and the parsed parts of fetched pages.
+
+    Every fetched page is parsed in one narrow pass (no shuffle of page bodies)
+    and the parsed parts, much smaller than the HTML, are written to the shared
+    checkpoint folder so that each board of a job reads them without parsing
+    again. All crawl logic then works on the index and the parsed rows.
+    """
+
+    def __init__(self, pages: DataFrame, keep: bool = True):
+        index = page_index(pages)
+        parsed = parse_pages(pages.filter(is_fetched(pages)), PARTS)
+        if keep:
+            index = materialize(index, "page-index")
+            parsed = materialize(parsed, "parsed-pages")
+        self.index = index
+        self.parsed = parsed
+
+        self._kept: dict = {}
+
+    def kept(self, name: str, build) -> DataFrame:
+        """Build a small derived table once per job and keep it as a written table."""
+        if name not in self._kept:
+            self._kept[name] = materialize(build(), name)
+        return self._kept[name]
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> "Landed":
+        return cls(landed_pages(spark, data_dir))
+
+    def parts(self, *columns: str) -> DataFrame:
+        return self.parsed.select("page_id", *columns)
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +150,9 @@ def published_time(published_text: Column) -> Column:
 
 # ---------------------------------------------------------------- jobs
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """First-table rows of the given pages: page_id, row_no, header, cells."""
-    parsed = parse_pages(pages, {"table"}).filter(F.col("rows").isNotNull())
-    return parsed.select(
+def explode_rows(parsed: DataFrame) -> DataFrame:
+    """First-table rows of parsed pages: page_id, row_no, header, cells."""
+    return parsed.filter(F.col("rows").isNotNull()).select(
         "page_id", "header", F.posexplode("rows").alias("row_pos", "cells")
     ).select(
         "page_id", (F.col("row_pos") + 1).cast("int").alias("row_no"), "header", "cells"
@@ -110,58 +162,49 @@ def table_rows(pages: DataFrame) -> DataFrame:
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header-named rows of the first table of every usable landed page."""
     pages = landed_pages(spark, data_dir).filter(is_usable())
-    return table_rows(pages)
+    return explode_rows(parse_pages(pages, {"table"}))
 
 
-def page_metadata_of(pages: DataFrame) -> DataFrame:
-    parsed = parse_pages(pages.filter(is_fetched(pages)), {"meta"})
-    return parsed.select(
-        "page_id", "title", published_time(F.col("published_text")).alias("published")
-    )
+def metadata_columns(parsed: DataFrame) -> DataFrame:
+    return parsed.select("page_id", "title", published_time(F.col("published_text")).alias("published"))
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline and publication time of every fetched page, truncated ones included."""
-    return page_metadata_of(landed_pages(spark, data_dir))
+    pages = landed_pages(spark, data_dir)
+    return metadata_columns(parse_pages(pages.filter(is_fetched(pages)), {"meta"}))
 
 
-def resolve_links(pages: DataFrame, link_pages: DataFrame) -> DataFrame:
-    """Section anchors of ``link_pages`` resolved to usable pages of the same crawl.
+def last_anchor_per_label(parsed: DataFrame) -> DataFrame:
+    """(page_id, label, href): of anchors sharing a label, the last in the page wins."""
+    anchors = parsed.filter(F.col("links").isNotNull()).select(
+        "page_id", F.posexplode("links").alias("pos", "link"))
+    return anchors.groupBy("page_id", F.col("link.label").alias("label")).agg(
+        F.max_by(F.col("link.href"), F.col("pos")).alias("href"))
 
-    One row per (page_id, label); the last anchor with a label wins, and the
-    target is the latest usable fetch of the linked URL in the same crawl.
-    """
-    parsed = parse_pages(link_pages, {"links"})
-    anchors = parsed.select("page_id", F.posexplode("links").alias("pos", "link"))
-    last = anchors.groupBy("page_id", F.col("link.label").alias("label")).agg(
-        F.max_by(F.col("link.href"), F.col("pos")).alias("href")
-    )
-    last = last.join(link_pages.select("page_id", "crawl_id"), "page_id")
+
+def resolve_targets(links: DataFrame, index: DataFrame) -> DataFrame:
+    """Add target_page_id: the latest usable page of the same crawl whose URL is href."""
     targets = (
-        pages.filter(is_usable())
-        .select(
-            "crawl_id",
-            F.col("url").alias("href"),
-            F.struct("fetched_at", "page_id").alias("_order"),
-            F.col("page_id").alias("target_page_id"),
-        )
-        .groupBy("crawl_id", "href")
-        .agg(F.max_by("target_page_id", "_order").alias("target_page_id"))
-    )
-    return last.join(targets, ["crawl_id", "href"], "left").select(
-        "page_id", "crawl_id", "label", "href", "target_page_id"
+        index.filter("usable")
+        .groupBy("crawl_id", F.col("url").alias("href"))
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("_o"))
+        .select("crawl_id", "href", F.col("_o.page_id").alias("target_page_id"))
     )
+    return links.join(targets, ["crawl_id", "href"], "left")
 
 
 def section_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-app section links of every fetched page, resolved within the crawl."""
     pages = landed_pages(spark, data_dir)
-    link_pages = pages.filter(is_fetched(pages))
-    return resolve_links(pages, link_pages).select("page_id", "label", "href", "target_page_id")
+    index = page_index(pages)
+    links = last_anchor_per_label(parse_pages(pages.filter(is_fetched(pages)), {"links"}))
+    links = links.join(index.select("page_id", "crawl_id"), "page_id")
+    return resolve_targets(links, index).select("page_id", "label", "href", "target_page_id")
 
 
-def market_pages(pages: DataFrame) -> DataFrame:
-    return pages.filter(contains_text(F.col("url"), "/values/"))
+def is_market_url() -> Column:
+    return contains_text(F.col("url"), "/values/")
 
 
 def card_fields(parsed: DataFrame) -> DataFrame:
@@ -169,8 +212,7 @@ def card_fields(parsed: DataFrame) -> DataFrame:
     cards = parsed.filter(F.col("cards").isNotNull()).select(
         "page_id", F.posexplode("cards").alias("pos", "card")
     )
-    position = F.col("card.position")
-    short = F.substring(position, 1, 2)
+    short = F.substring(F.col("card.position"), 1, 2)
     return cards.select(
         "page_id",
         (F.col("pos") + 1).cast("int").alias("card_order"),
@@ -183,25 +225,31 @@ def card_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def card_is_good() -> Column:
-    return F.col("player").isNotNull() & (F.col("player") != "") & F.col("value").isNotNull()
+def has_name() -> Column:
+    return F.col("player").isNotNull() & (F.col("player") != "")
 
 
-def cards_of(pages: DataFrame) -> DataFrame:
-    """All cards (good and bad) of usable market pages."""
-    return card_fields(parse_pages(market_pages(pages).filter(is_usable()), {"cards"}))
+def card_is_good() -> Column:
+    return has_name() & F.col("value").isNotNull()
 
 
 CARD_COLUMNS = ["page_id", "card_order", "player_id", "player", "team", "position", "age", "value"]
 
 
+def market_cards_of(pages: DataFrame) -> DataFrame:
+    """All cards (good and bad) of usable market pages."""
+    usable = pages.filter(is_market_url() & is_usable())
+    return card_fields(parse_pages(usable, {"cards"}))
+
+
 def ranking_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ranking cards of every usable market page, in page and card order."""
-    cards = cards_of(landed_pages(spark, data_dir))
+    cards = market_cards_of(landed_pages(spark, data_dir))
     return cards.filter(card_is_good()).select(*CARD_COLUMNS)
 
 
-def classify_listing(pages: DataFrame) -> DataFrame:
+def listing_columns() -> list:
+    """Page number, format, picks and rookie flags of a page, from its URL."""
     url = F.col("url")
     query = F.when(contains_text(url, "?"), F.substring_index(url, "?", -1)).otherwise(F.lit(""))
     params = F.split(query, "&")
@@ -214,17 +262,17 @@ def classify_listing(pages: DataFrame) -> DataFrame:
     superflex = ~F.array_contains(params, "format=1")
     includes_picks = F.coalesce(F.array_contains(filter_values, "RDP"), F.lit(False))
     page_no = F.when(page_text != "", try_int(page_text))
-    return pages.select(
-        "page_id",
-        "crawl_id",
-        page_no.alias("page_no"),
-        superflex.alias("superflex"),
-        includes_picks.alias("includes_picks"),
-        rookies.alias("rookies"),
-        (~rookies & ~superflex & includes_picks & F.coalesce(page_no.between(0, 9), F.lit(False))).alias("selected"),
-    )
+    selected = ~rookies & ~superflex & includes_picks & F.coalesce(page_no.between(0, 9), F.lit(False))
+    return [page_no.alias("page_no"), superflex.alias("superflex"), includes_picks.alias("includes_picks"),
+            rookies.alias("rookies"), selected.alias("selected")]
+
+
+def classify_listing(pages: DataFrame) -> DataFrame:
+    """Page number, format, picks and rookie flags of pages, from the URL."""
+    return pages.select("page_id", "crawl_id", *listing_columns())
 
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page number, format, pick and rookie flags of every market page, from its URL."""
-    return classify_listing(market_pages(landed_pages(spark, data_dir)))
+    pages = landed_pages(spark, data_dir).select("page_id", "crawl_id", "url")
+    return classify_listing(pages.filter(is_market_url()))
