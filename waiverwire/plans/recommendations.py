@@ -52,11 +52,17 @@ def shown() -> Column:
 
 
 class Recommender:
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.league = League(spark, data_dir)
-        scored = materialize(self.league.scored_pools(), "scored-pools")
+    """Swaps of every owner from scored pools and league settings.
+
+    ``scored`` holds pool rows (league_id, pool, owner_id, player, matched_player,
+    section, section_rank, position, value, vorp, season_rank, team); ``settings``
+    holds league_id, tolerance and recommend_maybe.
+    """
+
+    def __init__(self, scored: DataFrame, settings: DataFrame, league: League | None = None):
+        self.league = league
         self.scored = scored
-        settings = self.league.leagues.select("league_id", "tolerance", "recommend_maybe")
+        settings = settings.select("league_id", "tolerance", "recommend_maybe")
         free = scored.filter(F.col("pool") == "free")
         w_fa = Window.partitionBy("league_id").orderBy(
             F.desc("value"), "player", "matched_player", "section", "section_rank")
@@ -73,6 +79,12 @@ class Recommender:
                       .select("league_id", "owner_id", "drop_rank", *[F.col(c).alias(f"drop_{c}") for c in SIDE_COLUMNS])
                       .join(settings, "league_id"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> "Recommender":
+        league = League(spark, data_dir)
+        scored = materialize(league.scored_pools(), "scored-pools")
+        return cls(scored, league.leagues, league)
+
     def eligible_pairs(self, same_position: bool, extra: Column | None = None) -> DataFrame:
         d, f = self.drops.alias("d"), self.free.alias("f")
         cond = (F.col("d.league_id") == F.col("f.league_id")) & eligible(F.col("d.tolerance"))
@@ -134,18 +146,18 @@ POSITION_COLUMNS = ["league_id", "owner_id", "drop_player", "candidate_no", "pos
 
 def overall_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, free agents paired one-to-one with the weakest eligible roster players."""
-    return Recommender(spark, data_dir).overall().select(*OVERALL_COLUMNS)
+    return Recommender.load(spark, data_dir).overall().select(*OVERALL_COLUMNS)
 
 
 def position_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, every eligible same-position free agent for each droppable player."""
-    pos = Recommender(spark, data_dir).position().withColumnRenamed("drop_position", "position")
+    pos = Recommender.load(spark, data_dir).position().withColumnRenamed("drop_position", "position")
     return pos.select(*POSITION_COLUMNS)
 
 
 def candidates_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each droppable player's shown same-position candidates, nested in order."""
-    pos = Recommender(spark, data_dir).position()
+    pos = Recommender.load(spark, data_dir).position()
     cand = F.struct("candidate_no", "verdict", "add_player", "add_value", "add_vorp", "add_season_rank")
     grouped = pos.groupBy("league_id", "owner_id", "drop_rank").agg(
         F.first("drop_player").alias("drop_player"), F.first("drop_position").alias("position"),
@@ -158,7 +170,7 @@ def candidates_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every owner and both kinds, the shown swap count and the fixed message when none."""
-    rec = Recommender(spark, data_dir)
+    rec = Recommender.load(spark, data_dir)
     owners = rec.league.owners().join(rec.league.leagues.select("league_id", "recommend_maybe"), "league_id")
     overall = rec.overall().groupBy("league_id", "owner_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "kind", F.lit("overall"))
@@ -187,7 +199,7 @@ def _side_text(prefix: str) -> Column:
 
 def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One printable line per shown overall swap."""
-    swaps = Recommender(spark, data_dir).overall()
+    swaps = Recommender.load(spark, data_dir).overall()
     drop_label = F.when(F.col("verdict") == "Add", F.lit("Drop")).otherwise(F.lit("Maybe Drop"))
     line = F.concat(F.col("swap_no").cast("string"), F.lit(") "), F.col("verdict"), F.lit(": "), _side_text("add"),
                     F.lit(" / "), drop_label, F.lit(": "), _side_text("drop"))

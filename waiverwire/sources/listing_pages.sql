@@ -6,7 +6,7 @@ WITH q AS (
     WHERE strpos(url, '/values/') > 0
 ), p AS (
     SELECT *, string_split(query, '&') AS params,
-           list_filter(string_split(query, '&'), x -> starts_with(x, 'filters=')) AS filters,
+           list_filter(string_split(query, '&'), lambda x: starts_with(x, 'filters=')) AS filters,
            regexp_extract(query, '(?:^|&)page=([0-9]+)', 1) AS page_text
     FROM q
 ), f AS (
