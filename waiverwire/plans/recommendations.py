@@ -57,6 +57,9 @@ class Recommender:
     ``scored`` holds pool rows (league_id, pool, owner_id, player, matched_player,
     section, section_rank, position, value, vorp, season_rank, team); ``settings``
     holds league_id, tolerance and recommend_maybe.
+
+    Pairs are formed on slim rows (ranks and the three compared numbers);
+    names and other details are joined back only to the pairs that survive.
     """
 
     def __init__(self, scored: DataFrame, settings: DataFrame, league: League | None = None):
@@ -69,15 +72,20 @@ class Recommender:
         ranked = free.withColumn("fa_rank", F.row_number().over(w_fa))
         # Value of the league's DROPPABLE-th best free agent (null with fewer).
         tenth = ranked.filter(F.col("fa_rank") == DROPPABLE).select("league_id", F.col("value").alias("tenth_value"))
+        self.free_details = ranked.select("league_id", "fa_rank", *[F.col(c).alias(f"add_{c}") for c in SIDE_COLUMNS])
         self.free = ranked.join(tenth, "league_id", "left").select(
-            "league_id", "fa_rank", "tenth_value", *[F.col(c).alias(f"add_{c}") for c in SIDE_COLUMNS])
+            "league_id", "fa_rank", "tenth_value", F.col("value").alias("add_value"), F.col("vorp").alias("add_vorp"),
+            F.col("season_rank").alias("add_season_rank"), F.col("position").alias("add_position"))
         roster = scored.filter(F.col("pool") == "roster")
         w_dr = Window.partitionBy("league_id", "owner_id").orderBy(
             "value", "player", "matched_player", "section", "section_rank")
-        self.drops = (roster.withColumn("drop_rank", F.row_number().over(w_dr))
-                      .filter(F.col("drop_rank") <= DROPPABLE)
-                      .select("league_id", "owner_id", "drop_rank", *[F.col(c).alias(f"drop_{c}") for c in SIDE_COLUMNS])
-                      .join(settings, "league_id"))
+        weakest = roster.withColumn("drop_rank", F.row_number().over(w_dr)).filter(F.col("drop_rank") <= DROPPABLE)
+        self.drop_details = weakest.select("league_id", "owner_id", "drop_rank",
+                                           *[F.col(c).alias(f"drop_{c}") for c in SIDE_COLUMNS])
+        self.drops = weakest.join(settings, "league_id").select(
+            "league_id", "owner_id", "drop_rank", F.col("value").alias("drop_value"),
+            F.col("vorp").alias("drop_vorp"), F.col("season_rank").alias("drop_season_rank"),
+            F.col("position").alias("drop_position"), "tolerance", "recommend_maybe")
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Recommender":
@@ -93,8 +101,11 @@ class Recommender:
         if extra is not None:
             cond = cond & extra
         pairs = d.join(f, cond).drop(F.col("f.league_id"))
-        return pairs.withColumn(
-            "verdict", F.when(definite(), F.lit("Add")).otherwise(F.lit("Maybe Add")))
+        return pairs.withColumn("verdict", F.when(definite(), F.lit("Add")).otherwise(F.lit("Maybe Add")))
+
+    def with_details(self, pairs: DataFrame) -> DataFrame:
+        return (pairs.join(self.drop_details, ["league_id", "owner_id", "drop_rank"])
+                .join(self.free_details, ["league_id", "fa_rank"]))
 
     def overall(self) -> DataFrame:
         # Only a roster player's first DROPPABLE eligible free agents can take
@@ -109,32 +120,41 @@ class Recommender:
         pairs = self.eligible_pairs(same_position=False, extra=near)
         w = Window.partitionBy("league_id", "owner_id", "drop_rank").orderBy("fa_rank")
         pruned = pairs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= DROPPABLE)
-        # Sorting the structs sorts by free-agent order first, then roster order.
-        fields = ["fa_rank", "drop_rank"] + [
-            c for c in pruned.columns if c not in ("league_id", "owner_id", "_k", "fa_rank", "drop_rank")]
-        grouped = pruned.groupBy("league_id", "owner_id").agg(
-            F.sort_array(F.collect_list(F.struct(*fields))).alias("pairs"))
-        init = F.struct(F.array().cast("array<int>").alias("fa"), F.array().cast("array<int>").alias("dr"))
-
-        def step(state, x):
-            take = ~F.array_contains(state["fa"], x["fa_rank"]) & ~F.array_contains(state["dr"], x["drop_rank"])
+        # One packed key per pair: sorting keys sorts by free agent, then roster player.
+        key = F.col("fa_rank").cast("long") * KEY_BASE + F.col("drop_rank")
+        grouped = pruned.groupBy("league_id", "owner_id").agg(F.array_sort(F.collect_list(key)).alias("keys"))
+        init = F.struct(F.array().cast("array<long>").alias("fa"), F.array().cast("array<long>").alias("dr"),
+                        F.array().cast("array<long>").alias("taken"))
+
+        def step(state, k):
+            fa, dr = F.floor(k / KEY_BASE), k % KEY_BASE
+            take = ~F.array_contains(state["fa"], fa) & ~F.array_contains(state["dr"], dr)
             return F.when(take, F.struct(
-                F.concat(state["fa"], F.array(x["fa_rank"])).alias("fa"),
-                F.concat(state["dr"], F.array(x["drop_rank"])).alias("dr"))).otherwise(state)
-
-        folded = grouped.withColumn("_s", F.aggregate("pairs", init, step))
-        accepted = folded.withColumn("pairs", F.filter(
-            "pairs", lambda x: F.exists(F.arrays_zip(F.col("_s.fa").alias("fa"), F.col("_s.dr").alias("dr")),
-                                        lambda y: (y["fa"] == x["fa_rank"]) & (y["dr"] == x["drop_rank"]))))
-        out = accepted.select("league_id", "owner_id", F.posexplode("pairs").alias("pos", "p")).select(
-            "league_id", "owner_id", (F.col("pos") + 1).cast("int").alias("swap_no"), "p.*")
-        return out.filter(shown())
+                F.concat(state["fa"], F.array(fa)).alias("fa"),
+                F.concat(state["dr"], F.array(dr)).alias("dr"),
+                F.concat(state["taken"], F.array(k)).alias("taken"))).otherwise(state)
+
+        folded = grouped.select("league_id", "owner_id", F.aggregate("keys", init, step)["taken"].alias("taken"))
+        accepted = folded.select("league_id", "owner_id", F.posexplode("taken").alias("pos", "k")).select(
+            "league_id", "owner_id", (F.col("pos") + 1).cast("int").alias("swap_no"),
+            F.floor(F.col("k") / KEY_BASE).cast("int").alias("fa_rank"), (F.col("k") % KEY_BASE).cast("int").alias(
+                "drop_rank"))
+        chosen = accepted.join(pruned.select("league_id", "owner_id", "fa_rank", "drop_rank", "verdict",
+                                             "recommend_maybe"),
+                               ["league_id", "owner_id", "fa_rank", "drop_rank"])
+        return self.with_details(chosen.filter(shown()))
 
     def position(self) -> DataFrame:
         pairs = self.eligible_pairs(same_position=True)
-        w = Window.partitionBy("league_id", "owner_id", "drop_rank").orderBy(
-            F.desc("add_value"), "add_player", "add_matched_player", "add_section", "add_section_rank")
-        return pairs.withColumn("candidate_no", F.row_number().over(w).cast("int")).filter(shown())
+        # Free-agent rank already orders by value descending, then player.
+        w = Window.partitionBy("league_id", "owner_id", "drop_rank").orderBy("fa_rank")
+        numbered = pairs.withColumn("candidate_no", F.row_number().over(w).cast("int")).filter(shown())
+        return self.with_details(numbered.select("league_id", "owner_id", "drop_rank", "fa_rank", "candidate_no",
+                                                 "verdict", "recommend_maybe"))
+
+
+# Packs (free-agent rank, roster rank) into one sortable number; roster ranks are below 16.
+KEY_BASE = 16
 
 
 OVERALL_COLUMNS = ["league_id", "owner_id", "swap_no", "verdict", "add_player", "add_position", "add_value",
