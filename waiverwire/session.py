@@ -124,3 +124,16 @@ def materialize(df, name: str):
     path = work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df):
+    """Give a Python-heavy stage at least one partition per core.
+
+    Large inputs arrive split into many partitions and pass through unchanged;
+    a small input read as one split (a single file) is spread by a round-robin
+    shuffle so the parse does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waiverwire.functions.text import contains_text, iso_utc, try_int
-from waiverwire.session import materialize, ship_package
+from waiverwire.session import materialize, ship_package, spread
 from waiverwire.sources.markup import parse_page
 from waiverwire.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def parse_pages(pages: DataFrame, want: Iterable[str]) -> DataFrame:
                                 for name in PARSED_SCHEMA.fieldNames()})
 
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(run, PARSED_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInPandas(run, PARSED_SCHEMA)
 
 
 def published_time(published_text: Column) -> Column:
