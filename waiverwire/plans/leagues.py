@@ -45,6 +45,13 @@ class League:
         self.current = R.roster_scan(spark, data_dir)
         self._linked = None
         self._pairs = None
+        self._kept: dict = {}
+
+    def _keep(self, name: str, build) -> DataFrame:
+        """Build an intermediate once per job and keep it as a written table."""
+        if name not in self._kept:
+            self._kept[name] = materialize(build(), name)
+        return self._kept[name]
 
     # ------------------------------------------------------------ inputs
     @property
@@ -95,8 +102,13 @@ class League:
             F.countDistinct("name").alias("hits"))
 
     def per_league(self) -> DataFrame:
-        """Every league with every linked row (the board is one crawl; broadcast)."""
-        return self.leagues.crossJoin(F.broadcast(self.linked))
+        """Every league with every linked row's key (the board is one crawl; broadcast)."""
+        return self.leagues.select("league_id", "membership_mode").crossJoin(
+            F.broadcast(self.linked.select("section", "section_rank", "player")))
+
+    def details(self, rows: DataFrame) -> DataFrame:
+        """Join the linked rows' columns to rows keyed by (section, section_rank)."""
+        return rows.join(F.broadcast(self.linked.drop("player")), ["section", "section_rank"])
 
     def semi(self) -> DataFrame:
         hits = self.free_agent_hits()
@@ -110,6 +122,13 @@ class League:
 
     def flags(self) -> DataFrame:
         """One row per league and linked row with is_free_agent and is_rostered."""
+        return self.details(self.flag_rows())
+
+    def flag_rows(self) -> DataFrame:
+        """Slim flags: league_id, membership_mode, section, section_rank, player and both flags."""
+        return self._keep("membership-flags", self._flag_rows)
+
+    def _flag_rows(self) -> DataFrame:
         fa = self.free_agent_hits().select("league_id", "player", F.lit(1).alias("_fa"))
         listed_ros = self.matched(self.listed_roster_names(), ["league_id"]).withColumn("_lr", F.lit(1))
         ros = self.matched(self.roster_names(), ["league_id"]).withColumn("_rr", F.lit(1))
@@ -129,13 +148,17 @@ class League:
 
     # ------------------------------------------------------------ pools
     def overridden(self) -> DataFrame:
-        return apply_position_overrides(self.linked, read_table(self.spark, self.data_dir, "position_overrides"))
+        return self._keep("overridden-rows", lambda: apply_position_overrides(
+            self.linked, read_table(self.spark, self.data_dir, "position_overrides")))
 
     def free_pool(self) -> DataFrame:
-        flags = self.flags().filter(F.col("is_free_agent") == 1)
+        return self._keep("free-pool", self._free_pool)
+
+    def _free_pool(self) -> DataFrame:
+        flags = self.flag_rows().filter(F.col("is_free_agent") == 1)
         kept = exclude(flags, read_table(self.spark, self.data_dir, "excluded_players"))
         rows = kept.select("league_id", "section", "section_rank")
-        return rows.join(self.overridden(), ["section", "section_rank"]).select(
+        return rows.join(F.broadcast(self.overridden()), ["section", "section_rank"]).select(
             "league_id", F.lit("free").alias("pool"), F.lit(None).cast("string").alias("owner_id"),
             *ROW_KEY, "position", "value", "team")
 
@@ -152,7 +175,7 @@ class League:
                  .filter(F.col("owner_id").isNotNull()))
         held = self.matched(names, ["league_id", "owner_id"])
         rows = self.overridden()
-        return held.join(rows, "player").select(
+        return held.join(F.broadcast(rows), "player").select(
             "league_id", F.lit("roster").alias("pool"), "owner_id", *ROW_KEY, "position", "value", "team")
 
     def pools(self) -> DataFrame:
@@ -245,9 +268,9 @@ def exclude_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and linked player: both values and scores, gap, blend and flags."""
     lg = League(spark, data_dir)
-    flags = lg.flags().select("league_id", "section", "section_rank", "is_free_agent", "is_rostered")
+    flags = lg.flag_rows().select("league_id", "section", "section_rank", "is_free_agent", "is_rostered")
     rows = lg.overridden()
-    return flags.join(rows, ["section", "section_rank"]).select(
+    return flags.join(F.broadcast(rows), ["section", "section_rank"]).select(
         "league_id", "section", "section_rank", "player", "matched_player", "match_score", "position",
         "team", "age", "expert_value", "market_value", "expert_score", "market_score", "gap", "value",
         "is_free_agent", "is_rostered")
