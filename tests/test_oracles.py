@@ -17,6 +17,8 @@ JOBS = {
     "roster_fallback": rosters.roster_fallback,
     "roster_players": rosters.roster_players,
     "namesake_players": rosters.namesake_players,
+    "rosters_by_owner": rosters.rosters_by_owner,
+    "league_ownership_rate": rosters.league_ownership_rate,
     "listing_pages": pages.listing_pages,
 }
 
@@ -28,6 +30,8 @@ def normal(value):
         return value
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
+    if isinstance(value, float):
+        return round(value, 12)
     return value
 
 
