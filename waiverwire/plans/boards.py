@@ -364,3 +364,36 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return rejected_records_of(Landed.load(spark, data_dir), read_table(spark, data_dir, "league_rosters"),
                                read_table(spark, data_dir, "player_directory"))
+
+
+def board_rejections_of(landed: Landed) -> DataFrame:
+    """Crawls and rows the board jobs leave out, with the reason (the boards' quarantine).
+
+    kind 'expert', 'draft_picks' or 'market'; record_id is the crawl id, or
+    crawl:section:row for a table row and page:card for a card.
+    """
+    expert_sections_all = expert_sections(landed, EXPERT_SECTIONS)
+    missing = expert_sections_all.groupBy("crawl_id").agg(
+        F.count(F.when(F.col("page_id").isNull(), 1)).alias("_missing")).filter("_missing > 0")
+    expert_crawls = missing.select(F.lit("expert").alias("kind"), F.col("crawl_id").cast("string").alias("record_id"),
+                                   F.lit("missing_section").alias("reason"))
+    rows = expert_rows(landed).filter(F.col("expert_value").isNull()).select(
+        F.lit("expert").alias("kind"),
+        F.concat_ws(":", F.col("crawl_id").cast("string"), F.col("position"), F.col("row_no").cast("string")).alias(
+            "record_id"), F.lit("no_value").alias("reason"))
+    picks = expert_sections(landed, (PICKS_SECTION,)).filter(F.col("page_id").isNull()).select(
+        F.lit("draft_picks").alias("kind"), F.col("crawl_id").cast("string").alias("record_id"),
+        F.lit("missing_section").alias("reason"))
+    market = market_crawls(landed).filter(~F.col("usable")).select(
+        F.lit("market").alias("kind"), F.col("crawl_id").cast("string").alias("record_id"),
+        F.lit("incomplete_crawl").alias("reason"))
+    cards = market_cards(landed).filter(~P.card_is_good()).select(
+        F.lit("market").alias("kind"),
+        F.concat_ws(":", F.col("page_id").cast("string"), F.col("card_order").cast("string")).alias("record_id"),
+        F.when(~P.has_name(), F.lit("no_name")).otherwise(F.lit("no_value")).alias("reason"))
+    return expert_crawls.unionByName(rows).unionByName(picks).unionByName(market).unionByName(cards)
+
+
+def board_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawls, table rows and cards left out of the boards, with the reason."""
+    return board_rejections_of(Landed.load(spark, data_dir))
