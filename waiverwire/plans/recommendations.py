@@ -66,6 +66,7 @@ class Recommender:
         self.league = league
         self.scored = scored
         settings = settings.select("league_id", "tolerance", "recommend_maybe")
+        self.settings = settings.select("league_id", "recommend_maybe")
         free = scored.filter(F.col("pool") == "free")
         w_fa = Window.partitionBy("league_id").orderBy(
             F.desc("value"), "player", "matched_player", "section", "section_rank")
@@ -139,10 +140,11 @@ class Recommender:
             "league_id", "owner_id", (F.col("pos") + 1).cast("int").alias("swap_no"),
             F.floor(F.col("k") / KEY_BASE).cast("int").alias("fa_rank"), (F.col("k") % KEY_BASE).cast("int").alias(
                 "drop_rank"))
-        chosen = accepted.join(pruned.select("league_id", "owner_id", "fa_rank", "drop_rank", "verdict",
-                                             "recommend_maybe"),
-                               ["league_id", "owner_id", "fa_rank", "drop_rank"])
-        return self.with_details(chosen.filter(shown()))
+        # The verdict is recomputed from the joined details rather than carried
+        # through the fold, so the pair join runs once.
+        detailed = self.with_details(accepted).join(self.settings, "league_id").withColumn(
+            "verdict", F.when(definite(), F.lit("Add")).otherwise(F.lit("Maybe Add")))
+        return detailed.filter(shown())
 
     def position(self) -> DataFrame:
         pairs = self.eligible_pairs(same_position=True)
