@@ -1,12 +1,10 @@
 """Connected components of a graph held as an edge table.
 
-Minimum-label propagation: every node starts with its own name as label and
-repeatedly takes the smallest label among itself and its neighbours, until no
-label changes. Each round is a join and a grouped ``min``; the labels are
-written to the shared checkpoint folder every round so the plan stays short,
-and the loop on the driver only reads one number (the count of changed labels)
-per round. Rounds grow with the longest shortest path inside a component,
-which is short for name-spelling graphs.
+Every node starts with its own name as label. A round gives each node the smallest
+label among itself and its neighbours, and then the label that this label's own node
+has. That second step doubles the distance a label travels, so rounds grow with the
+logarithm of the longest path. Labels are written to the shared checkpoint folder
+every round so that the plan stays short, and the driver reads one number per round.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 from waiverwire.session import materialize
 
-MAX_ROUNDS = 1000
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
@@ -28,14 +24,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "component-edges")
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "component-labels")
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        updated = materialize(updated, "component-labels")
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    while True:
+        offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
+            F.min("label").alias("offer"))
+        nearer = materialize(labels.join(offers, "node", "left").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")), "component-labels")
+        onward = nearer.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        updated = materialize(nearer.join(onward, "label", "left").select(
+            "node", F.least("label", "next").alias("label"), "old"), "component-labels")
+        labels = updated.select("node", "label")
+        if updated.where("label != old").isEmpty():
             return labels
-    raise RuntimeError("connected components did not converge")
