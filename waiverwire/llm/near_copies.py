@@ -13,6 +13,8 @@ Texts with equal sets are searched once. No pair that reaches the threshold is m
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waiverwire.operators.components import connected_components
-from waiverwire.session import materialize, ship_package
+from waiverwire.llm.steps import store_step
+from waiverwire.session import ship_package
 
 SHINGLE_WORDS = 3
 #: Linked when 100 x shared >= PERCENT x all shingles of both.
@@ -30,15 +33,17 @@ GROUPS = 64
 LEAF = 16
 #: Texts that meet in one task; larger neighbourhoods are searched in several.
 TASK_TEXTS = 3000
-#: Frequent shingles are looked for in about this many documents; they only steer the order of shingles.
-SAMPLE_ROWS = 2000
+#: How common words are is learned from about this many documents; it only steers the order of shingles.
+SAMPLE_ROWS = 5000
+WORD_BUCKETS = 1 << 18
 
 
-def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS, weights: np.ndarray | None = None):
     """The distinct shingles of each text as sorted hashes.
 
     Words are separated by ASCII white space and A-Z counts as a-z. A text with fewer words
-    than a shingle is one shingle; one without words has none.
+    than a shingle is one shingle; one without words has none. With ``weights`` of hashed words,
+    each set comes with the places of its shingles from the lightest to the heaviest.
     """
     split = [t.encode().lower().split() for t in texts]
     words = list(set().union(*split)) if split else []
@@ -47,14 +52,20 @@ def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> list[np.ndarray
     out = []
     for own in split:
         if len(own) < size:
-            out.append(np.array([xxh3_64_intdigest(b" ".join(own), seed=len(own))] if own else [], np.uint64))
+            found = np.array([xxh3_64_intdigest(b" ".join(own), seed=len(own))] if own else [], np.uint64)
+            out.append(found if weights is None else (found, np.arange(len(found))))
             continue
         codes = hashes[np.fromiter(map(number.__getitem__, own), np.int64, len(own))]
         mixed = np.zeros(len(own) - size + 1, np.uint64)
         for k in range(size):
             mixed = (mixed ^ codes[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        out.append(np.unique(mixed))
+        if weights is None:
+            out.append(np.unique(mixed))
+            continue
+        found, first = np.unique(mixed, return_index=True)
+        weight = weights[(codes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64)]
+        out.append((found, np.argsort(sum(weight[first + k] for k in range(size)), kind="stable")))
     return out
 
 
@@ -102,49 +113,78 @@ def links(one: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles in at least one of 200 documents of a sample, and in 5 of them; a bounded number."""
-    total = docs.count()
-    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+def _sample(docs: DataFrame) -> DataFrame:
+    """The distinct texts of about SAMPLE_ROWS documents, chosen by a hash of the text."""
+    place = F.pmod("text_hash", F.lit(1 << 30)) / float(1 << 30)
+    return docs.where(place < SAMPLE_ROWS / max(1, docs.count())).dropDuplicates(["text_hash"]).select("text")
+
+
+def _word_weights(docs: DataFrame) -> np.ndarray:
+    """For each bucket of hashed words a whole number that grows with the logarithm of its frequency in a sample."""
+    def count(batches):
+        counts = np.zeros(WORD_BUCKETS, np.int64)
+        for batch in batches:
+            words = [w for t in batch["text"].to_pylist() for w in t.encode().lower().split()]
+            hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+            counts += np.bincount((hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64), minlength=WORD_BUCKETS)
+        at = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(at), pa.array(counts[at])], names=["bucket", "n"])
+
+    counts = (_sample(docs).mapInArrow(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    weights = np.zeros(WORD_BUCKETS, np.int64)
+    weights[counts["bucket"].to_numpy()] = np.round(8 * np.log1p(counts["n"].to_numpy()))
+    return weights
+
 
+def _frequent(docs: DataFrame, size: int, least: int = 3) -> np.ndarray:
+    """Shingles of at least ``least`` documents of a sample: shared lines and passages. Their number is bounded by the sample."""
     def explode(batches):
         for batch in batches:
-            sets = shingle_sets([t or "" for t in batch["text"].to_pylist()], size)
+            sets = shingle_sets(batch["text"].to_pylist(), size)
             yield pa.record_batch([pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], names=["shingle"])
 
-    counts = (docs.where(place < SAMPLE_ROWS / max(1, total)).select("text").mapInArrow(explode, "shingle long").groupBy("shingle").count()
-              .where(F.col("count") >= max(5, min(total, SAMPLE_ROWS) // 200)).select("shingle").toArrow())
+    counts = (_sample(docs).mapInArrow(explode, "shingle long").groupBy("shingle").count()
+              .where(F.col("count") >= least).select("shingle").toArrow())
     return np.sort(counts["shingle"].to_numpy().view(np.uint64))
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: its set's size and identity, and the rare shingles of which linked texts share at least one."""
-    frequent = _frequent(docs, size)
+    """Per row: its set's size and identity, and the rare shingles of which linked texts share at least one.
+
+    Rare are the shingles that are not known to be shared, those with the least common words first.
+    Any fixed order of all shingles would do.
+    """
+    weights, frequent = _word_weights(docs), _frequent(docs, size)
 
     def describe(batches):
         for batch in batches:
             sizes, names, rare = [], [], []
             texts = batch["text"].to_pylist()
             for at in range(0, len(texts), 500):
-                for own in shingle_sets([t or "" for t in texts[at:at + 500]], size):
-                    common = np.isin(own, frequent, assume_unique=True)
+                for own, order in shingle_sets([t or "" for t in texts[at:at + 500]], size, weights):
+                    order = order[np.argsort(np.isin(own[order], frequent, assume_unique=True), kind="stable")]
                     sizes.append(len(own))
                     names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64))
                     keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                    rare.append(np.concatenate([own[~common], own[common]])[:keep].view(np.int64))
+                    rare.append(own[order[:keep]].view(np.int64))
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                    pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "set_id", "rare"])
 
     return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>")
 
 
-def _neighbourhoods(described: DataFrame) -> DataFrame:
+def _neighbourhoods(described: DataFrame, percent: int) -> DataFrame:
     """(set_id, area, doc_id, text_hash): the sets that share rare shingles with others, with one row that has each."""
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
-    rare = described.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", F.explode("rare").alias("shingle"))
-    hubs = rare.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub != last").drop("last")
-    edges = materialize(rare.join(hubs, "shingle").select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
-                        .where("src != dst").distinct(), "near-edges")
+    # Linked sets differ in size by a tenth at most, so they fall into the same or neighbouring classes.
+    rare = described.select("set_id", "n_shingles", F.floor(F.log("n_shingles") / math.log(100 / percent)).alias("class"), F.explode("rare").alias("shingle"))
+    hubs = rare.groupBy("shingle", "class").agg(F.min("set_id").alias("hub"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+                                                F.max("set_id").alias("last"))
+    above = hubs.select("shingle", (F.col("class") - 1).alias("class"), F.col("hub").alias("dst"), F.col("least").alias("next"))
+    across = hubs.join(above, ["shingle", "class"]).where(100 * F.col("most") >= percent * F.col("next")).select(F.col("hub").alias("src"), "dst")
+    within = rare.join(hubs.where("hub != last"), ["shingle", "class"]).select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
+    edges = store_step(within.union(across).where("src != dst").distinct(), "near-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
     return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash")
@@ -179,13 +219,12 @@ def _linked_sets(members: DataFrame, percent: int) -> DataFrame:
                 own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
                 bound = np.minimum(group_counts(own), group_counts(other)).sum()
                 linked.append(bool(bound >= needed_overlap(len(own), len(other), percent)) and links(own, other, percent))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(linked, pa.bool_())], names=["area", "set_id", "shingles", "linked"])
+            yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked, pa.bool_())], names=["area", "set_id", "linked"])
 
-    compared = materialize(members.join(first, "area").mapInArrow(
-        compare, "area long, set_id long, shingles binary, linked boolean"), "near-members")
+    compared = store_step(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean"), "near-firsts")
     sizes = (compared.groupBy("area").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("m")).where("m > 0")
              .select("area", F.ceil(F.col("n") / TASK_TEXTS).cast("int").alias("n"), F.ceil(F.col("m") / TASK_TEXTS).cast("int").alias("m")))
-    open_areas = compared.join(sizes, "area")
+    open_areas = members.join(compared.join(sizes, "area").drop("area"), "set_id")
     place = F.xxhash64("set_id")
     among = open_areas.select("area", F.pmod(place, "n").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("turn"), "set_id", "shingles")
     asking = open_areas.where(~F.col("linked")).select(
@@ -218,9 +257,9 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    described = materialize(_describe(docs, size, percent), "near-described")
-    members = _with_shingles(docs, _neighbourhoods(described), size)
-    linked = materialize(_linked_sets(members, percent), "near-links")
+    described = store_step(_describe(docs, size, percent), "near-described")
+    members = store_step(_with_shingles(docs, _neighbourhoods(described, percent), size), "near-members")
+    linked = store_step(_linked_sets(members, percent), "near-links")
     nodes = linked.select(F.col("src").alias("node")).union(linked.select("dst")).distinct()
     labels = connected_components(nodes, linked).withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(

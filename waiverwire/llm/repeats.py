@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from waiverwire.session import materialize, ship_package
+from waiverwire.llm.steps import store_step
+from waiverwire.session import ship_package
 
 LENGTH = 200
 PIECE = 64
@@ -164,7 +165,7 @@ def _repeated_hashes(docs: DataFrame) -> DataFrame:
                 lists = np.split(least.view(np.int64), np.searchsorted(text, np.arange(1, len(texts))))
                 yield pa.record_batch([batch["row_key"][at:end], pa.array(lists, pa.list_(pa.int64()))], names=["row_key", "hashes"])
 
-    found = materialize(docs.select("row_key", "data").mapInArrow(read, "row_key long, hashes array<long>"), "stretch-hashes")
+    found = store_step(docs.select("row_key", "data").mapInArrow(read, "row_key long, hashes array<long>"), "stretch-hashes")
     each = found.select("row_key", F.explode("hashes").alias("hash"))
     again = each.groupBy("hash").count().where("count > 1").select("hash")
     return each.join(again, "hash", "left_semi").groupBy("row_key").agg(F.collect_set("hash").alias("hashes"))
@@ -234,10 +235,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", text))
     hashes = _repeated_hashes(docs.select("row_key", text.cast("binary").alias("data")))
     joined = docs.join(hashes, "row_key", "left")
-    held = materialize(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
+    held = store_step(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
     touched = held.where("hashes is not null")
-    found = materialize(_stretches_of(touched), "stretches")
-    kinds = materialize(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
+    found = store_step(_stretches_of(touched), "stretches")
+    kinds = store_step(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
     several = kinds.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("hash")
     differing = kinds.join(several, "hash", "left_semi").select("hash", "content", "at.row_key", "at.start", "at.strings")
     shared = _compare(differing, touched)

@@ -1,0 +1,18 @@
+"""Storing the steps of a long job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from waiverwire.session import materialize
+
+
+def store_step(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to the shared checkpoint folder and read them back.
+
+    Spark frees a finished step's shuffle files once the driver's JVM has collected its plan. That is
+    asked for here, so that the shuffles of a long job do not pile up on the executors' disks.
+    """
+    stored = materialize(rows, name)
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return stored
