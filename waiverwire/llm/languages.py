@@ -68,7 +68,7 @@ class LanguageModel:
         flat = np.fromiter((number[w] for ws in split for w in ws), np.int64, int(sizes.sum()))
         grams, word = word_trigrams(words)
         lettered = np.bincount(word, minlength=len(words)) > 0
-        like = np.stack([np.bincount(word, p[grams], len(words)) for p in self.log_p])
+        like = np.stack([np.bincount(word, p[grams], len(words)) for p in self.log_p]).astype(float)
         like = np.exp(np.maximum(like - like.max(axis=0, initial=-np.inf), -30.0)) if len(words) else like
         text = np.repeat(np.arange(len(texts)), sizes)
         real = lettered[flat]

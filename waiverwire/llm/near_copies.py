@@ -223,15 +223,18 @@ def _linked_sets(members: DataFrame, percent: int) -> DataFrame:
 
     compared = store_step(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean"), "near-firsts")
     sizes = (compared.groupBy("area").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("m")).where("m > 0")
-             .select("area", F.ceil(F.col("n") / TASK_TEXTS).cast("int").alias("n"), F.ceil(F.col("m") / TASK_TEXTS).cast("int").alias("m")))
-    open_areas = members.join(compared.join(sizes, "area").drop("area"), "set_id")
-    place = F.xxhash64("set_id")
-    among = open_areas.select("area", F.pmod(place, "n").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("turn"), "set_id", "shingles")
-    asking = open_areas.where(~F.col("linked")).select(
-        "area", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"), F.pmod(place, "m").cast("int").alias("turn"), "set_id", "shingles")
-
-    def search(among: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+             .select("area", F.ceil(F.col("n") / TASK_TEXTS).cast("int").alias("n")))
+    # Every block of an area meets every block, itself included; a set goes to each meeting once.
+    own, others = F.pmod(F.xxhash64("set_id"), "n").cast("int"), F.sequence(F.lit(0), F.col("n") - 1)
+    meetings = F.array_union(F.transform(others, lambda k: F.struct(F.col("own").alias("among"), k.alias("asking"))),
+                             F.filter(F.transform(others, lambda k: F.struct(k.alias("among"), F.col("own").alias("asking"))), lambda _: ~F.col("linked")))
+    placed = (members.join(compared.join(sizes, "area").drop("area"), "set_id").withColumn("own", own)
+              .select("area", "own", "linked", "set_id", "shingles", F.explode(meetings).alias("at"))
+              .select("area", "at.among", "at.asking", "own", "linked", "set_id", "shingles"))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
+        among, asking = rows[rows["own"] == rows["among"]], rows[(rows["own"] == rows["asking"]) & ~rows["linked"]]
         if len(among) and len(asking):
             sets = [np.frombuffer(s, np.uint64) for s in among["shingles"]]
             tree = CountTree(np.stack([group_counts(s) for s in sets]), np.array([len(s) for s in sets]))
@@ -242,9 +245,7 @@ def _linked_sets(members: DataFrame, percent: int) -> DataFrame:
                           if names[k] != name and links(own, sets[k], percent)]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    keys = ["area", "block", "turn"]
-    asking = asking.toDF(*asking.columns)  # columns of its own, as both sides stem from one table
-    searched = among.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(search, "src long, dst long")
+    searched = placed.groupBy("area", "among", "asking").applyInPandas(search, "src long, dst long")
     return compared.where("linked and set_id != area").select(F.col("set_id").alias("src"), F.col("area").alias("dst")).union(searched)
 
 

@@ -233,7 +233,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", text))
-    hashes = _repeated_hashes(docs.select("row_key", text.cast("binary").alias("data")))
+    hashes = store_step(_repeated_hashes(docs.select("row_key", text.cast("binary").alias("data"))), "repeated-hashes")
     joined = docs.join(hashes, "row_key", "left")
     held = store_step(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
     touched = held.where("hashes is not null")
@@ -241,11 +241,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     kinds = store_step(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
     several = kinds.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("hash")
     differing = kinds.join(several, "hash", "left_semi").select("hash", "content", "at.row_key", "at.start", "at.strings")
-    shared = _compare(differing, touched)
+    shared = store_step(_compare(differing, touched), "shared-strings")
     whole = kinds.where("copies > 1").select("hash", "content", F.lit(0).cast("long").alias("from"), F.col("at.strings").alias("n"))
     partly = shared.select("hash", "content", F.col("start").alias("from"), F.col("strings").alias("n")).join(whole, ["hash", "content"], "left_anti")
     repeats = (found.join(whole.union(partly), ["hash", "content"]).select("row_key", F.struct((F.col("start") + F.col("from")).alias("start"), F.col("n").alias("strings")).alias("run"))
                .distinct().groupBy("row_key").agg(F.collect_list("run").alias("repeats")))
+    repeats = store_step(repeats, "repeats")
     return held.drop("hashes").join(repeats, "row_key", "left").drop("row_key")
 
 

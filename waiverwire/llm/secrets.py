@@ -172,7 +172,7 @@ def _masked(rule: Rule, mask: str) -> Column:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = MASK) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; all columns and rows are kept."""
     joined, run = _to_verify(docs, rules)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: r.kind == "hex"):  # last, as such runs also occur within other secrets
         joined = joined.withColumn("text", F.when(run[rule.kind], _masked(rule, mask)).otherwise(F.col("text")))
     return joined.select(*docs.columns)
 
