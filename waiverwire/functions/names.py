@@ -40,7 +40,7 @@ def short_name(name: Column) -> Column:
     """'First Rest' as 'F. Rest'; one word unchanged; words split on white space."""
     words = F.filter(F.split(trim_space(name), r"(?U)\s+"), lambda t: t != "")
     first = F.element_at(words, 1)
-    rest = F.array_join(F.slice(words, 2, 1 << 20), " ")
+    rest = F.array_join(F.slice(words, 2, F.size(words)), " ")
     return (F.when(F.size(words) >= 2, F.concat(F.substring(first, 1, 1), F.lit(". "), rest))
             .when(F.size(words) == 1, first)
             .otherwise(F.lit("")))
