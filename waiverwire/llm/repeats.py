@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from waiverwire.llm.steps import store_step
+from waiverwire.llm.steps import Steps
 from waiverwire.session import ship_package
 
 LENGTH = 200
@@ -156,7 +156,7 @@ def _chunks(batch, most: int = 4 << 20):
             at, total = k + 1, 0
 
 
-def _repeated_hashes(docs: DataFrame) -> DataFrame:
+def _repeated_hashes(docs: DataFrame, steps: Steps) -> DataFrame:
     """(row_key, hashes): per text, the smallest hashes that more than one stretch has."""
     def read(batches):
         for batch in batches:
@@ -165,7 +165,7 @@ def _repeated_hashes(docs: DataFrame) -> DataFrame:
                 lists = np.split(least.view(np.int64), np.searchsorted(text, np.arange(1, len(texts))))
                 yield pa.record_batch([batch["row_key"][at:end], pa.array(lists, pa.list_(pa.int64()))], names=["row_key", "hashes"])
 
-    found = store_step(docs.select("row_key", "data").mapInArrow(read, "row_key long, hashes array<long>"), "stretch-hashes")
+    found = steps.store(docs.select("row_key", "data").mapInArrow(read, "row_key long, hashes array<long>"), "stretch-hashes")
     each = found.select("row_key", F.explode("hashes").alias("hash"))
     again = each.groupBy("hash").count().where("count > 1").select("hash")
     return each.join(again, "hash", "left_semi").groupBy("row_key").agg(F.collect_set("hash").alias("hashes"))
@@ -232,21 +232,23 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.withColumn("row_key", F.xxhash64("doc_id", text))
-    hashes = store_step(_repeated_hashes(docs.select("row_key", text.cast("binary").alias("data"))), "repeated-hashes")
+    docs, steps = docs.withColumn("row_key", F.xxhash64("doc_id", text)), Steps(docs.sparkSession)
+    hashes = steps.store(_repeated_hashes(docs.select("row_key", text.cast("binary").alias("data")), steps), "repeated-hashes")
     joined = docs.join(hashes, "row_key", "left")
-    held = store_step(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
+    held = steps.store(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
+    steps.drop("stretch-hashes", "repeated-hashes")
     touched = held.where("hashes is not null")
-    found = store_step(_stretches_of(touched), "stretches")
-    kinds = store_step(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
+    found = steps.store(_stretches_of(touched), "stretches")
+    kinds = steps.store(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
     several = kinds.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("hash")
     differing = kinds.join(several, "hash", "left_semi").select("hash", "content", "at.row_key", "at.start", "at.strings")
-    shared = store_step(_compare(differing, touched), "shared-strings")
+    shared = steps.store(_compare(differing, touched), "shared-strings")
     whole = kinds.where("copies > 1").select("hash", "content", F.lit(0).cast("long").alias("from"), F.col("at.strings").alias("n"))
     partly = shared.select("hash", "content", F.col("start").alias("from"), F.col("strings").alias("n")).join(whole, ["hash", "content"], "left_anti")
     repeats = (found.join(whole.union(partly), ["hash", "content"]).select("row_key", F.struct((F.col("start") + F.col("from")).alias("start"), F.col("n").alias("strings")).alias("run"))
                .distinct().groupBy("row_key").agg(F.collect_list("run").alias("repeats")))
-    repeats = store_step(repeats, "repeats")
+    repeats = steps.store(repeats, "repeats")
+    steps.drop("stretches", "stretch-kinds", "shared-strings")
     return held.drop("hashes").join(repeats, "row_key", "left").drop("row_key")
 
 
