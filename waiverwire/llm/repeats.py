@@ -271,15 +271,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Where a cut splits a character, what is left of it goes too. An ``n_chars`` column follows the new text.
     """
+    columns = docs.columns
+
     def cut(batches):
         for batch in batches:
             kept = [None if r is None else _kept(d, removed_runs(len(d), r)).decode("utf-8", "ignore")
                     for d, r in zip(batch["data"].to_pylist(), batch["repeats"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in docs.columns), pa.array(kept, pa.string())], names=[*docs.columns, "_kept"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(kept, pa.string())], names=[*columns, "_kept"])
 
     found = find_repeats(docs)
     schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    out = found.mapInArrow(cut, schema + ", _kept string").withColumn("text", F.coalesce("_kept", "text")).drop("_kept")
+    out = found.select(*columns, "data", "repeats").mapInArrow(cut, schema + ", _kept string").withColumn("text", F.coalesce("_kept", "text")).drop("_kept")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
