@@ -113,6 +113,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def write_step(df, path: str):
+    """Write ``df`` as Parquet to ``path``, free the shuffles this took, and read it back.
+
+    A long job would otherwise keep the shuffle files of all its steps on the executors'
+    disks. Files that turn out to be needed again are recomputed by Spark.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -120,10 +136,7 @@ def materialize(df, name: str):
     one pass computes it, the file survives the loss of executors, and the
     re-read carries real size statistics for adaptive planning.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_step(df, work_dir(df.sparkSession, name))
 
 
 def spread(df):
