@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waiverwire.operators.components import connected_components
-from waiverwire.llm.steps import store_step
+from waiverwire.llm.steps import Steps
 from waiverwire.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -174,7 +174,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>")
 
 
-def _neighbourhoods(described: DataFrame, percent: int) -> DataFrame:
+def _neighbourhoods(described: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """(set_id, area, doc_id, text_hash): the sets that share rare shingles with others, with one row that has each."""
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     # Linked sets differ in size by a tenth at most, so they fall into the same or neighbouring classes.
@@ -184,7 +184,7 @@ def _neighbourhoods(described: DataFrame, percent: int) -> DataFrame:
     above = hubs.select("shingle", (F.col("class") - 1).alias("class"), F.col("hub").alias("dst"), F.col("least").alias("next"))
     across = hubs.join(above, ["shingle", "class"]).where(100 * F.col("most") >= percent * F.col("next")).select(F.col("hub").alias("src"), "dst")
     within = rare.join(hubs.where("hub != last"), ["shingle", "class"]).select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
-    edges = store_step(within.union(across).where("src != dst").distinct(), "near-edges")
+    edges = steps.store(within.union(across).where("src != dst").distinct(), "near-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
     return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash")
@@ -204,7 +204,7 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return rows.select("area", "set_id", "text").mapInArrow(read, "area long, set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
-def _linked_sets(members: DataFrame, percent: int) -> DataFrame:
+def _linked_sets(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """(src, dst): links that connect all linked sets of each area.
 
     Each area's first set is compared with all others. Those that it does not link are searched
@@ -221,7 +221,7 @@ def _linked_sets(members: DataFrame, percent: int) -> DataFrame:
                 linked.append(bool(bound >= needed_overlap(len(own), len(other), percent)) and links(own, other, percent))
             yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked, pa.bool_())], names=["area", "set_id", "linked"])
 
-    compared = store_step(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean"), "near-firsts")
+    compared = steps.store(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean"), "near-firsts")
     sizes = (compared.groupBy("area").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("m")).where("m > 0")
              .select("area", F.ceil(F.col("n") / TASK_TEXTS).cast("int").alias("n")))
     # Every block of an area meets every block, itself included; a set goes to each meeting once.
@@ -258,9 +258,12 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    described = store_step(_describe(docs, size, percent), "near-described")
-    members = store_step(_with_shingles(docs, _neighbourhoods(described, percent), size), "near-members")
-    linked = store_step(_linked_sets(members, percent), "near-links")
+    steps = Steps(docs.sparkSession)
+    described = steps.store(_describe(docs, size, percent), "near-described")
+    members = steps.store(_with_shingles(docs, _neighbourhoods(described, percent, steps), size), "near-members")
+    steps.drop("near-edges")
+    linked = steps.store(_linked_sets(members, percent, steps), "near-links")
+    steps.drop("near-members", "near-firsts")
     nodes = linked.select(F.col("src").alias("node")).union(linked.select("dst")).distinct()
     labels = connected_components(nodes, linked).withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(

@@ -5,7 +5,9 @@ Strings of that length are grouped by the smallest hash of the pieces in them, w
 equal strings share. Consecutive strings of a text with the same smallest piece form a
 stretch, so few stretches stand for all strings, and only those whose hash occurs again
 are looked at further. Equal stretches are counted; where different ones share a hash,
-a suffix array over them shows which of their strings are equal.
+a suffix array over them shows which of their strings are equal. A hash that very many
+different stretches share is split over several arrays, and what is left single in one
+is compared between them by a digest of each string.
 
 The suffix arrays are built in two stages: suffixes smaller than their successors are
 sorted directly, the others follow from them by scanning the buckets of first bytes.
@@ -29,6 +31,8 @@ LENGTH = 200
 PIECE = 64
 #: Bytes of stretches that a task sorts at a time.
 BLOCK_BYTES = 1 << 20
+#: Different stretches with the same hash that one suffix array takes; more are dealt to several.
+BLOCK_STRETCHES = 500
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,8 +127,11 @@ def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def repeated_starts(parts: list[bytes]) -> np.ndarray:
-    """For the parts in a row, at each byte: whether the string that starts there also starts elsewhere in them."""
+def repeated_starts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For the parts in a row, at each byte: whether the string that starts there also starts elsewhere in them.
+
+    The second array holds the place of one string of each kind.
+    """
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(p) for p in parts])
     words, inside = _words(data), np.zeros(len(data), bool)
@@ -132,13 +139,22 @@ def repeated_starts(parts: list[bytes]) -> np.ndarray:
         inside[end - size:end - LENGTH + 1] = True
     order = suffix_array(data, words)
     order = order[inside[order]]
-    one, other = order[:-1], order[1:]
+    like_next = np.arange(len(order) - 1)
     for depth in range(0, LENGTH, 8):  # the common prefix of neighbours, as far as it matters
-        same = words[one + depth] == words[other + depth]
-        one, other = one[same], other[same]
-    repeated = np.zeros(len(data), bool)
-    repeated[one] = repeated[other] = True
-    return repeated
+        like_next = like_next[words[order[like_next] + depth] == words[order[like_next + 1] + depth]]
+    repeated, first = np.zeros(len(data), bool), np.ones(len(order), bool)
+    repeated[order[like_next]] = repeated[order[like_next + 1]] = True
+    first[like_next + 1] = False
+    return repeated, np.sort(order[first])
+
+
+def string_digests(parts: list[bytes], places: np.ndarray) -> np.ndarray:
+    """A hash of each of the strings that start at ``places`` of the parts in a row."""
+    words, mixed = _words(np.frombuffer(b"".join(parts), np.uint8)), np.zeros(len(places), np.uint64)
+    for depth in range(0, LENGTH, 8):
+        mixed = (mixed ^ words[places + depth]) * _FACTOR
+        mixed ^= mixed >> np.uint64(29)
+    return mixed.view(np.int64)
 
 
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -191,65 +207,82 @@ def _stretches_of(held: DataFrame) -> DataFrame:
     return held.select("row_key", "data", "hashes").mapInArrow(read, "row_key long, hash long, content long, start long, strings long")
 
 
-def _compare(differing: DataFrame, held: DataFrame) -> DataFrame:
-    """(hash, content, start, strings): the strings that stretches share with other ones of the same hash."""
+def _compare(differing: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """(hash, content, from, n): the strings that stretches share with other ones of the same hash.
+
+    ``differing`` has one row for each different stretch, with the number of ``blocks`` that its hash is dealt to.
+    """
     def cut(batches):
         for batch in batches:
             data, columns = batch["data"].to_pylist(), [batch[c].to_pylist() for c in ("start", "strings")]
             parts = [d[s:s + n + LENGTH - 1] for d, s, n in zip(data, *columns)]
-            yield pa.record_batch([batch["hash"], batch["content"], pa.array(parts, pa.binary())], names=["hash", "content", "part"])
+            yield pa.record_batch([*(batch[c] for c in ("hash", "block", "content", "split")), pa.array(parts, pa.binary())],
+                                  names=["hash", "block", "content", "split", "part"])
+
+    def settle(names, parts):
+        repeated, kinds = repeated_starts(parts)
+        ends, rows = np.cumsum([len(p) for p in parts]), []
+        for (name, _, content, _), part, end in zip(names, parts, ends.tolist()):
+            rows += [(name, content, a, b - a, None) for a, b in _runs(repeated[end - len(part):end])]
+        at = np.searchsorted(ends, kinds, side="right")
+        asked = np.array([n[3] for n in names])[at]
+        kinds, at = kinds[asked], at[asked]
+        for k, place, digest in zip(at.tolist(), kinds.tolist(), string_digests(parts, kinds).tolist()):
+            name, _, content, _ = names[k]
+            rows.append((name, None if repeated[place] else content, place - int(ends[k]) + len(parts[k]), 1, digest))
+        columns = list(zip(*rows)) or [()] * 5
+        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["hash", "content", "from", "n", "digest"])
 
     def search(batches):
         names, parts, total = [], [], 0
-
-        def settle():
-            repeated, at, rows = repeated_starts(parts), 0, []
-            for name, part in zip(names, parts):
-                rows += [(*name, a, b - a) for a, b in _runs(repeated[at:at + len(part)])]
-                at += len(part)
-            return pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*rows)) or [()] * 4)], names=["hash", "content", "start", "strings"])
-
         for batch in batches:
-            for name in zip(*(batch[c].to_pylist() for c in ("hash", "content", "part"))):
-                if total > BLOCK_BYTES and name[0] != names[-1][0]:
-                    yield settle()
+            for *name, part in zip(*(batch[c].to_pylist() for c in ("hash", "block", "content", "split", "part"))):
+                if total > BLOCK_BYTES and name[:2] != names[-1][:2]:
+                    yield settle(names, parts)
                     names, parts, total = [], [], 0
-                names.append(name[:2])
-                parts.append(name[2])
-                total += len(name[2])
+                names.append(name)
+                parts.append(part)
+                total += len(part)
         if parts:
-            yield settle()
+            yield settle(names, parts)
 
-    texts = held.select("row_key", "data").dropDuplicates(["row_key"])
-    cuts = differing.join(texts, "row_key").select("hash", "content", "start", "strings", "data").mapInArrow(cut, "hash long, content long, part binary")
-    return cuts.repartition("hash").sortWithinPartitions("hash").mapInArrow(search, "hash long, content long, start long, strings long")
+    block = F.pmod(F.xxhash64("content"), "blocks").alias("block")
+    cuts = (differing.select("hash", "content", "row_key", "start", "strings", block, (F.col("blocks") > 1).alias("split"))
+            .join(texts.dropDuplicates(["row_key"]), "row_key").select("hash", "block", "content", "split", "start", "strings", "data")
+            .mapInArrow(cut, "hash long, block long, content long, split boolean, part binary"))
+    found = steps.store(cuts.repartition("hash", "block").sortWithinPartitions("hash", "block").mapInArrow(
+        search, "hash long, content long, from long, n long, digest long"), "shared-strings")
+    # Each block names a string once, so a string named twice is in several blocks.
+    asked = found.where("digest is not null")
+    across = asked.groupBy("hash", "digest").count().where("count > 1").select("hash", "digest")
+    return (found.where("digest is null").select("hash", "content", "from", "n")
+            .union(asked.where("content is not null").join(across, ["hash", "digest"], "left_semi").select("hash", "content", "from", "n")))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``data``, the text's bytes, and ``repeats``: (start, strings) of runs of repeated strings.
+    """(row, repeats): every row of ``docs`` as a struct, and (start, strings) of the runs of repeated strings in its text.
 
-    ``data`` and ``repeats`` are null where nothing repeats. All rows and columns stay; a null text counts as empty.
+    ``repeats`` is null where nothing repeats. A null text counts as empty.
     """
     ship_package(docs.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs, steps = docs.withColumn("row_key", F.xxhash64("doc_id", text)), Steps(docs.sparkSession)
-    hashes = steps.store(_repeated_hashes(docs.select("row_key", text.cast("binary").alias("data")), steps), "repeated-hashes")
-    joined = docs.join(hashes, "row_key", "left")
-    held = steps.store(joined.withColumn("data", F.when(F.col("hashes").isNotNull(), text.cast("binary"))), "repeat-texts")
-    steps.drop("stretch-hashes", "repeated-hashes")
-    touched = held.where("hashes is not null")
-    found = steps.store(_stretches_of(touched), "stretches")
+    text, steps = F.coalesce(F.col("text").cast("string"), F.lit("")), Steps(docs.sparkSession)
+    key = F.xxhash64("doc_id", text).alias("row_key")
+    texts = docs.select(key, text.cast("binary").alias("data"))
+    hashes = steps.store(_repeated_hashes(texts, steps), "repeated-hashes")
+    steps.drop("stretch-hashes")
+    found = steps.store(_stretches_of(texts.join(hashes, "row_key")), "stretches")
+    steps.drop("repeated-hashes")
     kinds = steps.store(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
-    several = kinds.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("hash")
-    differing = kinds.join(several, "hash", "left_semi").select("hash", "content", "at.row_key", "at.start", "at.strings")
-    shared = steps.store(_compare(differing, touched), "shared-strings")
+    several = kinds.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", F.ceil(F.col("n") / BLOCK_STRETCHES).alias("blocks"))
+    differing = kinds.join(several, "hash").select("hash", "content", "at.row_key", "at.start", "at.strings", "blocks")
+    shared = _compare(differing, texts, steps)
     whole = kinds.where("copies > 1").select("hash", "content", F.lit(0).cast("long").alias("from"), F.col("at.strings").alias("n"))
-    partly = shared.select("hash", "content", F.col("start").alias("from"), F.col("strings").alias("n")).join(whole, ["hash", "content"], "left_anti")
+    partly = shared.join(whole, ["hash", "content"], "left_anti")
     repeats = (found.join(whole.union(partly), ["hash", "content"]).select("row_key", F.struct((F.col("start") + F.col("from")).alias("start"), F.col("n").alias("strings")).alias("run"))
                .distinct().groupBy("row_key").agg(F.collect_list("run").alias("repeats")))
     repeats = steps.store(repeats, "repeats")
     steps.drop("stretches", "stretch-kinds", "shared-strings")
-    return held.drop("hashes").join(repeats, "row_key", "left").drop("row_key")
+    return docs.select(key, F.struct("*").alias("row")).join(repeats, "row_key", "left").select("row", "repeats")
 
 
 def removed_runs(size: int, repeats: list[dict]) -> list[tuple[int, int]]:
@@ -266,42 +299,41 @@ def _kept(data: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
+def _cut_texts(batch, text_at: int):
+    """For each row of a batch from ``find_repeats``: its text's size, the removed runs and what is kept; null for a null text."""
+    for text, repeats in zip(batch["row"].field(text_at).to_pylist(), batch["repeats"].to_pylist()):
+        data = (text or "").encode()
+        runs = removed_runs(len(data), repeats) if repeats else []
+        yield None if text is None else len(data), runs, _kept(data, runs)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the repeated passages of ``text``; rows and columns stay.
 
     Where a cut splits a character, what is left of it goes too. An ``n_chars`` column follows the new text.
     """
-    columns = docs.columns
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    columns, text_at = docs.columns, docs.columns.index("text")
 
     def cut(batches):
         for batch in batches:
-            kept = [None if r is None else _kept(d, removed_runs(len(d), r)).decode("utf-8", "ignore")
-                    for d, r in zip(batch["data"].to_pylist(), batch["repeats"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(kept, pa.string())], names=[*columns, "_kept"])
+            kept = [None if size is None else data.decode("utf-8", "ignore") for size, _, data in _cut_texts(batch, text_at)]
+            fields = batch["row"].flatten()
+            fields[text_at] = pa.array(kept, pa.string())
+            yield pa.RecordBatch.from_arrays(fields, names=columns)
 
-    found = find_repeats(docs)
-    schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    out = found.select(*columns, "data", "repeats").mapInArrow(cut, schema + ", _kept string").withColumn("text", F.coalesce("_kept", "text")).drop("_kept")
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    out = find_repeats(docs).mapInArrow(cut, docs.schema)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else out
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once repeated passages of 200 bytes or more are gone."""
     def digest(batches):
         for batch in batches:
-            rows = []
-            for data, repeats in zip(batch["data"].to_pylist(), batch["repeats"].to_pylist()):
-                runs = removed_runs(len(data), repeats)
-                rows.append((sum(b - a for a, b in runs), len(runs), hashlib.sha256(_kept(data, runs)).hexdigest()))
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.record_batch([batch["doc_id"], batch["n_bytes"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
+            rows = [(size or 0, sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest()) for size, runs, kept in _cut_texts(batch, 1)]
+            columns = zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.string()))
+            yield pa.record_batch([batch["row"].field(0), *(pa.array(c, t) for c, t in columns)],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    text = F.coalesce("text", F.lit(""))
-    found = find_repeats(docs).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), "text", "data", "repeats")
-    cut = found.where("repeats is not null").select("doc_id", "n_bytes", "data", "repeats").mapInArrow(
-        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    nothing = F.lit(0).cast("long")
-    whole = found.where("repeats is null").select("doc_id", "n_bytes", nothing.alias("n_removed"), nothing.alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"))
-    return cut.union(whole)
+    return find_repeats(docs).mapInArrow(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

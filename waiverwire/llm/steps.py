@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waiverwire.session import work_dir
+from waiverwire.session import write_step, work_dir
 
 
 class Steps:
@@ -15,22 +15,12 @@ class Steps:
         self._paths: dict[str, str] = {}
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write ``rows`` and read them back.
-
-        Spark frees a finished step's shuffle files once the driver's JVM has collected its plan. That is
-        asked for here, so that the shuffles of a long job do not pile up on the executors' disks.
-        """
+        """Write ``rows`` and read them back."""
         path = self._paths[name] = work_dir(self.spark, name)
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.sparkContext._jvm.System.gc()
-        return self.spark.read.parquet(path)
+        return write_step(rows, path)
 
     def drop(self, *names: str) -> None:
         """Delete tables that this object has written and no later step reads."""
         for name in names:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def store_step(rows: DataFrame, name: str) -> DataFrame:
-    return Steps(rows.sparkSession).store(rows, name)
