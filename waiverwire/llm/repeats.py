@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,7 +184,7 @@ def _repeated_hashes(docs: DataFrame, steps: Steps) -> DataFrame:
 
     found = steps.store(docs.select("row_key", "data").mapInArrow(read, "row_key long, hashes array<long>"), "stretch-hashes")
     each = found.select("row_key", F.explode("hashes").alias("hash"))
-    again = each.groupBy("hash").count().where("count > 1").select("hash")
+    again = steps.store(each.groupBy("hash").count().where("count > 1").select("hash"), "shared-hashes")
     return each.join(again, "hash", "left_semi").groupBy("row_key").agg(F.collect_set("hash").alias("hashes"))
 
 
@@ -216,27 +217,32 @@ def _compare(differing: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
         for batch in batches:
             data, columns = batch["data"].to_pylist(), [batch[c].to_pylist() for c in ("start", "strings")]
             parts = [d[s:s + n + LENGTH - 1] for d, s, n in zip(data, *columns)]
-            yield pa.record_batch([*(batch[c] for c in ("hash", "block", "content", "split")), pa.array(parts, pa.binary())],
-                                  names=["hash", "block", "content", "split", "part"])
+            yield pa.record_batch([*(batch[c] for c in ("hash", "block", "content", "blocks")), pa.array(parts, pa.binary())],
+                                  names=["hash", "block", "content", "blocks", "part"])
 
     def settle(names, parts):
         repeated, kinds = repeated_starts(parts)
-        ends, rows = np.cumsum([len(p) for p in parts]), []
-        for (name, _, content, _), part, end in zip(names, parts, ends.tolist()):
-            rows += [(name, content, a, b - a, None) for a, b in _runs(repeated[end - len(part):end])]
-        at = np.searchsorted(ends, kinds, side="right")
-        asked = np.array([n[3] for n in names])[at]
-        kinds, at = kinds[asked], at[asked]
-        for k, place, digest in zip(at.tolist(), kinds.tolist(), string_digests(parts, kinds).tolist()):
-            name, _, content, _ = names[k]
-            rows.append((name, None if repeated[place] else content, place - int(ends[k]) + len(parts[k]), 1, digest))
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["hash", "content", "from", "n", "digest"])
+        starts, rows = np.cumsum([0, *map(len, parts)]), []
+        for (name, _, content, _), start, end in zip(names, starts.tolist(), starts[1:].tolist()):
+            rows += [(name, content, a, b - a, None, None, None, None) for a, b in _runs(repeated[start:end])]
+        at = np.searchsorted(starts, kinds, side="right") - 1
+        hashes, _, contents, blocks = (np.array(c)[at] for c in zip(*names))
+        asked = blocks > 1
+        if asked.any():
+            kinds, at, hashes, contents = kinds[asked], at[asked], hashes[asked], contents[asked]
+            digests = string_digests(parts, kinds)
+            places, meeting = np.where(repeated[kinds], -1, kinds - starts[at]), digests % blocks[asked]
+            order = np.lexsort((meeting, hashes))
+            new = np.flatnonzero((np.diff(hashes[order]) != 0) | (np.diff(meeting[order]) != 0)) + 1
+            rows += [(hashes[k[0]], None, None, None, meeting[k[0]], digests[k], contents[k], places[k]) for k in np.split(order, new)]
+        kinds_of = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 3
+        return pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 8, kinds_of)],
+                               names=["hash", "content", "from", "n", "meeting", "digests", "contents", "places"])
 
     def search(batches):
         names, parts, total = [], [], 0
         for batch in batches:
-            for *name, part in zip(*(batch[c].to_pylist() for c in ("hash", "block", "content", "split", "part"))):
+            for *name, part in zip(*(batch[c].to_pylist() for c in ("hash", "block", "content", "blocks", "part"))):
                 if total > BLOCK_BYTES and name[:2] != names[-1][:2]:
                     yield settle(names, parts)
                     names, parts, total = [], [], 0
@@ -246,17 +252,22 @@ def _compare(differing: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
         if parts:
             yield settle(names, parts)
 
+    def meet(rows):
+        digests, contents, places = (np.concatenate(rows[c].to_list()) for c in ("digests", "contents", "places"))
+        _, kind, copies = np.unique(digests, return_inverse=True, return_counts=True)
+        found = (copies[kind] > 1) & (places >= 0)
+        return pd.DataFrame({"hash": rows["hash"].iloc[0], "content": contents[found], "from": places[found], "n": 1})
+
     block = F.pmod(F.xxhash64("content"), "blocks").alias("block")
-    cuts = (differing.select("hash", "content", "row_key", "start", "strings", block, (F.col("blocks") > 1).alias("split"))
-            .join(texts.dropDuplicates(["row_key"]), "row_key").select("hash", "block", "content", "split", "start", "strings", "data")
-            .mapInArrow(cut, "hash long, block long, content long, split boolean, part binary"))
+    cuts = (differing.select("hash", "content", "row_key", "start", "strings", "blocks", block)
+            .join(texts.dropDuplicates(["row_key"]), "row_key").select("hash", "block", "content", "blocks", "start", "strings", "data")
+            .mapInArrow(cut, "hash long, block long, content long, blocks long, part binary"))
     found = steps.store(cuts.repartition("hash", "block").sortWithinPartitions("hash", "block").mapInArrow(
-        search, "hash long, content long, from long, n long, digest long"), "shared-strings")
-    # Each block names a string once, so a string named twice is in several blocks.
-    asked = found.where("digest is not null")
-    across = asked.groupBy("hash", "digest").count().where("count > 1").select("hash", "digest")
-    return (found.where("digest is null").select("hash", "content", "from", "n")
-            .union(asked.where("content is not null").join(across, ["hash", "digest"], "left_semi").select("hash", "content", "from", "n")))
+        search, "hash long, content long, from long, n long, meeting long, digests array<long>, contents array<long>, places array<long>"), "shared-strings")
+    # Each block names a string once, so a string that is named twice at a meeting is in several blocks.
+    across = (found.where("meeting is not null").select("hash", "meeting", "digests", "contents", "places")
+              .groupBy("hash", "meeting").applyInPandas(meet, "hash long, content long, from long, n long"))
+    return found.where("meeting is null").select("hash", "content", "from", "n").union(across)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -269,7 +280,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", text).alias("row_key")
     texts = docs.select(key, text.cast("binary").alias("data"))
     hashes = steps.store(_repeated_hashes(texts, steps), "repeated-hashes")
-    steps.drop("stretch-hashes")
+    steps.drop("stretch-hashes", "shared-hashes")
     found = steps.store(_stretches_of(texts.join(hashes, "row_key")), "stretches")
     steps.drop("repeated-hashes")
     kinds = steps.store(found.groupBy("hash", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "strings")).alias("at")), "stretch-kinds")
