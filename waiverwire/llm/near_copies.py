@@ -207,45 +207,48 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def _linked_sets(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """(src, dst): links that connect all linked sets of each area.
 
-    Each area's first set is compared with all others. Those that it does not link are searched
-    among all sets of the area, in blocks where it is large.
+    Each area's first set is compared with all others. Those that it does not link are searched among the area's
+    sets of about their size, in blocks where these are many.
     """
     first = members.where("set_id = area").select("area", F.col("shingles").alias("first"))
 
     def compare(batches):
         for batch in batches:
-            linked = []
+            linked, sizes = [], []
             for own, other in zip(batch["shingles"].to_pylist(), batch["first"].to_pylist()):
                 own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+                sizes.append(len(own))
                 bound = np.minimum(group_counts(own), group_counts(other)).sum()
                 linked.append(bool(bound >= needed_overlap(len(own), len(other), percent)) and links(own, other, percent))
-            yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked, pa.bool_())], names=["area", "set_id", "linked"])
-
-    compared = steps.store(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean"), "near-firsts")
-    sizes = (compared.groupBy("area").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("m")).where("m > 0")
-             .select("area", F.ceil(F.col("n") / TASK_TEXTS).cast("int").alias("n")))
-    # Every block of an area meets every block, itself included; a set goes to each meeting once.
-    own, others = F.pmod(F.xxhash64("set_id"), "n").cast("int"), F.sequence(F.lit(0), F.col("n") - 1)
-    meetings = F.array_union(F.transform(others, lambda k: F.struct(F.col("own").alias("among"), k.alias("asking"))),
-                             F.filter(F.transform(others, lambda k: F.struct(k.alias("among"), F.col("own").alias("asking"))), lambda _: ~F.col("linked")))
-    placed = (members.join(compared.join(sizes, "area").drop("area"), "set_id").withColumn("own", own)
-              .select("area", "own", "linked", "set_id", "shingles", F.explode(meetings).alias("at"))
-              .select("area", "at.among", "at.asking", "own", "linked", "set_id", "shingles"))
+            yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64())], names=["area", "set_id", "linked", "size"])
+
+    compared = steps.store(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean, size long"), "near-firsts")
+    areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done")).where("not done").select("area")
+    # Linked sets differ in size by a tenth at most, so they are on the same or neighbouring levels.
+    left = compared.join(areas, "area", "left_semi").withColumn("level", F.floor(F.log("size") / math.log(100 / percent)))
+    blocks = left.groupBy("area", "level").agg(F.ceil(F.count("*") / TASK_TEXTS).cast("int").alias("blocks"))
+    homes = left.join(blocks, ["area", "level"]).select(
+        "area", "level", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"), "set_id", "linked", F.lit(True).alias("home"))
+    visits = (left.where("not linked").select("area", F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])).alias("level"), "set_id", "linked")
+              .join(blocks, ["area", "level"])
+              .select("area", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "set_id", "linked", F.lit(False).alias("home"))
+              .join(homes, ["area", "level", "block", "set_id"], "left_anti"))
+    places = steps.store(homes.union(visits), "near-places")
+    placed = members.join(areas, "area", "left_semi").select("set_id", "shingles").join(places, "set_id")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        among, asking = rows[rows["own"] == rows["among"]], rows[(rows["own"] == rows["asking"]) & ~rows["linked"]]
-        if len(among) and len(asking):
-            sets = [np.frombuffer(s, np.uint64) for s in among["shingles"]]
-            tree = CountTree(np.stack([group_counts(s) for s in sets]), np.array([len(s) for s in sets]))
-            names = among["set_id"].to_numpy()
-            for name, own in zip(asking["set_id"], asking["shingles"]):
-                own = np.frombuffer(own, np.uint64)
-                found += [(name, names[k]) for k in tree.candidates(group_counts(own), len(own), percent)
-                          if names[k] != name and links(own, sets[k], percent)]
+        rows = rows.sort_values("home", ascending=False)
+        names, sets, found = rows["set_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], []
+        counts, group, home = np.stack([group_counts(s) for s in sets]), np.arange(len(rows)), int(rows["home"].sum())
+        tree = CountTree(counts[:home], np.array([len(s) for s in sets[:home]])) if home else None
+        for k in np.flatnonzero(~rows["linked"].to_numpy()) if home else ():
+            for other in tree.candidates(counts[k], len(sets[k]), percent):
+                if group[other] != group[k] and links(sets[k], sets[other], percent):  # a chain of links is enough
+                    found.append((names[k], names[other]))
+                    group[group == group[other]] = group[k]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    searched = placed.groupBy("area", "among", "asking").applyInPandas(search, "src long, dst long")
+    searched = placed.groupBy("area", "level", "block").applyInPandas(search, "src long, dst long")
     return compared.where("linked and set_id != area").select(F.col("set_id").alias("src"), F.col("area").alias("dst")).union(searched)
 
 
@@ -263,7 +266,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     members = steps.store(_with_shingles(docs, _neighbourhoods(described, percent, steps), size), "near-members")
     steps.drop("near-edges")
     linked = steps.store(_linked_sets(members, percent, steps), "near-links")
-    steps.drop("near-members", "near-firsts")
+    steps.drop("near-members", "near-firsts", "near-places")
     nodes = linked.select(F.col("src").alias("node")).union(linked.select("dst")).distinct()
     labels = connected_components(nodes, linked).withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
