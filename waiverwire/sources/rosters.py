@@ -162,23 +162,10 @@ def league_ownership_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("rosters"), F.lit(0)).cast("long").alias("rosters"), share.alias("share"))
 
 
-# Counts at or below this are exact; above it the HyperLogLog++ sketch is used.
-EXACT_OWNER_COUNT_LIMIT = 100
+def approx_player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct owners holding each player id across all leagues.
 
-
-def approx_player_ownership(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated number of distinct owners holding each player id across all leagues.
-
-    Distinct (player, owner) pairs are counted with a sketch; a second pass counts
-    exactly the ids whose estimate is small, where a relative error would show.
+    Repeated (player, owner) pairs are dropped first, so the exact count is as cheap as an estimate.
     """
-    current = roster_scan(spark, data_dir)
-    held = roster_slots(current).filter(F.col("owner_id").isNotNull() & F.col("player_id").isNotNull())
-    est = held.groupBy("player_id").agg(F.approx_count_distinct("owner_id", rsd).alias("est"))
-    small = est.filter(F.col("est") <= 2 * EXACT_OWNER_COUNT_LIMIT).select("player_id")
-    exact = (held.join(small, "player_id", "left_semi").select("player_id", "owner_id").distinct()
-             .groupBy("player_id").agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, "player_id", "left")
-    owners = F.when(F.col("exact").isNotNull() & (F.col("exact") <= 2 * EXACT_OWNER_COUNT_LIMIT),
-                    F.col("exact")).otherwise(F.col("est"))
-    return out.select("player_id", owners.cast("long").alias("owners"))
+    held = roster_slots(roster_scan(spark, data_dir)).filter(F.col("owner_id").isNotNull() & F.col("player_id").isNotNull())
+    return held.select("player_id", "owner_id").distinct().groupBy("player_id").agg(F.count("*").alias("owners"))
