@@ -4,7 +4,7 @@ Two texts link when their shingle sets have a Jaccard similarity of at least the
 threshold. Shingles are hashed into groups, and the numbers per group make a text a
 point. Coordinate by coordinate, the smaller of two numbers bounds how many shingles
 two texts can share. An R-tree over the points applies that bound to whole boxes;
-only pairs that survive it are compared shingle by shingle.
+only texts with a pair that survives it are read again and compared shingle by shingle.
 
 Trees are built within neighbourhoods: texts that link must share one of their rarest
 shingles, so texts connected by rare shingles are searched together and no others.
@@ -159,7 +159,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def describe(batches):
         for batch in batches:
-            sizes, names, rare = [], [], []
+            sizes, names, rare, counts = [], [], [], []
             texts = batch["text"].to_pylist()
             for at in range(0, len(texts), 500):
                 for own, order in shingle_sets([t or "" for t in texts[at:at + 500]], size, weights):
@@ -168,15 +168,18 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64))
                     keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                     rare.append(own[order[:keep]].view(np.int64))
+                    counts.append(group_counts(own).astype(np.uint32).tobytes())
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                                   pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "set_id", "rare"])
+                                   pa.array(rare, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                                  names=["doc_id", "text_hash", "n_shingles", "set_id", "rare", "counts"])
 
-    return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>")
+    return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>, counts binary")
 
 
 def _neighbourhoods(described: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """(set_id, area, doc_id, text_hash): the sets that share rare shingles with others, with one row that has each."""
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    """(set_id, area, doc_id, text_hash, content): the sets that share rare shingles with others, with one row that has
+    each and its numbers per group."""
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
     # Linked sets differ in size by a tenth at most, so they fall into the same or neighbouring classes.
     rare = described.select("set_id", "n_shingles", F.floor(F.log("n_shingles") / math.log(100 / percent)).alias("class"), F.explode("rare").alias("shingle"))
     hubs = rare.groupBy("shingle", "class").agg(F.min("set_id").alias("hub"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
@@ -187,11 +190,11 @@ def _neighbourhoods(described: DataFrame, percent: int, steps: Steps) -> DataFra
     edges = steps.store(within.union(across).where("src != dst").distinct(), "near-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
-    return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash")
+    return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash", F.col("row.counts").alias("content"))
 
 
 def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(area, set_id, shingles) for the sets in ``wanted``, read from the texts of their rows."""
+    """(area, set_id, content) with the shingles of the sets in ``wanted``, read from the texts of their rows."""
     theirs = wanted.withColumnRenamed("doc_id", "their_id")
     rows = docs.join(theirs, (docs["text_hash"] == theirs["text_hash"]) & docs["doc_id"].eqNullSafe(F.col("their_id")))
 
@@ -199,57 +202,84 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             sets = shingle_sets([t or "" for t in batch["text"].to_pylist()], size)
             yield pa.record_batch([batch["area"], batch["set_id"], pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  names=["area", "set_id", "shingles"])
+                                  names=["area", "set_id", "content"])
 
-    return rows.select("area", "set_id", "text").mapInArrow(read, "area long, set_id long, shingles binary").dropDuplicates(["set_id"])
+    return rows.select("area", "set_id", "text").mapInArrow(read, "area long, set_id long, content binary").dropDuplicates(["set_id"])
 
 
-def _linked_sets(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """(src, dst): links that connect all linked sets of each area.
+def _unpack(contents, exact: bool):
+    """The shingles of each set (None unless ``exact``) and a matrix of their numbers per group."""
+    if not exact:
+        return None, np.stack([np.frombuffer(c, np.uint32) for c in contents]).astype(np.int64)
+    sets = [np.frombuffer(c, np.uint64) for c in contents]
+    return sets, np.stack([group_counts(s) for s in sets])
 
+
+def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact: bool) -> DataFrame:
+    """(src, dst): links that connect all linked sets of each area, stored as ``name``.
+
+    ``content`` holds shingles. Unless ``exact`` it holds numbers per group, and all sets link that may by these.
     Each area's first set is compared with all others. Those that it does not link are searched among the area's
     sets of about their size, in blocks where these are many.
     """
-    first = members.where("set_id = area").select("area", F.col("shingles").alias("first"))
+    first = members.where("set_id = area").select("area", F.col("content").alias("first"))
 
     def compare(batches):
         for batch in batches:
-            linked, sizes = [], []
-            for own, other in zip(batch["shingles"].to_pylist(), batch["first"].to_pylist()):
-                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
-                sizes.append(len(own))
-                bound = np.minimum(group_counts(own), group_counts(other)).sum()
-                linked.append(bool(bound >= needed_overlap(len(own), len(other), percent)) and links(own, other, percent))
-            yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64())], names=["area", "set_id", "linked", "size"])
-
-    compared = steps.store(members.join(first, "area").mapInArrow(compare, "area long, set_id long, linked boolean, size long"), "near-firsts")
+            if not batch.num_rows:
+                continue
+            sets, counts = _unpack(batch["content"].to_pylist(), exact)
+            firsts, first_counts = _unpack(batch["first"].to_pylist(), exact)
+            sizes = counts.sum(axis=1)
+            linked = np.minimum(counts, first_counts).sum(axis=1) >= needed_overlap(sizes, first_counts.sum(axis=1), percent)
+            for k in np.flatnonzero(linked) if exact else ():
+                linked[k] = links(sets[k], firsts[k], percent)
+            yield pa.RecordBatch.from_arrays([batch["area"], batch["set_id"], pa.array(linked), pa.array(sizes)], names=["area", "set_id", "linked", "size"])
+
+    compared = steps.store(members.select("area", "set_id", "content").join(first, "area").mapInArrow(
+        compare, "area long, set_id long, linked boolean, size long"), "near-firsts")
     areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done")).where("not done").select("area")
     # Linked sets differ in size by a tenth at most, so they are on the same or neighbouring levels.
     left = compared.join(areas, "area", "left_semi").withColumn("level", F.floor(F.log("size") / math.log(100 / percent)))
-    blocks = left.groupBy("area", "level").agg(F.ceil(F.count("*") / TASK_TEXTS).cast("int").alias("blocks"))
+    blocks = left.groupBy("area", "level").agg(F.ceil(F.count("*") / TASK_TEXTS).cast("int").alias("blocks"), F.min("size").alias("least"),
+                                               F.max("size").alias("most"), F.bool_or("linked").alias("any_linked"))
     homes = left.join(blocks, ["area", "level"]).select(
         "area", "level", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"), "set_id", "linked", F.lit(True).alias("home"))
-    visits = (left.where("not linked").select("area", F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])).alias("level"), "set_id", "linked")
+    # Sets of the level below come up by themselves, but for those that the first set links.
+    visits = (left.where("not linked").select("area", "set_id", "linked", "size", F.col("level").alias("own"),
+                                              F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])).alias("level"))
               .join(blocks, ["area", "level"])
+              .where((F.col("level") >= F.col("own")) | F.col("any_linked"))
+              .where((100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least")))
               .select("area", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "set_id", "linked", F.lit(False).alias("home"))
               .join(homes, ["area", "level", "block", "set_id"], "left_anti"))
     places = steps.store(homes.union(visits), "near-places")
-    placed = members.join(areas, "area", "left_semi").select("set_id", "shingles").join(places, "set_id")
+    placed = members.select("set_id", "content").join(places, "set_id")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("home", ascending=False)
-        names, sets, found = rows["set_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], []
-        counts, group, home = np.stack([group_counts(s) for s in sets]), np.arange(len(rows)), int(rows["home"].sum())
-        tree = CountTree(counts[:home], np.array([len(s) for s in sets[:home]])) if home else None
+        names, found = rows["set_id"].to_numpy(), []
+        sets, counts = _unpack(rows["content"], exact)
+        sizes, group, home = counts.sum(axis=1), np.arange(len(rows)), int(rows["home"].sum())
+        tree = CountTree(counts[:home], sizes[:home]) if home else None
         for k in np.flatnonzero(~rows["linked"].to_numpy()) if home else ():
-            for other in tree.candidates(counts[k], len(sets[k]), percent):
-                if group[other] != group[k] and links(sets[k], sets[other], percent):  # a chain of links is enough
+            near = tree.candidates(counts[k], sizes[k], percent)
+            while len(near := near[group[near] != group[k]]):  # a chain of links is enough
+                other, near = near[0], near[1:]
+                if not exact or links(sets[k], sets[other], percent):
                     found.append((names[k], names[other]))
                     group[group == group[other]] = group[k]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     searched = placed.groupBy("area", "level", "block").applyInPandas(search, "src long, dst long")
-    return compared.where("linked and set_id != area").select(F.col("set_id").alias("src"), F.col("area").alias("dst")).union(searched)
+    linked = steps.store(compared.where("linked and set_id != area").select(F.col("set_id").alias("src"), F.col("area").alias("dst")).union(searched), name)
+    steps.drop("near-firsts", "near-places")
+    return linked
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """(node, label) for all sets that have a link."""
+    return connected_components(linked.select(F.col("src").alias("node")).union(linked.select("dst")).distinct(), linked)
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -263,14 +293,18 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
         "text_hash", F.xxhash64("text"))
     steps = Steps(docs.sparkSession)
     described = steps.store(_describe(docs, size, percent), "near-described")
-    members = steps.store(_with_shingles(docs, _neighbourhoods(described, percent, steps), size), "near-members")
-    steps.drop("near-edges")
-    linked = steps.store(_linked_sets(members, percent, steps), "near-links")
-    steps.drop("near-members", "near-firsts", "near-places")
-    nodes = linked.select(F.col("src").alias("node")).union(linked.select("dst")).distinct()
-    labels = connected_components(nodes, linked).withColumnRenamed("node", "set_id")
-    rows = described.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
+    areas = steps.store(_neighbourhoods(described, percent, steps), "near-areas")
+    sets = steps.store(described.select("doc_id", "n_shingles", "set_id"), "near-sets")
+    steps.drop("near-edges", "near-described")
+    # Within areas, only sets whose points are near enough are worth reading again.
+    groups = _components(_link_sets(areas, percent, steps, "near-points", exact=False))
+    wanted = areas.select("set_id", "doc_id", "text_hash").join(groups.select(F.col("node").alias("set_id"), F.col("label").alias("area")), "set_id")
+    members = steps.store(_with_shingles(docs, wanted, size), "near-members")
+    steps.drop("near-areas", "near-points")
+    linked = _link_sets(members, percent, steps, "near-links", exact=True)
+    steps.drop("near-members")
+    labels = _components(linked).withColumnRenamed("node", "set_id")
+    rows = sets.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
     smallest = rows.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
