@@ -94,10 +94,9 @@ class CountTree:
         """The points that may share enough: the summed coordinate minima reach the needed overlap."""
         nodes = np.arange(len(self.levels[-1][0]))
         for level in range(len(self.levels) - 1, -1, -1):
-            corner, least, most = (x[nodes] for x in self.levels[level])
-            fits = (100 * most >= percent * size) & (100 * size >= percent * least)
-            fits &= np.minimum(corner, point).sum(axis=1) >= needed_overlap(size, least, percent)
-            nodes = nodes[fits]
+            corner, least, most = self.levels[level]
+            nodes = nodes[(100 * most[nodes] >= percent * size) & (100 * size >= percent * least[nodes])]
+            nodes = nodes[np.minimum(corner[nodes], point).sum(axis=1) >= needed_overlap(size, least[nodes], percent)]
             if level:
                 nodes = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel()
                 nodes = nodes[nodes < len(self.levels[level - 1][0])]
