@@ -266,6 +266,26 @@ def rookie_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return rookie_board_of(Landed.load(spark, data_dir))
 
 
+# ---------------------------------------------------------------- choosing a crawl
+
+def crawl_articles(landed: Landed) -> Landed:
+    """The pages that tell when expert and season crawls were published and what they link to."""
+    url = F.col("url")
+    return landed.only(url.endswith("-qb") | url.endswith("/season-rankings"), {"meta", "links"})
+
+
+def expert_crawls(articles: Landed) -> DataFrame:
+    """(crawl_id, snapshot_time) of the complete expert crawls."""
+    return expert_times(articles).join(complete_expert_sections(articles), "crawl_id", "left_semi")
+
+
+def season_crawls(articles: Landed) -> DataFrame:
+    """(crawl_id, snapshot_time) of the season crawls with a usable page."""
+    meta = P.metadata_columns(articles.parts("title", "published_text"))
+    return season_pages(articles).filter("usable").select("page_id", "crawl_id").join(meta, "page_id").select(
+        "crawl_id", F.col("published").alias("snapshot_time"))
+
+
 # ---------------------------------------------------------------- audits
 
 def value_bounds_of(expert: DataFrame, market: DataFrame) -> DataFrame:

@@ -182,7 +182,7 @@ class League:
         return self.free_pool().unionByName(self.roster_pool())
 
     def season_ranks(self) -> DataFrame:
-        board = latest_crawl(B.season_rank_board_of(self.boards.landed))
+        board = self.boards.season
         return board.groupBy("player").agg(F.min("season_rank").alias("season_rank"))
 
     def ranked_pools(self) -> DataFrame:

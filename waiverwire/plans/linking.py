@@ -7,6 +7,9 @@ and the two scores give a signed gap and a 2:1 blended value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +34,38 @@ def latest_crawl(board: DataFrame) -> DataFrame:
     return board.join(latest, "crawl_id", "left_semi")
 
 
+def latest_board(landed: Landed, crawls: DataFrame, build: Callable[[Landed], DataFrame], name: str) -> DataFrame:
+    """The latest crawl's board, written as a table, from the pages of that crawl alone.
+
+    ``crawls`` holds crawl_id and snapshot_time of the crawls that may have a board.
+    Should the latest of them have no rows, all crawls are parsed to find one that has.
+    """
+    latest = crawls.orderBy(F.col("snapshot_time").desc_nulls_last(), F.desc("crawl_id")).select("crawl_id").first()
+    if latest is not None:
+        board = materialize(latest_crawl(build(landed.only(F.col("crawl_id") == F.lit(latest.crawl_id)))), name)
+        if not board.isEmpty():
+            return board
+    return materialize(latest_crawl(build(landed)), name)
+
+
 class Boards:
-    """The latest expert and market boards of one set of landed pages.
+    """The latest expert, market and season boards of one set of landed pages.
 
-    Both boards are one crawl each (a few hundred rows) and are read by many
-    branches of a job, so they are written to the checkpoint folder once.
+    Each board is one crawl (a few hundred rows) and is read by many branches of a
+    job, so it is written to the checkpoint folder once. The crawls are chosen first;
+    older ones are not parsed, but for the articles that date them.
     """
 
     def __init__(self, landed: Landed):
         self.landed = landed
-        self.expert = materialize(latest_crawl(B.expert_board_of(landed)).withColumnRenamed("position", "section"),
-                                  "expert-board")
-        self.market = materialize(latest_crawl(B.market_board_of(landed)), "market-board")
+        self.articles = B.crawl_articles(landed)
+        self.expert = latest_board(landed, B.expert_crawls(self.articles), B.expert_board_of,
+                                   "expert-board").withColumnRenamed("position", "section")
+        self.market = latest_board(landed, B.market_crawls(landed).filter("usable"), B.market_board_of, "market-board")
+
+    @cached_property
+    def season(self) -> DataFrame:
+        return latest_board(self.landed, B.season_crawls(self.articles), B.season_rank_board_of, "season-board")
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Boards":

@@ -8,6 +8,7 @@ parsed once per page by :mod:`waiverwire.sources.markup` inside
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,22 +85,29 @@ class Landed:
     """Landed pages parsed once: a page index and the parsed parts of fetched pages.
 
     Every fetched page is parsed in one narrow pass (no shuffle of page bodies)
-    and the parsed parts, much smaller than the HTML, are written to the shared
-    checkpoint folder so that each board of a job reads them without parsing
-    again. All crawl logic then works on the index and the parsed rows.
+    when its parts are first asked for. The parsed parts, much smaller than the
+    HTML, are written to the shared checkpoint folder so that each board of a job
+    reads them without parsing again. All crawl logic then works on the index and
+    the parsed rows.
     """
 
-    def __init__(self, pages: DataFrame, keep: bool = True):
-        index = page_index(pages)
-        parsed = parse_pages(pages.filter(is_fetched(pages)), PARTS)
-        if keep:
-            index = materialize(index, "page-index")
-            parsed = materialize(parsed, "parsed-pages")
+    def __init__(self, pages: DataFrame, keep: bool = True, index: DataFrame | None = None,
+                 want: Iterable[str] = PARTS):
+        self.pages, self.keep, self.want = pages, keep, want
+        if index is None:
+            index = materialize(page_index(pages), "page-index") if keep else page_index(pages)
         self.index = index
-        self.parsed = parsed
-
         self._kept: dict = {}
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        parsed = parse_pages(self.pages.filter(is_fetched(self.pages)), self.want)
+        return materialize(parsed, "parsed-pages") if self.keep else parsed
+
+    def only(self, condition: Column, want: Iterable[str] = PARTS) -> "Landed":
+        """The same index, with the parts of no other pages than those that meet the condition."""
+        return Landed(self.pages.filter(condition), self.keep, self.index, want)
+
     def kept(self, name: str, build) -> DataFrame:
         """Build a small derived table once per job and keep it as a written table."""
         if name not in self._kept:
