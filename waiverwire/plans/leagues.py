@@ -76,7 +76,8 @@ class League:
         """(league_id, owner_id, name) of every current roster of roster-mode leagues."""
         held = R.roster_players_of(self.current, self.directory)
         mode = self.leagues.filter(F.col("membership_mode") == "rosters").select("league_id")
-        return held.join(mode, "league_id", "left_semi").select("league_id", "owner_id", "name").distinct()
+        # Names are made distinct first: that spreads a very large league over many tasks.
+        return held.select("league_id", "owner_id", "name").distinct().join(mode, "league_id", "left_semi")
 
     @property
     def pairs(self) -> DataFrame:
