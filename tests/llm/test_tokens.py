@@ -69,7 +69,20 @@ def test_packed_sequences_have_no_gaps(spark):
         assert row.offset == ends[row.sequence_id]
         ends[row.sequence_id] += row.length
     assert max(ends.values()) <= 4096
-    assert next(r for r in got if r.doc_id is None).ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
+    assert next(r for r in got if r.doc_id is None).ids == np.array([1], "<u4").tobytes()
+
+
+def test_packed_ids_are_those_of_the_texts(spark, tmp_path):
+    rows = [(1, "A short text."), (2, "word " * 9000), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(packing.pack(docs).collect(), key=lambda r: (r.doc_id, r.piece))
+    model = word_tokens.load_model(os.path.join(os.environ["TOKENIZER_DIR"], packing.MODEL_FILE))
+    for doc, text in rows:
+        ids = np.frombuffer(b"".join(r.ids for r in got if r.doc_id == doc), "<u4").tolist()
+        assert ids == [*model.library.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.pack_documents(spark, str(tmp_path)).collect()}
+    assert sums == {(r.doc_id, r.piece): zlib.crc32(r.ids) for r in got}
 
 
 def test_empty_table_packs_to_nothing(spark):

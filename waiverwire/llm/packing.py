@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import bisect
 import os
-import zlib
 from collections import deque
 
 import numpy as np
@@ -33,30 +32,33 @@ END_ID = 1
 #: Each length's pieces are ranked in so many parts, so that a very common length is not ranked in one task.
 RANK_PARTS = 32
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+#: Documents are encoded so many at a time, which bounds the ids held at once.
+TEXTS_AT_ONCE = 500
 
 
 def token_pieces(docs: DataFrame, model_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every document's ids and a closing id, cut into pieces of ``capacity`` ids; the last may be shorter.
 
     A null or empty text has the closing id alone. Repeated rows each get pieces of their own.
+    ``ids`` has four bytes for each id, the lowest first.
     """
     ship_package(docs.sparkSession)
 
     def cut(batches):
         model, end = load_model(model_path), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            ids, texts, rows = batch["doc_id"].to_pylist(), batch["text"].to_pylist(), []
-            for at in range(0, len(texts), 1000):
-                for doc, data in zip(ids[at:at + 1000], model.encode_all([t or "" for t in texts[at:at + 1000]])):
+            docs, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                rows = []
+                for doc, data in zip(docs[at:at + TEXTS_AT_ONCE], model.encode_all([t or "" for t in texts[at:at + TEXTS_AT_ONCE]])):
                     data += end
                     for k in range(0, len(data), capacity * 4):
                         part = data[k:k + capacity * 4]
-                        rows.append((doc, k // (capacity * 4), k // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc, k // (capacity * 4), k // 4, len(part) // 4, part))
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -181,23 +183,24 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     table = np.array(sorted(rows), np.int64).reshape(-1, 5)
     begins = first_of[table[:, 0]] + table[:, 1]
 
-    def place(batches):
-        for batch in batches:
-            length, part, rank = (batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "part", "rank"))
-            position = first_of[length] + before[length, part] + rank - 1
-            at = np.searchsorted(begins, position, side="right") - 1
-            within, (_, _, first, count, offset) = position - begins[at], table[at].T
-            kept = [batch[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.record_batch([*kept, pa.array(first + within // count), pa.array(offset + within % count * length)],
-                                  names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, part: pa.Array, rank: pa.Array) -> pa.Array:
+        length, part, rank = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in (length, part, rank))
+        position = first_of[length] + before[length, part] + rank - 1
+        at = np.searchsorted(begins, position, side="right") - 1
+        within, (_, _, first, count, offset) = position - begins[at], table[at].T
+        return pa.StructArray.from_arrays([pa.array(first + within // count), pa.array(offset + within % count * length)], ["sequence_id", "offset"])
 
-    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32"))
-    return pieces.withColumn("rank", rank).mapInArrow(place, PIECES + ", sequence_id long, offset long")
+    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids"))
+    # Only the three numbers go through Python; the ids stay where they are.
+    placed = pieces.withColumn("rank", rank).withColumn("place", place("length", "part", "rank"))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
 def pack(docs: DataFrame, model_path: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of a document, with the sequence that holds it and its place there.
+    """One row per piece of a document: its token ids, the sequence that holds it and its place there.
 
+    A sequence is the ``ids`` of its pieces joined in the order of ``offset``.
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. An empty table gives no rows.
     ``model_path`` defaults to the 49k word model in the folder named by TOKENIZER_DIR.
     """
@@ -206,5 +209,6 @@ def pack(docs: DataFrame, model_path: str | None = None, capacity: int = SEQUENC
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens."""
-    return pack(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    packed = pack(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
