@@ -29,13 +29,19 @@ class Rule:
     least: int = 1
 
 
+#: What follows the first line of a private key: all up to its last line. Where that is missing, as in a text that was
+#: cut off, the header fields and lines of base64 that follow, with a shorter one at their end. Line ends may be escaped.
+KEY_BODY = (r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:(?:\\[nr]|\s)*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:(?:(?:\\[nr]|\s)*+[A-Za-z0-9+/=]{32,}+)++"
+            r"(?:(?:\\[nr]|\s)++[A-Za-z0-9+/=]++(?=[\r\n\\\"']|$))?)?)")
+
 #: In the order in which spans that start together are listed.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     # Runs are maximal, so asking for 24 digits finds the same runs as dropping shorter ones.
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -172,7 +178,8 @@ def _masked(rule: Rule, mask: str) -> Column:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = MASK) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; all columns and rows are kept."""
     joined, run = _to_verify(docs, rules)
-    for rule in sorted(rules, key=lambda r: r.kind == "hex"):  # last, as such runs also occur within other secrets
+    # Keys first, as other rules would break up their first line; hexadecimal runs last, as they also occur within other secrets.
+    for rule in sorted(rules, key=lambda r: (r.kind != "private_key", r.kind == "hex")):
         joined = joined.withColumn("text", F.when(run[rule.kind], _masked(rule, mask)).otherwise(F.col("text")))
     return joined.select(*docs.columns)
 
