@@ -31,8 +31,9 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 GROUPS = 64
 LEAF = 16
-#: Texts that meet in one task; larger neighbourhoods are searched in several.
+#: Texts in a block, and their shingles where these are compared; two blocks meet in one task.
 TASK_TEXTS = 3000
+TASK_SHINGLES = 1 << 22
 #: How common words are is learned from about this many documents; it only steers the order of shingles.
 SAMPLE_ROWS = 5000
 WORD_BUCKETS = 1 << 18
@@ -214,12 +215,49 @@ def _unpack(contents, exact: bool):
     return sets, np.stack([group_counts(s) for s in sets])
 
 
+def _meetings(compared: DataFrame, percent: int, steps: Steps, exact: bool) -> DataFrame:
+    """Which sets meet in which task (area, level, block, guest), for ``compared`` (area, set_id, linked, size).
+
+    A task has a block of sets of one level of size, its homes, and a block of guests: sets of about that size that the
+    area's first set does not link. Those that are not ``settled`` are searched among the homes.
+    """
+    def parts(texts, shingles):
+        return F.ceil(F.greatest(texts / TASK_TEXTS, shingles / TASK_SHINGLES if exact else F.lit(0.0), F.lit(1.0))).cast("int")
+
+    areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done")).where("not done").select("area")
+    # Linked sets differ in size by at most the share that may differ, so they are on the same or neighbouring levels.
+    left = compared.join(areas, "area", "left_semi").withColumn("level", F.floor(F.log("size") / math.log(100 / percent)))
+    asking = F.when(~F.col("linked"), F.col("size"))
+    levels = steps.store(left.groupBy("area", "level").agg(
+        parts(F.count("*"), F.sum("size")).alias("blocks"), F.min("size").alias("least"), F.max("size").alias("most"),
+        F.bool_or("linked").alias("any_linked"), F.count(asking).alias("askers"), F.coalesce(F.sum(asking), F.lit(0)).alias("shingles")), "near-levels")
+    around = F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])).alias("level")
+    guests = levels.select("area", around, "askers", "shingles").groupBy("area", "level").agg(parts(F.sum("askers"), F.sum("shingles")).alias("guests"))
+    blocks = levels.drop("askers", "shingles").join(guests, ["area", "level"])
+    own_block = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    # Homes are searched among themselves once, beside the first block of guests.
+    homes = (left.join(blocks, ["area", "level"]).withColumn("guest", F.explode(F.sequence(F.lit(0), F.col("guests") - 1)))
+             .select("area", "level", own_block.alias("block"), "guest", "set_id", (F.col("linked") | (F.col("guest") > 0)).alias("settled"),
+                     F.lit(True).alias("home")))
+    # Two sets that are both searched need to meet once: the one of the lower level or of the later block is the guest.
+    # Sets that the first set links are never guests, so all others visit them.
+    visits = (left.where("not linked").select("area", "set_id", "size", F.col("level").alias("own"), around)
+              .join(blocks, ["area", "level"])
+              .where((F.col("level") >= F.col("own")) | F.col("any_linked"))
+              .where((100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least")))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .where((F.col("level") != F.col("own")) | (F.col("block") < own_block) | (F.col("any_linked") & (F.col("block") != own_block)))
+              .select("area", "level", "block", F.pmod(F.xxhash64("set_id", F.lit("guest")), "guests").cast("int").alias("guest"), "set_id",
+                      F.lit(False).alias("settled"), F.lit(False).alias("home")))
+    return homes.union(visits)
+
+
 def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact: bool) -> DataFrame:
     """(src, dst): links that connect all linked sets of each area, stored as ``name``.
 
     ``content`` holds shingles. Unless ``exact`` it holds numbers per group, and all sets link that may by these.
     Each area's first set is compared with all others. Those that it does not link are searched among the area's
-    sets of about their size, in blocks where these are many.
+    sets of about their size. Where either are many, both are cut into blocks, and each task gets one block of each.
     """
     first = members.where("set_id = area").select("area", F.col("content").alias("first"))
 
@@ -237,22 +275,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
 
     compared = steps.store(members.select("area", "set_id", "content").join(first, "area").mapInArrow(
         compare, "area long, set_id long, linked boolean, size long"), "near-firsts")
-    areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done")).where("not done").select("area")
-    # Linked sets differ in size by a tenth at most, so they are on the same or neighbouring levels.
-    left = compared.join(areas, "area", "left_semi").withColumn("level", F.floor(F.log("size") / math.log(100 / percent)))
-    blocks = left.groupBy("area", "level").agg(F.ceil(F.count("*") / TASK_TEXTS).cast("int").alias("blocks"), F.min("size").alias("least"),
-                                               F.max("size").alias("most"), F.bool_or("linked").alias("any_linked"))
-    homes = left.join(blocks, ["area", "level"]).select(
-        "area", "level", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"), "set_id", "linked", F.lit(True).alias("home"))
-    # Sets of the level below come up by themselves, but for those that the first set links.
-    visits = (left.where("not linked").select("area", "set_id", "linked", "size", F.col("level").alias("own"),
-                                              F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])).alias("level"))
-              .join(blocks, ["area", "level"])
-              .where((F.col("level") >= F.col("own")) | F.col("any_linked"))
-              .where((100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least")))
-              .select("area", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "set_id", "linked", F.lit(False).alias("home"))
-              .join(homes, ["area", "level", "block", "set_id"], "left_anti"))
-    places = steps.store(homes.union(visits), "near-places")
+    places = steps.store(_meetings(compared, percent, steps, exact), "near-places")
     placed = members.select("set_id", "content").join(places, "set_id")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -261,7 +284,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
         sets, counts = _unpack(rows["content"], exact)
         sizes, group, home = counts.sum(axis=1), np.arange(len(rows)), int(rows["home"].sum())
         tree = CountTree(counts[:home], sizes[:home]) if home else None
-        for k in np.flatnonzero(~rows["linked"].to_numpy()) if home else ():
+        for k in np.flatnonzero(~rows["settled"].to_numpy()) if home else ():
             near = tree.candidates(counts[k], sizes[k], percent)
             while len(near := near[group[near] != group[k]]):  # a chain of links is enough
                 other, near = near[0], near[1:]
@@ -270,9 +293,9 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
                     group[group == group[other]] = group[k]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    searched = placed.groupBy("area", "level", "block").applyInPandas(search, "src long, dst long")
+    searched = placed.groupBy("area", "level", "block", "guest").applyInPandas(search, "src long, dst long")
     linked = steps.store(compared.where("linked and set_id != area").select(F.col("set_id").alias("src"), F.col("area").alias("dst")).union(searched), name)
-    steps.drop("near-firsts", "near-places")
+    steps.drop("near-firsts", "near-levels", "near-places")
     return linked
 
 
