@@ -4,7 +4,8 @@ Every node starts with its own name as label. A round gives each node the smalle
 label among itself and its neighbours, and then the label that this label's own node
 has. That second step doubles the distance a label travels, so rounds grow with the
 logarithm of the longest path. Labels are written to the shared checkpoint folder
-every round so that the plan stays short, and the driver reads one number per round.
+every round so that the plan stays short, earlier ones are deleted, and the driver
+reads one number per round.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waiverwire.session import materialize
+from waiverwire.steps import Steps
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -21,17 +22,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (either
     direction is enough, both are used).
     """
+    steps = Steps(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "component-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "component-labels")
+    both = steps.store(both.filter(F.col("src") != F.col("dst")).distinct(), "component-edges")
+    labels = steps.store(nodes.select("node", F.col("node").alias("label")).distinct(), "component-labels-0")
+    number = 0
     while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
             F.min("label").alias("offer"))
-        nearer = materialize(labels.join(offers, "node", "left").select(
-            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")), "component-labels")
+        nearer = steps.store(labels.join(offers, "node", "left").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")), "component-offers")
         onward = nearer.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        updated = materialize(nearer.join(onward, "label", "left").select(
-            "node", F.least("label", "next").alias("label"), "old"), "component-labels")
+        number += 1
+        updated = steps.store(nearer.join(onward, "label", "left").select(
+            "node", F.least("label", "next").alias("label"), "old"), f"component-labels-{number}")
+        steps.drop("component-offers", f"component-labels-{number - 1}")
         labels = updated.select("node", "label")
         if updated.where("label != old").isEmpty():
+            steps.drop("component-edges")
             return labels
