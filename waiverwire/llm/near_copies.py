@@ -18,17 +18,18 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waiverwire.operators.components import connected_components
-from waiverwire.llm.steps import Steps
+from waiverwire.steps import Steps
 from waiverwire.session import ship_package
 
 SHINGLE_WORDS = 3
 #: Linked when 100 x shared >= PERCENT x all shingles of both.
 PERCENT = 90
+#: Groups of shingles at PERCENT; looser bounds need more, see group_number.
 GROUPS = 64
 LEAF = 16
 #: Texts in a block, and their shingles where these are compared; two blocks meet in one task.
@@ -70,9 +71,24 @@ def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS, weights: np.ndarra
     return out
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
+def group_number(percent: int) -> int:
+    """In how many groups to count shingles.
+
+    The numbers of two unrelated texts differ by chance, in all by a share that grows with the root of the number of groups.
+    That share has to exceed the one by which linked texts may differ, or the bound excludes no pair.
+    """
+    looser = (100 - percent) / (100 + percent) * (100 + PERCENT) / (100 - PERCENT)
+    return GROUPS << min(4, round(2 * math.log2(max(looser, 1))))
+
+
+def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     """How many shingles fall into each group."""
-    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Short numbers where they suffice."""
+    return counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32).tobytes()
 
 
 def needed_overlap(size, other, percent: int = PERCENT):
@@ -155,7 +171,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Rare are the shingles that are not known to be shared, those with the least common words first.
     Any fixed order of all shingles would do.
     """
-    weights, frequent = _word_weights(docs), _frequent(docs, size)
+    weights, frequent, groups = _word_weights(docs), _frequent(docs, size), group_number(percent)
 
     def describe(batches):
         for batch in batches:
@@ -168,7 +184,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64))
                     keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                     rare.append(own[order[:keep]].view(np.int64))
-                    counts.append(group_counts(own).astype(np.uint32).tobytes())
+                    counts.append(_pack_counts(group_counts(own, groups)))
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                    pa.array(rare, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
                                   names=["doc_id", "text_hash", "n_shingles", "set_id", "rare", "counts"])
@@ -176,20 +192,55 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>, counts binary")
 
 
+def _runs(batch: pa.RecordBatch, percent: int) -> tuple[np.ndarray, ...]:
+    """The batch's sets in the order of shingle and size, each time they have a rare shingle, and where runs begin.
+
+    In a run all sets have the shingle, and each is large enough to link with the next one.
+    """
+    each = np.diff(batch["rare"].offsets.to_numpy())
+    shingle, sizes = batch["rare"].flatten().to_numpy(), np.repeat(batch["n_shingles"].to_numpy(), each)
+    order = np.lexsort((sizes, shingle))
+    shingle, sizes, names = shingle[order], sizes[order], np.repeat(batch["set_id"].to_numpy(), each)[order]
+    begins = np.r_[True, (shingle[1:] != shingle[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])] if len(order) else np.zeros(0, bool)
+    return shingle, sizes, names, np.flatnonzero(begins)
+
+
+def _neighbours(described: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): links that connect all sets that share a rare shingle and may link by their sizes.
+
+    Each batch of rows links its own sets, so that only one set of each run is sent to meet those of other batches,
+    however many copies a text has.
+    """
+    def within(batches):
+        for batch in batches:
+            _, _, names, begins = _runs(batch, percent)
+            first = names[np.repeat(begins, np.diff(np.r_[begins, len(names)]))] if len(names) else names
+            pairs = np.unique(np.stack([names, first])[:, names != first], axis=1)
+            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
+
+    def across(batches):
+        for batch in batches:
+            shingle, sizes, names, begins = _runs(batch, percent)
+            ends = np.r_[begins[1:], len(names)][:len(begins)] - 1
+            yield pa.record_batch([pa.array(shingle[begins]), pa.array(names[begins]), pa.array(sizes[begins].astype(np.int32)),
+                                   pa.array(sizes[ends].astype(np.int32))], names=["shingle", "set_id", "least", "most"])
+
+    rows = described.select("set_id", "n_shingles", "rare")
+    by_size = Window.partitionBy("shingle").orderBy("least", "set_id")
+    runs = rows.mapInArrow(across, "shingle long, set_id long, least int, most int").select(
+        F.col("set_id").alias("src"), "least", F.lag("set_id").over(by_size).alias("dst"),
+        F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    met = runs.where(F.col("dst").isNotNull() & (100 * F.col("before").cast("long") >= percent * F.col("least").cast("long"))).select("src", "dst")
+    return rows.mapInArrow(within, "src long, dst long").union(met).where("src != dst").distinct()
+
+
 def _neighbourhoods(described: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """(set_id, area, doc_id, text_hash, content): the sets that share rare shingles with others, with one row that has
     each and its numbers per group."""
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
-    # Linked sets differ in size by a tenth at most, so they fall into the same or neighbouring classes.
-    rare = described.select("set_id", "n_shingles", F.floor(F.log("n_shingles") / math.log(100 / percent)).alias("class"), F.explode("rare").alias("shingle"))
-    hubs = rare.groupBy("shingle", "class").agg(F.min("set_id").alias("hub"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
-                                                F.max("set_id").alias("last"))
-    above = hubs.select("shingle", (F.col("class") - 1).alias("class"), F.col("hub").alias("dst"), F.col("least").alias("next"))
-    across = hubs.join(above, ["shingle", "class"]).where(100 * F.col("most") >= percent * F.col("next")).select(F.col("hub").alias("src"), "dst")
-    within = rare.join(hubs.where("hub != last"), ["shingle", "class"]).select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
-    edges = steps.store(within.union(across).where("src != dst").distinct(), "near-edges")
+    edges = steps.store(_neighbours(described, percent), "near-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
+    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
     return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash", F.col("row.counts").alias("content"))
 
 
@@ -207,12 +258,12 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return rows.select("area", "set_id", "text").mapInArrow(read, "area long, set_id long, content binary").dropDuplicates(["set_id"])
 
 
-def _unpack(contents, exact: bool):
+def _unpack(contents, exact: bool, groups: int):
     """The shingles of each set (None unless ``exact``) and a matrix of their numbers per group."""
     if not exact:
-        return None, np.stack([np.frombuffer(c, np.uint32) for c in contents]).astype(np.int64)
+        return None, np.stack([np.frombuffer(c, np.uint16 if len(c) == 2 * groups else np.uint32) for c in contents]).astype(np.int64)
     sets = [np.frombuffer(c, np.uint64) for c in contents]
-    return sets, np.stack([group_counts(s) for s in sets])
+    return sets, np.stack([group_counts(s, groups) for s in sets])
 
 
 def _meetings(compared: DataFrame, percent: int, steps: Steps, exact: bool) -> DataFrame:
@@ -259,14 +310,14 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
     Each area's first set is compared with all others. Those that it does not link are searched among the area's
     sets of about their size. Where either are many, both are cut into blocks, and each task gets one block of each.
     """
-    first = members.where("set_id = area").select("area", F.col("content").alias("first"))
+    first, groups = members.where("set_id = area").select("area", F.col("content").alias("first")), group_number(percent)
 
     def compare(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sets, counts = _unpack(batch["content"].to_pylist(), exact)
-            firsts, first_counts = _unpack(batch["first"].to_pylist(), exact)
+            sets, counts = _unpack(batch["content"].to_pylist(), exact, groups)
+            firsts, first_counts = _unpack(batch["first"].to_pylist(), exact, groups)
             sizes = counts.sum(axis=1)
             linked = np.minimum(counts, first_counts).sum(axis=1) >= needed_overlap(sizes, first_counts.sum(axis=1), percent)
             for k in np.flatnonzero(linked) if exact else ():
@@ -281,7 +332,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("home", ascending=False)
         names, found = rows["set_id"].to_numpy(), []
-        sets, counts = _unpack(rows["content"], exact)
+        sets, counts = _unpack(rows["content"], exact, groups)
         sizes, group, home = counts.sum(axis=1), np.arange(len(rows)), int(rows["home"].sum())
         tree = CountTree(counts[:home], sizes[:home]) if home else None
         for k in np.flatnonzero(~rows["settled"].to_numpy()) if home else ():
