@@ -9,6 +9,8 @@ threshold, not only the best one.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from waiverwire.operators.similarity import MATCH_THRESHOLD, similar_pairs
 from waiverwire.plans import boards as B
 from waiverwire.plans.linking import Boards, compared, latest_crawl
 from waiverwire.sources import rosters as R
+from waiverwire.sources.pages import Landed
 from waiverwire.sources.tables import read_table
 
 ROW_KEY = ["section", "section_rank", "player", "matched_player"]
@@ -30,19 +33,24 @@ class League:
 
     The linked board rows and the name-match pairs are written to the shared
     checkpoint folder once per job: both are small (one board, distinct names)
-    and each is read by several branches of the plan.
+    and each is read by several branches of the plan. With ``until``, everything is as it
+    was known then: pages, rosters and lists fetched later don't count.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, threshold: int = MATCH_THRESHOLD):
+    def __init__(self, spark: SparkSession, data_dir: str, threshold: int = MATCH_THRESHOLD, until: datetime | None = None):
+        def fetched(name: str) -> DataFrame:
+            rows = read_table(spark, data_dir, name)
+            return rows if until is None else rows.filter(F.col("fetched_at") <= F.lit(until))
+
         self.spark = spark
         self.data_dir = data_dir
         self.threshold = threshold
-        self.boards = Boards.load(spark, data_dir)
+        self.boards = Boards(Landed(fetched("landed_pages")))
         self.leagues = read_table(spark, data_dir, "leagues").select(
             "league_id", "membership_mode", "tolerance", "recommend_maybe")
-        self.lists = read_table(spark, data_dir, "league_lists")
+        self.lists = fetched("league_lists")
         self.directory = read_table(spark, data_dir, "player_directory")
-        self.current = R.roster_scan(spark, data_dir)
+        self.current = R.current_rosters(fetched("league_rosters"))
         self._linked = None
         self._pairs = None
         self._kept: dict = {}

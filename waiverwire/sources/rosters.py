@@ -21,6 +21,12 @@ def _players_count(players: Column) -> Column:
     return F.when(players.isNull(), F.lit(-1)).otherwise(F.size(players))
 
 
+def fetch_rank() -> Column:
+    """Which of a team's rows of the same time counts: the greatest by length of the players list, then owner_id
+    (nulls lowest), then players."""
+    return F.struct(_players_count(F.col("players")).alias("n"), F.col("owner_id"), F.col("players"))
+
+
 def current_rosters(rosters: DataFrame) -> DataFrame:
     """The latest fetch of every (league_id, roster_id).
 
@@ -87,14 +93,18 @@ def league_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_lists(read_table(spark, data_dir, "league_lists"))
 
 
-def fallback_rosters(lists: DataFrame) -> DataFrame:
-    """Per listed league, the latest live roster list, else the latest hand-kept one."""
-    roster_lists = lists.filter(F.col("list_kind").isin("live_roster", "manual_roster"))
+def chosen_roster_lists(lists: DataFrame) -> DataFrame:
+    """(league_id, list_id, fetched_at) of each league's latest live roster list, else its latest hand-kept one."""
     order = F.struct(
         (F.col("list_kind") == "live_roster").alias("live"), F.col("fetched_at"), F.col("list_id"))
-    chosen = roster_lists.groupBy("league_id").agg(F.max(order).alias("_o"))
-    picked = roster_lists.join(
-        chosen.select("league_id", F.col("_o.list_id").alias("list_id")), ["league_id", "list_id"], "left_semi")
+    chosen = lists.filter(F.col("list_kind").isin("live_roster", "manual_roster")).groupBy("league_id").agg(F.max(order).alias("_o"))
+    return chosen.select("league_id", "_o.list_id", "_o.fetched_at")
+
+
+def fallback_rosters(lists: DataFrame) -> DataFrame:
+    """The names of each listed league's chosen roster list."""
+    roster_lists = lists.filter(F.col("list_kind").isin("live_roster", "manual_roster"))
+    picked = roster_lists.join(chosen_roster_lists(lists).drop("fetched_at"), ["league_id", "list_id"], "left_semi")
     picked = picked.withColumn(
         "source", F.when(F.col("list_kind") == "live_roster", "live").otherwise("manual"))
     exploded = picked.select("league_id", "source", "owner_id", F.posexplode("names").alias("pos", "name"))
