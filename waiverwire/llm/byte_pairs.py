@@ -12,7 +12,6 @@ import json
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,14 +21,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waiverwire.llm.batches import runs
 from waiverwire.llm.word_tokens import byte_characters
 from waiverwire.session import ship_package
 
 MODEL_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-#: Texts are worked on in runs of about this many characters or ids.
-RUN = 1 << 22
 #: A Python worker forgets the words it knows when they take about this many bytes.
 MEMORY_BYTES = 64 << 20
 UNRANKED = np.iinfo(np.int64).max
@@ -185,13 +183,6 @@ def load_model(path: str) -> BytePairModel:
     return BytePairModel(path)
 
 
-def runs(sizes: np.ndarray, most: int = RUN) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about ``most`` in all; a larger row makes a run by itself."""
-    groups = np.cumsum(sizes) // most
-    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]]) if len(sizes) else []
-    return (slice(a, b) for a, b in zip(starts, [*starts[1:], len(sizes)]))
-
-
 def model_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 

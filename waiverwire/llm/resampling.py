@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waiverwire.llm.byte_pairs import runs
+from waiverwire.llm.batches import runs
 from waiverwire.llm.radix_sort import radix_sort
 from waiverwire.session import materialize, ship_package
 

@@ -13,10 +13,11 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from waiverwire.llm.batches import runs
 from waiverwire.llm.merges import PairTable, merge_words
 
-#: Distinct chunks whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED_CHUNKS = 700_000
+#: A Python worker forgets the chunks it knows when they take about this many bytes.
+MEMORY_BYTES = 64 << 20
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 
@@ -44,15 +45,18 @@ class WordModel:
         self.final = np.array([vocab[c + WORD_END] for c in shown], np.int32)
         self.pattern = regex.compile(SPLIT + r"|\n")
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _normal(self, chunk: str) -> str:
         return self.library.normalizer.normalize_str(chunk)
 
     def learn(self, texts_chunks: list[list[str]]) -> dict[str, bytes]:
         """Ids of every chunk given, as little-endian 32-bit numbers. Chunks hold no space or line feed."""
-        if len(self.known) > REMEMBERED_CHUNKS:
+        if self.held > MEMORY_BYTES:
             self.known.clear()
+            self.held = 0
         new = list(set().union(*texts_chunks).difference(self.known))
+        self.held += sum(map(len, new)) * 3 + 150 * len(new)
         special = [c for c in new if "<|" in c]
         if special:  # may hold the model's special tokens, which the library finds before splitting
             for chunk in special:
@@ -86,9 +90,12 @@ class WordModel:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.learn(split)
-        return [b"".join([known[c] for c in chunks]) for chunks in split]
+        out = []
+        for rows in runs(np.array([*map(len, texts)], np.int64)):
+            split = [t.replace("\n", " ").split(" ") for t in texts[rows]]
+            known = self.learn(split)
+            out += [b"".join([known[c] for c in chunks]) for chunks in split]
+        return out
 
 
 @lru_cache(maxsize=2)
