@@ -100,3 +100,17 @@ def test_blocked_join_equals_brute_force(spark, threshold):
     blocked = {(r.left_name, r.right_name, r.score) for r in similar_pairs(left, right, threshold).collect()}
     assert blocked == brute
     assert len(brute) > 0
+
+
+def test_clusters_equal_chains_of_all_pairs(spark):
+    from waiverwire.plans.identity import clusters_of
+
+    rng = random.Random(9)
+    names = _names(rng, 140) + ["Jr.", "JR", "Jr", "-", "...", "V", "Bo V", "BO V", "bo"]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    label = {n: n for n in names}
+    for r in all_pair_scores(frame, frame).filter(F.col("score") >= 90).collect():
+        old, new = sorted((label[r.left_name], label[r.right_name]), reverse=True)
+        label = {n: new if x == old else x for n, x in label.items()}
+    sizes = {x: list(label.values()).count(x) for x in set(label.values())}
+    assert sorted(map(tuple, clusters_of(frame).collect())) == sorted((n, x, sizes[x]) for n, x in label.items())
