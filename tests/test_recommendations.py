@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from waiverwire.plans import recommendations
 from waiverwire.plans.leagues import replacement_levels
 from waiverwire.plans.recommendations import Recommender, definite
 
@@ -98,3 +99,23 @@ def test_fold_matches_sequential_loop(spark):
         got.setdefault(r.league_id, []).append((r.add_player, r.drop_player))
     for league, pairs in expected.items():
         assert got.get(league, []) == pairs, league
+
+
+def test_owners_of_a_very_large_league_are_dealt_to_buckets(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BUCKET_ROWS", 1000)
+    rng = random.Random(6)
+    player = lambda name: (name, "WR", rng.randint(0, 30), round(rng.uniform(-5, 5), 1), rng.randint(1, 300))
+    free = [player(f"f{i}") for i in range(30)]
+    rosters = {f"o{k}": [player(f"r{k}_{i}") for i in range(5)] for k in range(3000)}
+    row = lambda pool, owner, i, p: (7, pool, owner, p[0], p[0], "QB", i, *p[1:], None)
+    rows = [row("free", None, i, p) for i, p in enumerate(free)]
+    rows += [row("roster", owner, i, p) for owner, own in rosters.items() for i, p in enumerate(own)]
+    scored = spark.createDataFrame(rows, SCHEMA)
+    cfg = spark.createDataFrame([(7, 2, True), (8, 0, True)], "league_id bigint, tolerance int, recommend_maybe boolean")
+    dealt, _ = recommendations.in_buckets(scored, cfg)
+    sizes = [r["count"] for r in dealt.groupBy("bucket").count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 2 * 1000
+    got = {}
+    for r in Recommender(scored, cfg).overall().orderBy("swap_no").collect():
+        got.setdefault(r.owner_id, []).append((r.add_player, r.drop_player))
+    assert all(got.get(owner, []) == greedy(free, own, 2) for owner, own in rosters.items())

@@ -11,6 +11,10 @@ free agent takes a distinct roster player while it is available), so keeping
 the first ten eligible free agents per roster player is exact and leaves at
 most 100 pairs per owner. Those are folded with a higher-order ``aggregate``
 inside the JVM.
+
+A public contest league may have a good part of all owners. Its owners are dealt to
+buckets, each of which gets a copy of the league's free agents (at most one board's
+players), so that no task has to hold a whole league.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from waiverwire.session import materialize
 from waiverwire.plans.leagues import League
 
 DROPPABLE = 10
+#: Roster rows of one league that are worked on together; larger leagues are dealt to several buckets of owners.
+BUCKET_ROWS = 20_000
+BUCKET = ["league_id", "bucket"]
 
 NO_SWAPS_OVERALL = "No recommendations for dropping or adding players."
 NO_SWAPS_POSITION = "No position-based recommendations for dropping or adding players."
@@ -51,6 +58,18 @@ def shown() -> Column:
     return (F.col("verdict") == "Add") | F.coalesce(F.col("recommend_maybe"), F.lit(False))
 
 
+def in_buckets(scored: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pool rows and league settings with ``bucket``: roster rows by owner, free agents and settings once for each bucket."""
+    rostered = F.col("pool") == "roster"
+    sizes = scored.filter(rostered).groupBy("league_id").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("buckets"))
+    large = materialize(sizes.filter("buckets > 1"), "large-leagues")  # few: each has over BUCKET_ROWS rows
+    buckets = F.coalesce("buckets", F.lit(1))
+    every = F.sequence(F.lit(0), buckets - 1)
+    own = F.array(F.pmod(F.xxhash64("owner_id"), buckets).cast("int"))
+    return (scored.join(large, "league_id", "left").withColumn("bucket", F.explode(F.when(rostered, own).otherwise(every))).drop("buckets"),
+            settings.join(large, "league_id", "left").withColumn("bucket", F.explode(every)).drop("buckets"))
+
+
 class Recommender:
     """Swaps of every owner from scored pools and league settings.
 
@@ -64,27 +83,26 @@ class Recommender:
 
     def __init__(self, scored: DataFrame, settings: DataFrame, league: League | None = None):
         self.league = league
-        self.scored = scored
-        settings = settings.select("league_id", "tolerance", "recommend_maybe")
-        self.settings = settings.select("league_id", "recommend_maybe")
+        scored, settings = in_buckets(scored, settings.select("league_id", "tolerance", "recommend_maybe"))
+        self.settings = settings.select(*BUCKET, "recommend_maybe")
         free = scored.filter(F.col("pool") == "free")
-        w_fa = Window.partitionBy("league_id").orderBy(
+        w_fa = Window.partitionBy(*BUCKET).orderBy(
             F.desc("value"), "player", "matched_player", "section", "section_rank")
         ranked = free.withColumn("fa_rank", F.row_number().over(w_fa))
         # Value of the league's DROPPABLE-th best free agent (null with fewer).
-        tenth = ranked.filter(F.col("fa_rank") == DROPPABLE).select("league_id", F.col("value").alias("tenth_value"))
-        self.free_details = ranked.select("league_id", "fa_rank", *[F.col(c).alias(f"add_{c}") for c in SIDE_COLUMNS])
-        self.free = ranked.join(tenth, "league_id", "left").select(
-            "league_id", "fa_rank", "tenth_value", F.col("value").alias("add_value"), F.col("vorp").alias("add_vorp"),
+        tenth = ranked.filter(F.col("fa_rank") == DROPPABLE).select(*BUCKET, F.col("value").alias("tenth_value"))
+        self.free_details = ranked.select(*BUCKET, "fa_rank", *[F.col(c).alias(f"add_{c}") for c in SIDE_COLUMNS])
+        self.free = ranked.join(tenth, BUCKET, "left").select(
+            *BUCKET, "fa_rank", "tenth_value", F.col("value").alias("add_value"), F.col("vorp").alias("add_vorp"),
             F.col("season_rank").alias("add_season_rank"), F.col("position").alias("add_position"))
         roster = scored.filter(F.col("pool") == "roster")
-        w_dr = Window.partitionBy("league_id", "owner_id").orderBy(
+        w_dr = Window.partitionBy(*BUCKET, "owner_id").orderBy(
             "value", "player", "matched_player", "section", "section_rank")
         weakest = roster.withColumn("drop_rank", F.row_number().over(w_dr)).filter(F.col("drop_rank") <= DROPPABLE)
-        self.drop_details = weakest.select("league_id", "owner_id", "drop_rank",
+        self.drop_details = weakest.select(*BUCKET, "owner_id", "drop_rank",
                                            *[F.col(c).alias(f"drop_{c}") for c in SIDE_COLUMNS])
-        self.drops = weakest.join(settings, "league_id").select(
-            "league_id", "owner_id", "drop_rank", F.col("value").alias("drop_value"),
+        self.drops = weakest.join(settings, BUCKET).select(
+            *BUCKET, "owner_id", "drop_rank", F.col("value").alias("drop_value"),
             F.col("vorp").alias("drop_vorp"), F.col("season_rank").alias("drop_season_rank"),
             F.col("position").alias("drop_position"), "tolerance", "recommend_maybe")
 
@@ -96,17 +114,17 @@ class Recommender:
 
     def eligible_pairs(self, same_position: bool, extra: Column | None = None) -> DataFrame:
         d, f = self.drops.alias("d"), self.free.alias("f")
-        cond = (F.col("d.league_id") == F.col("f.league_id")) & eligible(F.col("d.tolerance"))
+        cond = (F.col("d.league_id") == F.col("f.league_id")) & (F.col("d.bucket") == F.col("f.bucket")) & eligible(F.col("d.tolerance"))
         if same_position:
             cond = cond & F.col("d.drop_position").eqNullSafe(F.col("f.add_position"))
         if extra is not None:
             cond = cond & extra
-        pairs = d.join(f, cond).drop(F.col("f.league_id"))
+        pairs = d.join(f, cond).drop(F.col("f.league_id"), F.col("f.bucket"))
         return pairs.withColumn("verdict", F.when(definite(), F.lit("Add")).otherwise(F.lit("Maybe Add")))
 
     def with_details(self, pairs: DataFrame) -> DataFrame:
-        return (pairs.join(self.drop_details, ["league_id", "owner_id", "drop_rank"])
-                .join(self.free_details, ["league_id", "fa_rank"]))
+        return (pairs.join(self.drop_details, [*BUCKET, "owner_id", "drop_rank"])
+                .join(self.free_details, [*BUCKET, "fa_rank"]))
 
     def overall(self) -> DataFrame:
         # Only a roster player's first DROPPABLE eligible free agents can take
@@ -119,11 +137,11 @@ class Recommender:
             F.col("tenth_value").isNotNull() & (F.col("drop_value") >= F.col("tenth_value"))
             & (F.col("add_value") >= F.col("drop_value") - F.col("tolerance")))
         pairs = self.eligible_pairs(same_position=False, extra=near)
-        w = Window.partitionBy("league_id", "owner_id", "drop_rank").orderBy("fa_rank")
+        w = Window.partitionBy(*BUCKET, "owner_id", "drop_rank").orderBy("fa_rank")
         pruned = pairs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= DROPPABLE)
         # One packed key per pair: sorting keys sorts by free agent, then roster player.
         key = F.col("fa_rank").cast("long") * KEY_BASE + F.col("drop_rank")
-        grouped = pruned.groupBy("league_id", "owner_id").agg(F.array_sort(F.collect_list(key)).alias("keys"))
+        grouped = pruned.groupBy(*BUCKET, "owner_id").agg(F.array_sort(F.collect_list(key)).alias("keys"))
         init = F.struct(F.array().cast("array<long>").alias("fa"), F.array().cast("array<long>").alias("dr"),
                         F.array().cast("array<long>").alias("taken"))
 
@@ -135,23 +153,23 @@ class Recommender:
                 F.concat(state["dr"], F.array(dr)).alias("dr"),
                 F.concat(state["taken"], F.array(k)).alias("taken"))).otherwise(state)
 
-        folded = grouped.select("league_id", "owner_id", F.aggregate("keys", init, step)["taken"].alias("taken"))
-        accepted = folded.select("league_id", "owner_id", F.posexplode("taken").alias("pos", "k")).select(
-            "league_id", "owner_id", (F.col("pos") + 1).cast("int").alias("swap_no"),
+        folded = grouped.select(*BUCKET, "owner_id", F.aggregate("keys", init, step)["taken"].alias("taken"))
+        accepted = folded.select(*BUCKET, "owner_id", F.posexplode("taken").alias("pos", "k")).select(
+            *BUCKET, "owner_id", (F.col("pos") + 1).cast("int").alias("swap_no"),
             F.floor(F.col("k") / KEY_BASE).cast("int").alias("fa_rank"), (F.col("k") % KEY_BASE).cast("int").alias(
                 "drop_rank"))
         # The verdict is recomputed from the joined details rather than carried
         # through the fold, so the pair join runs once.
-        detailed = self.with_details(accepted).join(self.settings, "league_id").withColumn(
+        detailed = self.with_details(accepted).join(self.settings, BUCKET).withColumn(
             "verdict", F.when(definite(), F.lit("Add")).otherwise(F.lit("Maybe Add")))
         return detailed.filter(shown())
 
     def position(self) -> DataFrame:
         pairs = self.eligible_pairs(same_position=True)
         # Free-agent rank already orders by value descending, then player.
-        w = Window.partitionBy("league_id", "owner_id", "drop_rank").orderBy("fa_rank")
+        w = Window.partitionBy(*BUCKET, "owner_id", "drop_rank").orderBy("fa_rank")
         numbered = pairs.withColumn("candidate_no", F.row_number().over(w).cast("int")).filter(shown())
-        return self.with_details(numbered.select("league_id", "owner_id", "drop_rank", "fa_rank", "candidate_no",
+        return self.with_details(numbered.select(*BUCKET, "owner_id", "drop_rank", "fa_rank", "candidate_no",
                                                  "verdict", "recommend_maybe"))
 
 
