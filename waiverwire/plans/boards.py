@@ -17,6 +17,7 @@ from waiverwire.functions.scoring import minmax_score, with_minmax_score
 from waiverwire.functions.text import contains_text, try_int, utc_date
 from waiverwire.sources import pages as P
 from waiverwire.sources.pages import Landed
+from waiverwire.store import Store
 
 EXPERT_SECTIONS = ("QB", "RB", "WR", "TE")
 PICKS_SECTION = "Draft Picks"
@@ -144,8 +145,10 @@ EXPERT_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "position", "section_rank",
 
 
 def expert_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scored board per expert crawl: raw and 0-100 values per player."""
-    return expert_board_of(Landed.load(spark, data_dir)).select(*EXPERT_BOARD_COLUMNS)
+    """One scored board per expert crawl: raw and 0-100 values per player. Rejected crawls and rows go to the store."""
+    landed = Landed.load(spark, data_dir)
+    quarantine(landed, "expert", "draft_picks")
+    return expert_board_of(landed).select(*EXPERT_BOARD_COLUMNS)
 
 
 def draft_pick_board_of(landed: Landed) -> DataFrame:
@@ -243,8 +246,11 @@ MARKET_BOARD_COLUMNS = ["crawl_id", "snapshot_time", "player", "team", "position
 
 
 def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One deduplicated, scored market board per complete market crawl, picks included."""
-    return market_board_of(Landed.load(spark, data_dir)).select(*MARKET_BOARD_COLUMNS)
+    """One deduplicated, scored market board per complete market crawl, picks included. Rejected crawls and cards go to
+    the store."""
+    landed = Landed.load(spark, data_dir)
+    quarantine(landed, "market")
+    return market_board_of(landed).select(*MARKET_BOARD_COLUMNS)
 
 
 # ---------------------------------------------------------------- rookies
@@ -382,8 +388,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page, link, card and roster entry the jobs reject, with the reason."""
     from waiverwire.sources.tables import read_table
 
-    return rejected_records_of(Landed.load(spark, data_dir), read_table(spark, data_dir, "league_rosters"),
-                               read_table(spark, data_dir, "player_directory"))
+    rejected = rejected_records_of(Landed.load(spark, data_dir), read_table(spark, data_dir, "league_rosters"),
+                                   read_table(spark, data_dir, "player_directory"))
+    store = Store.lasting(spark)
+    return store.replace(rejected, "rejected_records", ["source"]) if store else rejected
 
 
 def board_rejections_of(landed: Landed) -> DataFrame:
@@ -414,6 +422,12 @@ def board_rejections_of(landed: Landed) -> DataFrame:
     return expert_crawls.unionByName(rows).unionByName(picks).unionByName(market).unionByName(cards)
 
 
+def quarantine(landed: Landed, *kinds: str) -> None:
+    """Where the session names a store, keep what the boards of these kinds leave out; earlier records of a kind are replaced."""
+    if store := Store.lasting(landed.pages.sparkSession):
+        store.replace(board_rejections_of(landed).filter(F.col("kind").isin(*kinds)), "board_rejections", ["kind"])
+
+
 def board_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawls, table rows and cards left out of the boards, with the reason."""
     return board_rejections_of(Landed.load(spark, data_dir))

@@ -18,12 +18,14 @@ from waiverwire.session import materialize
 
 from waiverwire.functions.names import trim_space
 from waiverwire.functions.scoring import BASELINE_WEIGHTS, UNRANKED, round_tenth
+from waiverwire.functions.text import utc_date
 from waiverwire.operators.similarity import MATCH_THRESHOLD, similar_pairs
 from waiverwire.plans import boards as B
 from waiverwire.plans.linking import Boards, compared, latest_crawl
 from waiverwire.sources import rosters as R
 from waiverwire.sources.pages import Landed
 from waiverwire.sources.tables import read_table
+from waiverwire.store import Store
 
 ROW_KEY = ["section", "section_rank", "player", "matched_player"]
 
@@ -275,14 +277,21 @@ def exclude_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league and linked player: both values and scores, gap, blend and flags."""
+    """Per league and linked player: both values and scores, gap, blend and flags.
+
+    Where the session names a store, it keeps the comparison of all leagues under the date of the market board.
+    """
     lg = League(spark, data_dir)
     flags = lg.flag_rows().select("league_id", "section", "section_rank", "is_free_agent", "is_rostered")
     rows = lg.overridden()
-    return flags.join(F.broadcast(rows), ["section", "section_rank"]).select(
+    result = flags.join(F.broadcast(rows), ["section", "section_rank"]).select(
         "league_id", "section", "section_rank", "player", "matched_player", "match_score", "position",
         "team", "age", "expert_value", "market_value", "expert_score", "market_score", "gap", "value",
         "is_free_agent", "is_rostered")
+    if store := Store.lasting(spark):
+        run_date = lg.boards.market.agg(utc_date(F.max("snapshot_time")).alias("d")).first()["d"]
+        store.replace(result.withColumn("run_date", F.lit(run_date).cast("date")), "league_comparisons", ["run_date"])
+    return result
 
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:

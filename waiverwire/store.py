@@ -3,8 +3,9 @@
 A store is a folder of Parquet tables. A table is partitioned by the columns that name a
 finished piece of work, such as a run date, so that a rerun replaces or skips whole
 pieces and never touches others. The session setting ``spark.waiverwire.store`` names the
-folder that all jobs share; it must be on a file system that every executor can reach.
-Where it is not set, each job starts with an empty store below the checkpoint folder.
+folder that all jobs of one input share; it must be on a file system that every executor
+can reach. Jobs whose purpose is to write start with an empty store below the checkpoint
+folder where it is not set. Others then keep no record of what they reject.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ class Store:
         self.spark = spark
         self.path = (path or spark.conf.get(STORE_SETTING, None) or work_dir(spark, "store")).rstrip("/")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession) -> Store | None:
+        """The store that the session names, if it does."""
+        return cls(spark) if spark.conf.get(STORE_SETTING, None) else None
+
     def _path(self, table: str) -> str:
         return f"{self.path}/{table}"
 

@@ -10,6 +10,9 @@ output it wrote before, so nothing is lost or counted twice.
   version ``n``. Merging keeps the greatest row per key under a total order, so
   late and repeated rows change nothing and replays are idempotent.
 * Append tables (cards, quarantine) are written as one partition per batch id.
+
+Tables and stream checkpoints lie in the store (:mod:`waiverwire.store`), so a job that
+runs again on a lasting store goes on where the last run stopped.
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waiverwire.session import work_dir
 from waiverwire.sources import pages as P
 from waiverwire.sources import rosters as R
 from waiverwire.sources.tables import table_path
+from waiverwire.store import Store
 from waiverwire.plans.boards import rejected_records_of
 
 VERSION_PREFIX = "version="
@@ -115,7 +118,7 @@ def upsert_rosters(spark: SparkSession, stream: DataFrame, table_dir: str, check
 
 def roster_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster payloads consumed as a stream into a table of each team's latest fetch."""
-    base = work_dir(spark, "roster-stream")
+    base = f"{Store(spark).path}/roster-stream"
     table = upsert_rosters(spark, stream_of(spark, data_dir, "league_rosters"), f"{base}/table", f"{base}/checkpoint")
     return table.read()
 
@@ -141,7 +144,7 @@ def keep_latest_lists(spark: SparkSession, stream: DataFrame, table_dir: str, ch
 
 def name_list_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """League name lists consumed as a stream, keeping each league and kind's latest list."""
-    base = work_dir(spark, "list-stream")
+    base = f"{Store(spark).path}/list-stream"
     table = keep_latest_lists(spark, stream_of(spark, data_dir, "league_lists"), f"{base}/table",
                               f"{base}/checkpoint")
     return R.list_elements(table.read(), R.LIST_NAME_CAP)
@@ -176,6 +179,6 @@ def parse_card_stream(spark: SparkSession, stream: DataFrame, base: str) -> tupl
 
 def page_stream_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages parsed into ranking cards as they arrive; bad pages and cards go to quarantine."""
-    base = work_dir(spark, "card-stream")
+    base = f"{Store(spark).path}/card-stream"
     cards, _ = parse_card_stream(spark, stream_of(spark, data_dir, "landed_pages"), base)
     return spark.read.parquet(cards).drop("batch_id").select(*P.CARD_COLUMNS)
