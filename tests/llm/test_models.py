@@ -56,7 +56,7 @@ def test_vector_search_reaches_the_wanted_recall(spark):
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "é" * 80
     rows = [(5, "http://b.example/x", page), (3, "http://a.example/y?z", page), (9, "http://a.example/y?z", page), (4, None, None),
-            (6, "http://c.example", "short"), (7, "http://c.example", "short"), (None, "not a url\n", page), (8, "http://[bad", "odd")]
+            (6, "http://c.example", "short"), (7, "http://c.example", "short"), (None, "not a url\n", page), (8, "http://[bad", "odd"), (10, "http://[bad\tx\ny", "odd")]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: tuple(r)[1:] for r in archives.archive_pages(spark, str(tmp_path)).collect()}
     assert len(got) == len(rows)
@@ -68,3 +68,4 @@ def test_archives_round_trip(spark, tmp_path):
 
 def test_url_keys_sort_by_site():
     assert archives.url_key("http://www.example.com:80/a?b#c") == "com,example,www:80)/a?b"
+    assert archives.url_key("http://[bad\tx y") == "http://[bad%09x%20y"

@@ -45,14 +45,18 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def url_key(url: str | None) -> str:
-    """``http://www.example.com:80/a?b`` as ``com,example,www:80)/a?b``, so that a site's captures lie together."""
+    """``http://www.example.com:80/a?b`` as ``com,example,www:80)/a?b``, so that a site's captures lie together.
+
+    A URL that can't be taken apart is its own key. Keys hold no white space or control characters.
+    """
     try:
         parts = urlsplit(url or "")
         host, _, port = parts.netloc.rpartition("@")[2].lower().partition(":")
+        key = ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + (parts.path or "/")
+        key += f"?{parts.query}" if parts.query else ""
     except ValueError:
-        return url or ""
-    key = ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + (parts.path or "/")
-    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", key + (f"?{parts.query}" if parts.query else ""))
+        key = url or ""
+    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", key)
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
