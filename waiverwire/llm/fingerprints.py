@@ -5,14 +5,12 @@ next two content words is a signature, and a text's fingerprint stands for the s
 its signatures. Running text has many anchors, navigation and lists have few, so two
 copies of an article stay alike when what surrounds them changes.
 
-Sets are partitioned by length. Sets far apart in length cannot be alike, so only those
-in the same or a neighbouring partition are compared. All of it is DataFrame expressions.
+Texts are compared by the Jaccard similarity of their sets. All of it is DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ ANCHORS = (
     "ses son sont sur un une vous "
     "al como con del el ella ellos era esta está los las lo más no para pero por que su sus una unos y ya"
 ).split()
-#: Sets whose lengths differ by more than this factor may fall into partitions that are not compared.
-LENGTH_FACTOR = 4
 _ANCHOR_END, _WORD_END = "\u0002", "\u0001"
 
 
@@ -54,18 +50,11 @@ def fingerprint(signatures: str) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), ordered)), 16, "0") for seed in (1, 2))))
 
 
-def length_partition(signatures: str) -> Column:
-    return F.floor(F.log(F.size(signatures).cast("double")) / math.log(LENGTH_FACTOR))
-
-
 def likeness(one: str, other: str) -> Column:
-    """Jaccard similarity of two sets of signatures; 0 if their length partitions are not neighbours.
-
-    Sets with a similarity of at least 1 / LENGTH_FACTOR are always compared.
-    """
+    """Jaccard similarity of two sets of signatures; 0 where both are empty."""
     shared = F.size(F.array_intersect(one, other))
-    near = F.abs(length_partition(one) - length_partition(other)) <= 1
-    return F.when(near, shared / (F.size(one) + F.size(other) - shared)).otherwise(F.lit(0.0))
+    both = F.size(one) + F.size(other) - shared
+    return F.when(both > 0, shared / both).otherwise(F.lit(0.0))
 
 
 def with_next(docs: DataFrame, columns: dict[str, str], prepare=lambda rows: rows) -> DataFrame:
