@@ -57,6 +57,27 @@ def test_buys_and_sells_follow_the_gap(spark, sf001):
     assert all(r.signal == ("buy" if r.gap > 0 else "sell" if r.gap < 0 else "hold") and r.gap == r.expert_score - r.market_score for r in rows)
 
 
+def test_outcomes_after_the_first_date_thirty_days_on(spark):
+    day = lambda n: DAY.date() + dt.timedelta(days=n)
+    dates = spark.createDataFrame([(day(n),) for n in (0, 29, 31, 40, 61)], "run_date date")
+    boards = spark.createDataFrame([(day(31), "A", 12), (day(31), "B", 5), (day(40), "C", 99), (day(61), "A", 12), (day(61), "a", 1), (day(29), "A", 50)],
+                                   "run_date date, player string, market_value int")
+    history = spark.createDataFrame(
+        [(day(0), "QB", "A", 10, 3), (day(0), "QB", "B", 8, 1), (day(0), "QB", "C", 7, 2), (day(31), "QB", "A", 12, -1),
+         (day(0), "RB", "C", 7, 0), (day(40), "RB", "A", 1, 5)], "run_date date, section string, matched_player string, market_value int, gap int")
+    got = sorted(map(tuple, comparisons.outcomes_of(history, dates, boards).collect()))
+    assert got == [("QB", "buy", 3, 1, 1, 0, 1, -0.5), ("QB", "sell", 1, 0, 0, 1, 0, 0.0), ("RB", "hold", 1, 0, 0, 0, 1, None)]
+
+
+def test_outcomes_count_every_comparison_old_enough(spark, sf001, tmp_path):
+    history = comparisons.comparison_history(spark, sf001, Store(spark, str(tmp_path))).collect()
+    last = max(r[0] for r in history)
+    old = sum(r.run_date <= last - dt.timedelta(days=10) for r in history)
+    rows = comparisons.gap_outcomes(spark, sf001, days=10).collect()
+    assert old and sum(r.players for r in rows) == old
+    assert all(r.players == r.risen + r.fallen + r.unchanged + r.gone for r in rows)
+
+
 def test_store_replaces_or_adds_whole_pieces(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     frame = lambda rows: spark.createDataFrame(rows, "day string, n int")

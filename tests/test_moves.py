@@ -50,6 +50,24 @@ def test_weeks_start_on_monday_and_first_rosters_are_no_moves(spark):
         (week, "1", "Al Bo", 1, 1, 0), (week, "2", None, 0, 1, -1), (week, "3", "Al Bo", 1, 0, 1)]
 
 
+def test_grades_use_the_latest_crawl_of_each_time(spark):
+    crawls = spark.createDataFrame([(1, at(2)), (3, at(6)), (2, at(6)), (4, at(80))], "crawl_id long, snapshot_time timestamp")
+    values = spark.createDataFrame([(1, "a", 10), (2, "a", 99), (3, "a", 20), (3, "b", 5), (4, "b", 7)], "crawl_id long, player_id string, value int")
+    rows = [(1, 1, 2, at(1), "o", ["a"], []), (1, 1, 3, at(2), "o", ["a", "z"], ["b"]), (1, 1, 4, at(6), None, ["a"], ["b"]),
+            (1, 1, 5, at(50), "o", [], ["a", "b"]), (1, 1, 6, at(90), "o", ["b"], []), (1, 1, 1, at(90), "o", ["b"], []), (1, 1, 7, at(91), "p", [], [])]
+    changes = spark.createDataFrame(rows, "league_id long, roster_id int, change_no int, fetched_at timestamp, owner_id string, added array<string>, dropped array<string>")
+    got = {r.change_no: tuple(r)[5:] for r in moves.graded(changes, crawls, values).collect()}
+    assert got == {2: (None, None, None, 0, 0, 0), 3: (10, 0, 10, 0, 7, -7), 4: (20, 5, 15, 0, 7, -7), 5: (0, 25, -25, 0, 7, -7), 6: (7, 0, 7, 7, 0, 7)}
+    none = moves.graded(changes, crawls.limit(0), values).collect()
+    assert len(none) == 5 and all(tuple(r)[5:] == (None,) * 6 for r in none)
+
+
+def test_every_real_move_is_graded(spark, sf001):
+    real = moves.roster_history(spark, sf001).where("change_no > 1 and (size(added) > 0 or size(dropped) > 0)").count()
+    rows = moves.move_grades(spark, sf001).collect()
+    assert real and len(rows) == real and any(r.gain_now for r in rows)
+
+
 def test_gain_needs_both_values(spark):
     swaps = spark.createDataFrame([(1, "o", k, "Add", a, d, 50, 40) for k, (a, d) in enumerate([("A", "B"), ("A", "gone")], start=1)],
                                   "league_id long, owner_id string, swap_no int, verdict string, add_player string, drop_player string, add_value int, drop_value int")

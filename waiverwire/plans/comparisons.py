@@ -20,6 +20,8 @@ from waiverwire.store import Store
 
 HISTORY_COLUMNS = ["run_date", "market_crawl_id", "expert_crawl_id", "section", "section_rank", "player", "matched_player",
                    "match_score", "expert_value", "market_value", "expert_score", "market_score", "gap", "value"]
+#: Days after which the market is asked whether it has moved.
+FOLLOW_DAYS = 30
 
 
 def newest_known(dates: DataFrame, crawls: DataFrame) -> DataFrame:
@@ -40,13 +42,16 @@ def newest_known(dates: DataFrame, crawls: DataFrame) -> DataFrame:
     return known.groupBy("run_date").agg(F.max("rank").alias("rank")).where("rank is not null").select("run_date", "rank.crawl_id")
 
 
-def comparisons_of(landed: Landed, threshold: int = MATCH_THRESHOLD) -> DataFrame:
-    """One row per run date and expert row that a market player of the same date matches."""
+def run_dates(landed: Landed) -> DataFrame:
+    """(run_date, as_of, market_crawl_id): the days with a usable market crawl, and the time and id of the day's latest."""
     latest = F.max(F.struct("snapshot_time", "crawl_id"))
-    market_crawls = B.market_crawls(landed).where("usable")
-    dates = market_crawls.groupBy(utc_date(F.col("snapshot_time")).alias("run_date")).agg(latest.alias("c")).select(
+    return B.market_crawls(landed).where("usable").groupBy(utc_date(F.col("snapshot_time")).alias("run_date")).agg(latest.alias("c")).select(
         "run_date", F.col("c.snapshot_time").alias("as_of"), F.col("c.crawl_id").alias("market_crawl_id"))
-    dates = materialize(dates, "run-dates")
+
+
+def comparisons_of(landed: Landed, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """One row per run date and expert row that a market player of the same date matches."""
+    dates = materialize(run_dates(landed), "run-dates")
     expert_crawls = B.expert_crawls(landed).join(B.crawl_start(landed), "crawl_id")
     known = newest_known(dates, expert_crawls).withColumnRenamed("crawl_id", "expert_crawl_id")
     runs = materialize(dates.join(known, "run_date").drop("as_of"), "runs")
@@ -74,6 +79,38 @@ def comparison_history(spark: SparkSession, data_dir: str, store: Store | None =
     return (store or Store(spark)).replace(comparisons_of(Landed.load(spark, data_dir)), "comparison_history", ["run_date"])
 
 
+# ---------------------------------------------------------------- what became of gaps
+
+def signal_of(gap: Column) -> Column:
+    """A player whom the expert rates above the market is a buy."""
+    return F.when(gap > 0, "buy").when(gap < 0, "sell").otherwise("hold")
+
+
+def outcomes_of(history: DataFrame, dates: DataFrame, boards: DataFrame, days: int = FOLLOW_DAYS) -> DataFrame:
+    """How the market value of compared players moved until the first run date at least ``days`` later.
+
+    ``history`` has run_date, section, matched_player, market_value and gap, ``dates`` every run_date once, and
+    ``boards`` the run_date, player and market_value of every market board. Comparisons too young to follow don't count.
+    """
+    later = F.min("run_date").over(Window.orderBy(F.unix_date("run_date")).rangeBetween(days, Window.unboundedFollowing))  # one row a day
+    follow = dates.select("run_date", later.alias("later_date")).where("later_date is not null")
+    then = boards.select(F.col("run_date").alias("later_date"), F.col("player").alias("matched_player"), F.col("market_value").alias("later_value"))
+    change = F.col("later_value") - F.col("market_value")
+    moved = history.join(follow, "run_date").join(then, ["later_date", "matched_player"], "left").select(
+        "section", signal_of(F.col("gap")).alias("signal"), change.alias("change"))
+    return moved.groupBy("section", "signal").agg(
+        F.count("*").alias("players"), F.count_if(F.col("change") > 0).alias("risen"), F.count_if(F.col("change") < 0).alias("fallen"),
+        F.count_if(F.col("change") == 0).alias("unchanged"), F.count_if(F.col("change").isNull()).alias("gone"), F.avg("change").alias("mean_change"))
+
+
+def gap_outcomes(spark: SparkSession, data_dir: str, days: int = FOLLOW_DAYS) -> DataFrame:
+    """Whether the market later moved towards the expert, per section and kind of gap."""
+    landed = Landed.load(spark, data_dir)
+    dates = materialize(run_dates(landed), "run-dates")
+    boards = B.market_board_of(landed).withColumnRenamed("crawl_id", "market_crawl_id").join(dates, "market_crawl_id")
+    return outcomes_of(comparisons_of(landed), dates, boards.select("run_date", "player", "market_value"), days)
+
+
 # ---------------------------------------------------------------- buying and selling
 
 #: The third of a round that a pick of twelve teams falls into, as the market names it.
@@ -117,5 +154,4 @@ def buy_sell_check(spark: SparkSession, data_dir: str) -> DataFrame:
         matched_picks(items.where(F.col("section") == B.PICKS_SECTION), boards.market).select(*columns))
     scored = with_minmax_score(linked.withColumn("all", F.lit(1)), ["all"], "market_value", "market_score")
     gap = F.col("expert_score") - F.col("market_score")
-    signal = F.when(gap > 0, "buy").when(gap < 0, "sell").otherwise("hold")
-    return scored.select(*columns, "market_score", gap.alias("gap"), signal.alias("signal"))
+    return scored.select(*columns, "market_score", gap.alias("gap"), signal_of(gap).alias("signal"))

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from waiverwire.functions.text import utc_date
 from waiverwire.plans import boards as B
+from waiverwire.plans.crosswalk import crosswalk_of
 from waiverwire.plans.leagues import League
 from waiverwire.plans.linking import Boards, compared
 from waiverwire.plans.recommendations import Recommender
 from waiverwire.session import materialize
+from waiverwire.sources import pages as P
 from waiverwire.sources import rosters as R
+from waiverwire.sources.pages import Landed
 from waiverwire.sources.tables import read_table
 
 BACKTEST_DAYS = 30
@@ -63,6 +66,63 @@ def waiver_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_moves(roster_history(spark, data_dir), read_table(spark, data_dir, "player_directory"))
 
 
+# ---------------------------------------------------------------- grading moves
+
+def latest_at(crawls: DataFrame, days: DataFrame) -> DataFrame:
+    """(day, since, until, crawl_id): which of the ``crawls`` (crawl_id, snapshot_time) was the latest at any time of the ``days``.
+
+    Only the last crawl of each day is put in order with those of other days, so no task holds more than a row a day.
+    Of crawls of the same time the greatest id counts.
+    """
+    dated = crawls.select(utc_date(F.col("snapshot_time")).alias("day"), F.col("snapshot_time").alias("since"), "crawl_id")
+    in_day = Window.partitionBy("day").orderBy("since", "crawl_id")
+    within = dated.withColumn("until", F.lead("since").over(in_day))
+    ends = dated.groupBy("day").agg(F.max(F.struct("since", "crawl_id")).alias("last"), F.min("since").alias("until"))
+    calendar = ends.unionByName(days.select("day").distinct().join(ends, "day", "left_anti"), allowMissingColumns=True)
+    before = F.last("last", ignorenulls=True).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    carried = calendar.select("day", before.alias("b"), "until").where("b is not null").select("day", "b.since", "until", "b.crawl_id")
+    return within.unionByName(carried)
+
+
+def graded(changes: DataFrame, crawls: DataFrame, values: DataFrame) -> DataFrame:
+    """``changes`` of rosters with the market value of the players added and dropped, at that time and at the latest crawl.
+
+    ``crawls`` has the crawl_id and snapshot_time of market crawls, ``values`` the value of a player_id in a crawl_id.
+    Players whom a crawl doesn't list are worth nothing; without a crawl there are no values.
+    """
+    moved = changes.where("change_no > 1 and (size(added) > 0 or size(dropped) > 0)").withColumn("day", utc_date(F.col("fetched_at")))
+    spans = latest_at(crawls, moved).withColumnRenamed("crawl_id", "then")
+    known = (F.col("m.day") == F.col("s.day")) & (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
+    now = crawls.agg(F.max(F.struct("snapshot_time", "crawl_id")).alias("c")).select(F.col("c.crawl_id").alias("now"))
+    dated = moved.alias("m").join(spans.alias("s"), known, "left").crossJoin(F.broadcast(now))  # one row
+    key = [*TEAM, "change_no", "fetched_at", "owner_id", "then", "now"]
+
+    def each(column: str, sign: int) -> Column:
+        return F.transform(column, lambda p: F.struct(p.alias("player_id"), F.lit(sign).alias("sign")))
+
+    players = dated.select(*key, F.explode(F.concat(each("added", 1), each("dropped", -1))).alias("p")).select(*key, "p.*")
+    at_both = players.withColumn("crawl_id", F.explode(F.array_distinct(F.array("then", "now"))))
+    worth = at_both.join(values, ["crawl_id", "player_id"], "left")
+
+    def total(sign: int, crawl: str) -> Column:
+        counted = F.when((F.col("sign") == sign) & (F.col("crawl_id") == F.col(crawl)), F.col("value").cast("long"))
+        return F.when(F.col(crawl).isNotNull(), F.coalesce(F.sum(counted), F.lit(0)))
+
+    sums = worth.groupBy(*key).agg(*(total(sign, crawl).alias(f"{name}_{crawl}") for crawl in ("then", "now") for sign, name in ((1, "added"), (-1, "dropped"))))
+    gains = {f"gain_{crawl}": F.col(f"added_{crawl}") - F.col(f"dropped_{crawl}") for crawl in ("then", "now")}
+    return sums.withColumns(gains).select(*key[:-2], *(f"{name}_{crawl}" for crawl in ("then", "now") for name in ("added", "dropped", "gain")))
+
+
+def move_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every roster change was worth on the market, at that time and now."""
+    landed = Landed.load(spark, data_dir).only(P.is_market_url(), {"cards"})
+    crawls = materialize(B.market_crawls(landed).filter("usable").select("crawl_id", "snapshot_time"), "market-crawls")
+    links = crosswalk_of(landed, read_table(spark, data_dir, "player_directory")).filter("status = 'linked'").select("market_id", "player_id")
+    cards = B.market_cards(landed).filter(P.card_is_good()).join(crawls, "crawl_id", "left_semi").withColumnRenamed("player_id", "market_id")
+    values = cards.join(links, "market_id").groupBy("crawl_id", "player_id").agg(F.max_by("value", F.struct("page_no", "card_order")).alias("value"))
+    return graded(roster_history(spark, data_dir), crawls, materialize(values, "values-by-crawl"))
+
+
 # ---------------------------------------------------------------- looking back at swaps
 
 def gains_since(swaps: DataFrame, now: DataFrame) -> DataFrame:

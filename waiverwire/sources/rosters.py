@@ -53,12 +53,12 @@ def roster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rosters(read_table(spark, data_dir, "league_rosters"))
 
 
-def directory_names(directory: DataFrame) -> DataFrame:
-    """Display name 'first last' of every player id."""
+def directory_names(directory: DataFrame, *more: str) -> DataFrame:
+    """Display name 'first last' of every player id, with ``more`` columns of the directory."""
     return directory.select(
         "player_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"),
-        "position", "team", "status",
+        "position", "team", "status", *more,
     )
 
 
