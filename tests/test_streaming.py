@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result whatever the batch sizes and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -60,3 +61,22 @@ def test_card_stream(spark, sf001):
     q = sorted(map(tuple, spark.read.parquet(quarantine).select("source", "record_id", "reason").collect()))
     r = sorted(map(tuple, rejected_records(spark, sf001).filter("source in ('page', 'card')").collect()))
     assert q == r
+
+
+def test_a_batch_rewrites_only_its_buckets_and_may_be_replayed(spark, tmp_path):
+    schema = "league_id long, roster_id int, owner_id string, players array<string>, fetched_at timestamp"
+    frame = lambda rows: spark.createDataFrame([(1, k, owner, [owner], dt.datetime(2024, 9, day)) for k, owner, day in rows], schema)
+    table = streams.roster_table(spark, str(tmp_path), frame([(0, "a", 1)]).schema)
+    held = lambda: {r.roster_id: r.owner_id for r in table.read().collect()}
+    assert held() == {}
+    table.merge(frame([(k, "a", 5) for k in range(200)]), 0)
+    before = table.places()
+    table.merge(frame([(7, "b", 6), (8, "late", 4)]), 1)
+    after = table.places()
+    assert 1 <= sum(after[b] != before[b] for b in before) <= 2 and len(after) == len(before) > 10
+    table.merge(frame([]), 2)
+    table.merge(frame([(300, "c", 6)]), 3)
+    expected = dict.fromkeys(range(200), "a") | {7: "b", 300: "c"}
+    assert held() == expected
+    table.merge(frame([(300, "c", 6)]), 3)  # a batch that is run again after a failure
+    assert held() == expected

@@ -5,9 +5,9 @@ Each job reads an input table as a file stream and writes through
 replayed after a failure carries the same batch id and rewrites exactly the
 output it wrote before, so nothing is lost or counted twice.
 
-* Latest-row tables (rosters, name lists) are stored as versions: batch ``n``
-  merges its rows into the newest committed version before ``n`` and writes
-  version ``n``. Merging keeps the greatest row per key under a total order, so
+* Latest-row tables (rosters, name lists) are stored in buckets of keys: batch ``n``
+  merges its rows into the buckets they belong to, as they were before ``n``, and writes
+  version ``n`` of those. Merging keeps the greatest row per key under a total order, so
   late and repeated rows change nothing and replays are idempotent.
 * Append tables (cards, quarantine) are written as one partition per batch id.
 
@@ -29,6 +29,10 @@ from waiverwire.store import Store
 from waiverwire.plans.boards import rejected_records_of
 
 VERSION_PREFIX = "version="
+#: Buckets that the keys of a latest-row table are dealt to.
+BUCKETS = 64
+#: Folder of a latest-row table that tells where each bucket is; readers of the whole folder skip it.
+PLACES, PLACES_SCHEMA = "_places", "bucket int, version long"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,27 +57,47 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 class LatestTable:
-    """A table holding the greatest row per key, merged batch by batch."""
+    """A table holding the greatest row per key, merged batch by batch.
 
-    def __init__(self, spark: SparkSession, path: str, schema, reduce: Callable[[DataFrame], DataFrame]):
+    Keys are dealt to ``buckets``, a number that must stay the same for the life of a table. A batch rewrites the
+    buckets that its keys fall into and leaves the others where earlier batches put them. Which batch wrote each
+    bucket last is itself a small table, written when the buckets are complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, keys: list[str], reduce: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.reduce = reduce
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{batch_id}"
-
-    def read(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in committed_versions(self.spark, self.path) if before is None or v < before]
-        if not versions:
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+    def places(self, before: int | None = None) -> dict[int, int]:
+        """The batch that wrote each bucket last, as of the start of batch ``before``. Buckets without rows are missing."""
+        folder = f"{self.path}/{PLACES}"
+        done = [v for v in committed_versions(self.spark, folder) if before is None or v < before]
+        if not done:
+            return {}
+        return {r.bucket: r.version for r in self.spark.read.schema(PLACES_SCHEMA).parquet(f"{folder}/{VERSION_PREFIX}{done[-1]}").collect()}
+
+    def _read(self, places: dict[int, int]) -> DataFrame:
+        if not places:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{VERSION_PREFIX}{v}/bucket={b}" for b, v in places.items()))
+
+    def read(self) -> DataFrame:
+        return self._read(self.places())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.read(before=batch_id)
-        merged = self.reduce(current.unionByName(batch.select(*self.schema.fieldNames())))
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        touched = {r.bucket for r in batch.select(self.bucket.alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        places = self.places(before=batch_id)
+        current = self._read({b: v for b, v in places.items() if b in touched})
+        merged = self.reduce(current.unionByName(batch.select(*self.schema.fieldNames()))).withColumn("bucket", self.bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{VERSION_PREFIX}{batch_id}")
+        now = places | dict.fromkeys(touched, batch_id)
+        self.spark.createDataFrame(sorted(now.items()), PLACES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/{PLACES}/{VERSION_PREFIX}{batch_id}")
 
 
 def stream_of(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -107,7 +131,7 @@ def roster_table(spark: SparkSession, path: str, schema) -> LatestTable:
 
     fields = {f.name: f for f in schema.fields}
     out_schema = T.StructType([fields[c] for c in ROSTER_COLUMNS])
-    return LatestTable(spark, path, out_schema, lambda df: R.current_rosters(df).select(*ROSTER_COLUMNS))
+    return LatestTable(spark, path, out_schema, ["league_id", "roster_id"], lambda df: R.current_rosters(df).select(*ROSTER_COLUMNS))
 
 
 def upsert_rosters(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str) -> LatestTable:
@@ -133,7 +157,7 @@ def list_table(spark: SparkSession, path: str, schema) -> LatestTable:
 
     fields = {f.name: f for f in schema.fields}
     out_schema = T.StructType([fields[c] for c in LIST_COLUMNS])
-    return LatestTable(spark, path, out_schema, lambda df: R.latest_lists(df).select(*LIST_COLUMNS))
+    return LatestTable(spark, path, out_schema, ["league_id", "list_kind"], lambda df: R.latest_lists(df).select(*LIST_COLUMNS))
 
 
 def keep_latest_lists(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str) -> LatestTable:
