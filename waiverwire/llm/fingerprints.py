@@ -1,19 +1,24 @@
 """Document fingerprints from the words that follow very common ones.
 
 Common words such as "the" or "der" are anchors. Each anchor with the chain of the
-next two content words is a signature, and a text's fingerprint stands for the set of
+next two content words is a signature, and a text's fingerprint is the set of
 its signatures. Running text has many anchors, navigation and lists have few, so two
 copies of an article stay alike when what surrounds them changes.
 
-Texts are compared by the Jaccard similarity of their sets. All of it is DataFrame
-expressions.
+Texts are compared by the Jaccard similarity of their sets. To find similar texts in a whole
+table, sets are partitioned by their length, as similar sets have similar lengths, and only
+those that share one of their rarest signatures are compared. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waiverwire.session import materialize
+
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be but by for from had has have he her his in is it not of on or she that the their they this to was were "
@@ -39,15 +44,14 @@ def with_signatures(rows: DataFrame, text: str, out: str) -> DataFrame:
     rows = rows.withColumn("_units", F.split(F.concat(F.lit("^" + _ANCHOR_END), F.array_join(marked, "")), _WORD_END))
     following = F.slice(F.transform("_units", lambda u: F.substring_index(u, _ANCHOR_END, -1)), 2, F.size("_units"))
     chains = F.filter(F.arrays_zip(F.col("_units").alias("unit"), following.alias("next")), lambda c: F.contains(c["unit"], F.lit(_ANCHOR_END)))
-    hashed = F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c["unit"], c["next"])))
+    hashed = F.array_distinct(F.transform(chains, lambda c: F.hash(c["unit"], c["next"])))
     wordless = F.element_at("_units", 1) == "^" + _ANCHOR_END
-    return rows.withColumn(out, F.when(wordless & (F.size("_units") == 1), F.array(F.xxhash64(text))).otherwise(hashed)).drop("_units")
+    return rows.withColumn(out, F.when(wordless & (F.size("_units") == 1), F.array(F.hash(text))).otherwise(hashed)).drop("_units")
 
 
 def fingerprint(signatures: str) -> Column:
-    """32 hexadecimal digits that stand for a set of signatures."""
-    ordered = F.array_sort(signatures)
-    return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), ordered)), 16, "0") for seed in (1, 2))))
+    """A set of signatures as text: eight hexadecimal digits for each, in order."""
+    return F.array_join(F.transform(F.array_sort(signatures), lambda s: F.lower(F.right(F.concat(F.lit("0000000"), F.hex(s)), F.lit(8)))), "")
 
 
 def likeness(one: str, other: str) -> Column:
@@ -57,6 +61,43 @@ def likeness(one: str, other: str) -> Column:
     return F.when(both > 0, shared / both).otherwise(F.lit(0.0))
 
 
+def _fewest_shared(size: Column, percent: int) -> Column:
+    """How many signatures a set of this size must share with one that is ``percent`` alike."""
+    return F.floor((size * percent + 99) / 100).cast("int")
+
+
+def similar_documents(docs: DataFrame, sought: Column, percent: int = 80) -> DataFrame:
+    """For each document that ``sought`` holds for, all different fingerprints of the table that are at least ``percent`` alike.
+
+    Returns doc_id, its fingerprint, similar_fingerprint, the smallest doc_id that has it (similar_id), how many
+    documents have it (copies) and the likeness. Equal fingerprints count as one, so groups of copies are not expanded
+    into pairs; other copies of the document itself are in the row whose two fingerprints are equal. ``docs`` has doc_id and
+    text; a null text is an empty one. Every document is searched, whatever it shares with how many others.
+    """
+    rows = with_signatures(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(sought, F.lit(False)).alias("sought")), "text", "signatures")
+    rows = materialize(rows.select("doc_id", "sought", "signatures", F.sha2(fingerprint("signatures"), 256).alias("set_id")), "signatures")
+    sets = materialize(rows.groupBy("set_id").agg(F.any_value("signatures").alias("signatures"), F.min("doc_id").alias("similar_id"), F.count("*").alias("copies"),
+                                                  F.max("sought").alias("sought")), "signature-sets")
+    each = sets.select("set_id", "sought", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    counts = each.groupBy("signature").agg(F.count("*").alias("sets"))
+    in_order = each.join(counts, "signature").groupBy("set_id", "sought", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ordered"))
+    # Two similar sets share one of these, whichever of their signatures differ.
+    rarest = F.slice("ordered", F.lit(1), F.col("size") - _fewest_shared(F.col("size"), percent) + 1)
+    width = 1.0001 * math.log(100 / percent)  # similar lengths are at most one part away
+    keyed = materialize(in_order.select("set_id", "sought", "size", F.floor(F.log(F.col("size")) / width).cast("int").alias("part"),
+                                        F.explode(rarest).alias("r")).select("*", "r.signature").drop("r"), "rare-signatures")
+    near = F.explode(F.array(*(F.col("part") + k for k in (-1, 0, 1)))).alias("part")
+    one = keyed.where("sought").select(F.col("set_id").alias("one"), F.col("size").alias("one_size"), near, "signature")
+    fits = F.least("size", "one_size") * 100 >= F.greatest("size", "one_size") * percent
+    pairs = one.join(keyed, ["part", "signature"]).where(fits).select("one", F.col("set_id").alias("other")).distinct()
+    compared = pairs.join(sets.select(F.col("set_id").alias("one"), F.col("signatures").alias("one_signatures")), "one").join(
+        sets.withColumnsRenamed({"set_id": "other", "signatures": "other_signatures"}), "other").withColumn("likeness", likeness("one_signatures", "other_signatures"))
+    found = compared.where(F.col("likeness") * 100 >= percent - 1e-9)
+    return rows.where("sought").select("doc_id", F.col("set_id").alias("one")).join(found, "one").select(
+        "doc_id", fingerprint("one_signatures").alias("fingerprint"), fingerprint("other_signatures").alias("similar_fingerprint"),
+        "similar_id", "copies", "likeness")
+
+
 def with_next(docs: DataFrame, columns: dict[str, str], prepare=lambda rows: rows) -> DataFrame:
     """Add columns of the next row by descending doc_id; the first row follows the last.
 
