@@ -107,13 +107,18 @@ class CountTree:
             starts = np.arange(0, len(corner), LEAF)
             self.levels.append((np.maximum.reduceat(corner, starts), np.minimum.reduceat(least, starts), np.maximum.reduceat(most, starts)))
 
-    def candidates(self, point: np.ndarray, size: int, percent: int = PERCENT) -> np.ndarray:
-        """The points that may share enough: the summed coordinate minima reach the needed overlap."""
+    def candidates(self, point: np.ndarray, size: int, percent: int = PERCENT, wanted: np.ndarray | None = None) -> np.ndarray:
+        """The points that may share enough: the summed coordinate minima reach the needed overlap.
+
+        With ``wanted``, a flag for each point, the others are left out before their coordinates are read.
+        """
         nodes = np.arange(len(self.levels[-1][0]))
         for level in range(len(self.levels) - 1, -1, -1):
             corner, least, most = self.levels[level]
+            if wanted is not None and not level:
+                nodes = nodes[wanted[self.order[nodes]]]
             nodes = nodes[(100 * most[nodes] >= percent * size) & (100 * size >= percent * least[nodes])]
-            nodes = nodes[np.minimum(corner[nodes], point).sum(axis=1) >= needed_overlap(size, least[nodes], percent)]
+            nodes = nodes[np.minimum(corner[nodes], point).sum(axis=1, dtype=corner.dtype) >= needed_overlap(size, least[nodes], percent)]
             if level:
                 nodes = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel()
                 nodes = nodes[nodes < len(self.levels[level - 1][0])]
@@ -261,9 +266,9 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def _unpack(contents, exact: bool, groups: int):
     """The shingles of each set (None unless ``exact``) and a matrix of their numbers per group."""
     if not exact:
-        return None, np.stack([np.frombuffer(c, np.uint16 if len(c) == 2 * groups else np.uint32) for c in contents]).astype(np.int64)
+        return None, np.stack([np.frombuffer(c, np.uint16 if len(c) == 2 * groups else np.uint32) for c in contents]).astype(np.int32)
     sets = [np.frombuffer(c, np.uint64) for c in contents]
-    return sets, np.stack([group_counts(s, groups) for s in sets])
+    return sets, np.stack([group_counts(s, groups) for s in sets]).astype(np.int32)
 
 
 def _meetings(compared: DataFrame, percent: int, steps: Steps, exact: bool) -> DataFrame:
@@ -336,7 +341,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
         sizes, group, home = counts.sum(axis=1), np.arange(len(rows)), int(rows["home"].sum())
         tree = CountTree(counts[:home], sizes[:home]) if home else None
         for k in np.flatnonzero(~rows["settled"].to_numpy()) if home else ():
-            near = tree.candidates(counts[k], sizes[k], percent)
+            near = tree.candidates(counts[k], sizes[k], percent, wanted=group[:home] != group[k])
             while len(near := near[group[near] != group[k]]):  # a chain of links is enough
                 other, near = near[0], near[1:]
                 if not exact or links(sets[k], sets[other], percent):
