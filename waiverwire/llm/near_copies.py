@@ -6,8 +6,10 @@ point. Coordinate by coordinate, the smaller of two numbers bounds how many shin
 two texts can share. An R-tree over the points applies that bound to whole boxes;
 only texts with a pair that survives it are read again and compared shingle by shingle.
 
-Trees are built within neighbourhoods: texts that link must share one of their rarest
-shingles, so texts connected by rare shingles are searched together and no others.
+Trees are built within neighbourhoods. Each set is cut into so many parts by the values of its
+hashes that sets which link have at least one part in common, whole and unchanged. Texts connected
+by common parts are searched together and no others: a part of several shingles taken from all over
+a text is hardly ever shared by chance or by a common passage, however many texts there are.
 Texts with equal sets are searched once. No pair that reaches the threshold is missed.
 """
 
@@ -35,17 +37,18 @@ LEAF = 16
 #: Texts in a block, and their shingles where these are compared; two blocks meet in one task.
 TASK_TEXTS = 3000
 TASK_SHINGLES = 1 << 22
-#: How common words are is learned from about this many documents; it only steers the order of shingles.
-SAMPLE_ROWS = 5000
-WORD_BUCKETS = 1 << 18
+#: Sets are cut alike if their sizes are on the same level; each level is so many times the one before.
+LEVEL_RATIO = 1.6
+#: How often a set is cut anew if too many of its parts are empty.
+CUTS = 8
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS, weights: np.ndarray | None = None):
+def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes.
 
     Words are separated by ASCII white space and A-Z counts as a-z. A text with fewer words
-    than a shingle is one shingle; one without words has none. With ``weights`` of hashed words,
-    each set comes with the places of its shingles from the lightest to the heaviest.
+    than a shingle is one shingle; one without words has none.
     """
     split = [t.encode().lower().split() for t in texts]
     words = list(set().union(*split)) if split else []
@@ -54,23 +57,67 @@ def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS, weights: np.ndarra
     out = []
     for own in split:
         if len(own) < size:
-            found = np.array([xxh3_64_intdigest(b" ".join(own), seed=len(own))] if own else [], np.uint64)
-            out.append(found if weights is None else (found, np.arange(len(found))))
+            out.append(np.array([xxh3_64_intdigest(b" ".join(own), seed=len(own))] if own else [], np.uint64))
             continue
         codes = hashes[np.fromiter(map(number.__getitem__, own), np.int64, len(own))]
         mixed = np.zeros(len(own) - size + 1, np.uint64)
         for k in range(size):
-            mixed = (mixed ^ codes[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ codes[k:k + len(mixed)]) * MIX
             mixed ^= mixed >> np.uint64(29)
-        if weights is None:
-            out.append(np.unique(mixed))
-            continue
-        found, first = np.unique(mixed, return_index=True)
-        weight = weights[(codes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64)]
-        out.append((found, np.argsort(sum(weight[first + k] for k in range(size)), kind="stable")))
+        out.append(np.unique(mixed))
     return out
 
 
+def size_levels(percent: int) -> np.ndarray:
+    """The least size of each level. Linked sets are on the same or neighbouring levels."""
+    least = [1]
+    while least[-1] < 1 << 40:
+        least.append(max(least[-1] + 1, math.ceil(least[-1] * max(LEVEL_RATIO, 100 / percent))))
+    return np.array(least)
+
+
+def may_differ(size: int, other: int, percent: int) -> int:
+    """In how many shingles sets of these sizes may differ and still link."""
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
+def _parts(shingles: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the size of each part that is not empty, of ``number`` equal ranges of hashes."""
+    ends = np.r_[0, np.searchsorted(shingles, np.arange(1, number, dtype=np.uint64) * np.uint64((1 << 64) // number)), len(shingles)]
+    mixed = shingles * MIX
+    total = np.r_[np.uint64(0), np.cumsum((mixed ^ (mixed >> np.uint64(32))) * MIX)]
+    sizes = np.diff(ends)
+    return (total[ends[1:]] - total[ends[:-1]])[sizes > 0], sizes[sizes > 0]
+
+
+def shared_parts(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a sorted set, of which any two different sets that link have one in common.
+
+    Each shingle in which two sets differ changes one part of either at most. So where a set has more parts than it may
+    have differing shingles, one of them is in the other set too, and in any order of all parts one more than may differ
+    are enough: the largest come first. Two sets with too few parts are cut anew by other hashes, until one has enough.
+    """
+    found, own = [np.zeros(0, np.uint64)], int(np.searchsorted(levels, len(shingles), "right")) - 1
+    for level in (own, own + 1) if len(shingles) else ():
+        most = int(levels[level + 1]) - 1
+        differ = may_differ(len(shingles), min(most, 100 * len(shingles) // percent), percent)
+        if 100 * len(shingles) < percent * levels[level] or not differ:
+            continue
+        number, cut = may_differ(most, most, percent) * 27 // 25 + 2, shingles
+        for again in range(CUTS):
+            parts, sizes = _parts(cut, number)
+            parts = (parts + np.uint64(level * CUTS + again + 1)) * MIX
+            if len(parts) > differ:
+                found.append(parts[np.lexsort((parts, -sizes))[:differ + 1]])
+                break
+            found.append(parts)
+            cut = (shingles ^ np.uint64(again + 1)) * MIX
+            cut = np.sort((cut ^ (cut >> np.uint64(31))) * MIX)
+        else:
+            found.append(np.array([level], np.uint64))
+    return np.concatenate(found)
+
+
 def group_number(percent: int) -> int:
     """In how many groups to count shingles.
 
@@ -134,115 +181,61 @@ def links(one: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def _sample(docs: DataFrame) -> DataFrame:
-    """The distinct texts of about SAMPLE_ROWS documents, chosen by a hash of the text."""
-    place = F.pmod("text_hash", F.lit(1 << 30)) / float(1 << 30)
-    return docs.where(place < SAMPLE_ROWS / max(1, docs.count())).dropDuplicates(["text_hash"]).select("text")
-
-
-def _word_weights(docs: DataFrame) -> np.ndarray:
-    """For each bucket of hashed words a whole number that grows with the logarithm of its frequency in a sample."""
-    def count(batches):
-        counts = np.zeros(WORD_BUCKETS, np.int64)
-        for batch in batches:
-            words = [w for t in batch["text"].to_pylist() for w in t.encode().lower().split()]
-            hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-            counts += np.bincount((hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64), minlength=WORD_BUCKETS)
-        at = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(at), pa.array(counts[at])], names=["bucket", "n"])
-
-    counts = (_sample(docs).mapInArrow(count, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    weights = np.zeros(WORD_BUCKETS, np.int64)
-    weights[counts["bucket"].to_numpy()] = np.round(8 * np.log1p(counts["n"].to_numpy()))
-    return weights
-
-
-def _frequent(docs: DataFrame, size: int, least: int = 3) -> np.ndarray:
-    """Shingles of at least ``least`` documents of a sample: shared lines and passages. Their number is bounded by the sample."""
-    def explode(batches):
-        for batch in batches:
-            sets = shingle_sets(batch["text"].to_pylist(), size)
-            yield pa.record_batch([pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], names=["shingle"])
-
-    counts = (_sample(docs).mapInArrow(explode, "shingle long").groupBy("shingle").count()
-              .where(F.col("count") >= least).select("shingle").toArrow())
-    return np.sort(counts["shingle"].to_numpy().view(np.uint64))
-
-
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: its set's size and identity, and the rare shingles of which linked texts share at least one.
-
-    Rare are the shingles that are not known to be shared, those with the least common words first.
-    Any fixed order of all shingles would do.
-    """
-    weights, frequent, groups = _word_weights(docs), _frequent(docs, size), group_number(percent)
+    """Per row: its set's size and identity, the parts of which linked sets share at least one, and its numbers per group."""
+    levels, groups = size_levels(percent), group_number(percent)
 
     def describe(batches):
         for batch in batches:
-            sizes, names, rare, counts = [], [], [], []
-            texts = batch["text"].to_pylist()
-            for at in range(0, len(texts), 500):
-                for own, order in shingle_sets([t or "" for t in texts[at:at + 500]], size, weights):
-                    order = order[np.argsort(np.isin(own[order], frequent, assume_unique=True), kind="stable")]
-                    sizes.append(len(own))
-                    names.append(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64))
-                    keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                    rare.append(own[order[:keep]].view(np.int64))
-                    counts.append(_pack_counts(group_counts(own, groups)))
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                                   pa.array(rare, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                                  names=["doc_id", "text_hash", "n_shingles", "set_id", "rare", "counts"])
-
-    return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, rare array<long>, counts binary")
-
-
-def _runs(batch: pa.RecordBatch, percent: int) -> tuple[np.ndarray, ...]:
-    """The batch's sets in the order of shingle and size, each time they have a rare shingle, and where runs begin.
-
-    In a run all sets have the shingle, and each is large enough to link with the next one.
-    """
-    each = np.diff(batch["rare"].offsets.to_numpy())
-    shingle, sizes = batch["rare"].flatten().to_numpy(), np.repeat(batch["n_shingles"].to_numpy(), each)
-    order = np.lexsort((sizes, shingle))
-    shingle, sizes, names = shingle[order], sizes[order], np.repeat(batch["set_id"].to_numpy(), each)[order]
-    begins = np.r_[True, (shingle[1:] != shingle[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])] if len(order) else np.zeros(0, bool)
-    return shingle, sizes, names, np.flatnonzero(begins)
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                sets = shingle_sets([t or "" for t in rows["text"].to_pylist()], size)
+                yield pa.record_batch([
+                    rows["doc_id"], rows["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets], pa.int64()),
+                    pa.array([shared_parts(s, percent, levels).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([_pack_counts(group_counts(s, groups)) for s in sets], pa.binary())],
+                    names=["doc_id", "text_hash", "n_shingles", "set_id", "parts", "counts"])
 
+    return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, parts array<long>, counts binary")
 
-def _neighbours(described: DataFrame, percent: int) -> DataFrame:
-    """(src, dst): links that connect all sets that share a rare shingle and may link by their sizes.
 
-    Each batch of rows links its own sets, so that only one set of each run is sent to meet those of other batches,
+def _neighbours(described: DataFrame) -> DataFrame:
+    """(src, dst): links that connect all sets that have a part in common.
+
+    Each batch of rows links its own sets, so that only one set for each part is sent to meet those of other batches,
     however many copies a text has.
     """
+    def owners(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Parts and the sets that have them, by part, and where each part begins."""
+        parts = batch["parts"].flatten().to_numpy()
+        names = np.repeat(batch["set_id"].to_numpy(), np.diff(batch["parts"].offsets.to_numpy()))
+        order = np.argsort(parts)
+        parts, names = parts[order], names[order]
+        return parts, names, np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]][:len(parts)])
+
     def within(batches):
         for batch in batches:
-            _, _, names, begins = _runs(batch, percent)
-            first = names[np.repeat(begins, np.diff(np.r_[begins, len(names)]))] if len(names) else names
+            _, names, begins = owners(batch)
+            first = np.repeat(names[begins], np.diff(np.r_[begins, len(names)]))
             pairs = np.unique(np.stack([names, first])[:, names != first], axis=1)
             yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
 
     def across(batches):
         for batch in batches:
-            shingle, sizes, names, begins = _runs(batch, percent)
-            ends = np.r_[begins[1:], len(names)][:len(begins)] - 1
-            yield pa.record_batch([pa.array(shingle[begins]), pa.array(names[begins]), pa.array(sizes[begins].astype(np.int32)),
-                                   pa.array(sizes[ends].astype(np.int32))], names=["shingle", "set_id", "least", "most"])
-
-    rows = described.select("set_id", "n_shingles", "rare")
-    by_size = Window.partitionBy("shingle").orderBy("least", "set_id")
-    runs = rows.mapInArrow(across, "shingle long, set_id long, least int, most int").select(
-        F.col("set_id").alias("src"), "least", F.lag("set_id").over(by_size).alias("dst"),
-        F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
-    met = runs.where(F.col("dst").isNotNull() & (100 * F.col("before").cast("long") >= percent * F.col("least").cast("long"))).select("src", "dst")
+            parts, names, begins = owners(batch)
+            yield pa.record_batch([pa.array(parts[begins]), pa.array(names[begins])], names=["part", "set_id"])
+
+    rows = described.select("set_id", "parts")
+    before = F.lag("set_id").over(Window.partitionBy("part").orderBy("set_id"))
+    met = rows.mapInArrow(across, "part long, set_id long").select(F.col("set_id").alias("src"), before.alias("dst")).where("dst is not null")
     return rows.mapInArrow(within, "src long, dst long").union(met).where("src != dst").distinct()
 
 
-def _neighbourhoods(described: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """(set_id, area, doc_id, text_hash, content): the sets that share rare shingles with others, with one row that has
+def _neighbourhoods(described: DataFrame, steps: Steps) -> DataFrame:
+    """(set_id, area, doc_id, text_hash, content): the sets that have parts in common with others, with one row that has
     each and its numbers per group."""
-    edges = steps.store(_neighbours(described, percent), "near-edges")
+    edges = steps.store(_neighbours(described), "near-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
@@ -371,7 +364,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
         "text_hash", F.xxhash64("text"))
     steps = Steps(docs.sparkSession)
     described = steps.store(_describe(docs, size, percent), "near-described")
-    areas = steps.store(_neighbourhoods(described, percent, steps), "near-areas")
+    areas = steps.store(_neighbourhoods(described, steps), "near-areas")
     sets = steps.store(described.select("doc_id", "n_shingles", "set_id"), "near-sets")
     steps.drop("near-edges", "near-described")
     # Within areas, only sets whose points are near enough are worth reading again.
