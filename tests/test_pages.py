@@ -1,6 +1,8 @@
 """Parsing landed pages: tables, metadata, section links and ranking cards."""
 
+import pyarrow as pa
 from waiverwire.sources.markup import parse_page
+from waiverwire.sources.pages import PAGES_AT_ONCE, parse_batches
 
 # A made-up article page with an entity, a nested tag and a repeated link label.
 ARTICLE = """<!DOCTYPE html><html><head><title>t</title></head><body>
@@ -51,3 +53,13 @@ def test_cards(spark):
         "owen-pike-1", "Owen Pike", "CHS", "WR", 24, 9999)
     assert (rows[1].team, rows[1].position, rows[1].age, rows[1].value) == (None, "PICK", None, 5000)
     assert rows[2].value is None
+
+
+def test_few_pages_are_held_at_once():
+    html = "<table><tr><th>Rk</th></tr><tr><td>1</td></tr></table>"  # made up for the test
+    batch = pa.record_batch([pa.array(range(200)), pa.array([html] * 199 + [None])], names=["page_id", "html"])
+    parsed = list(parse_batches([batch], frozenset({"table"})))
+    assert max(b.num_rows for b in parsed) <= PAGES_AT_ONCE
+    rows = [r for b in parsed for r in b.to_pylist()]
+    assert [r["page_id"] for r in rows] == list(range(200))
+    assert rows[0]["rows"] == [["1"]] and rows[199]["rows"] is None
