@@ -1,6 +1,7 @@
 """Parsing landed pages: tables, metadata, section links and ranking cards."""
 
 import pyarrow as pa
+
 from waiverwire.sources.markup import parse_page
 from waiverwire.sources.pages import PAGES_AT_ONCE, parse_batches
 
