@@ -7,9 +7,9 @@ two texts can share. An R-tree over the points applies that bound to whole boxes
 only texts with a pair that survives it are read again and compared shingle by shingle.
 
 Trees are built within neighbourhoods. Each set is cut into so many parts by the values of its
-hashes that sets which link have at least one part in common, whole and unchanged. Texts connected
-by common parts are searched together and no others: a part of several shingles taken from all over
-a text is hardly ever shared by chance or by a common passage, however many texts there are.
+hashes that sets which link have at least one part in common, whole and unchanged. Only texts with
+a part in common meet: a part of several shingles taken from all over a text is seldom shared by
+chance or by a common passage. The texts that share a part meet where its smallest owner is.
 Texts with equal sets are searched once. No pair that reaches the threshold is missed.
 """
 
@@ -201,44 +201,32 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _neighbours(described: DataFrame) -> DataFrame:
-    """(src, dst): links that connect all sets that have a part in common.
+    """(area, set_id): which sets have a part in common. An area is named after its smallest set, and has all sets that
+    share a part of which that one is the smallest owner.
 
-    Each batch of rows links its own sets, so that only one set for each part is sent to meet those of other batches,
-    however many copies a text has.
+    So two sets with a common part meet in the area of its smallest owner. Sets do not meet because others connect them:
+    areas would run together as texts become many.
     """
-    def owners(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Parts and the sets that have them, by part, and where each part begins."""
-        parts = batch["parts"].flatten().to_numpy()
-        names = np.repeat(batch["set_id"].to_numpy(), np.diff(batch["parts"].offsets.to_numpy()))
-        order = np.argsort(parts)
-        parts, names = parts[order], names[order]
-        return parts, names, np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]][:len(parts)])
-
-    def within(batches):
+    def owners(batches):
         for batch in batches:
-            _, names, begins = owners(batch)
-            first = np.repeat(names[begins], np.diff(np.r_[begins, len(names)]))
-            pairs = np.unique(np.stack([names, first])[:, names != first], axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
+            parts = batch["parts"].flatten().to_numpy()
+            names = np.repeat(batch["set_id"].to_numpy(), np.diff(batch["parts"].offsets.to_numpy()))
+            order = np.lexsort((names, parts))
+            parts, names = parts[order], names[order]
+            new = np.r_[True, (parts[1:] != parts[:-1]) | (names[1:] != names[:-1])][:len(parts)]  # copies in a batch count once
+            yield pa.record_batch([pa.array(parts[new]), pa.array(names[new])], names=["part", "set_id"])
 
-    def across(batches):
-        for batch in batches:
-            parts, names, begins = owners(batch)
-            yield pa.record_batch([pa.array(parts[begins]), pa.array(names[begins])], names=["part", "set_id"])
-
-    rows = described.select("set_id", "parts")
-    before = F.lag("set_id").over(Window.partitionBy("part").orderBy("set_id"))
-    met = rows.mapInArrow(across, "part long, set_id long").select(F.col("set_id").alias("src"), before.alias("dst")).where("dst is not null")
-    return rows.mapInArrow(within, "src long, dst long").union(met).where("src != dst").distinct()
+    in_order = Window.partitionBy("part").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
+    met = described.select("set_id", "parts").mapInArrow(owners, "part long, set_id long").select(F.first("set_id").over(in_order).alias("area"), "set_id")
+    return met.where("area != set_id").distinct()
 
 
 def _neighbourhoods(described: DataFrame, steps: Steps) -> DataFrame:
-    """(set_id, area, doc_id, text_hash, content): the sets that have parts in common with others, with one row that has
-    each and its numbers per group."""
-    edges = steps.store(_neighbours(described), "near-edges")
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    areas = connected_components(nodes, edges).select(F.col("node").alias("set_id"), F.col("label").alias("area"))
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
+    """(set_id, area, doc_id, text_hash, content): the sets of each area, with one row that has each and its numbers per group."""
+    met = steps.store(_neighbours(described), "near-meetings")
+    areas = met.union(met.select("area", F.col("area").alias("set_id")).distinct())
+    sets = described.join(areas.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_hash", "counts")).alias("row"))
     return areas.join(sets, "set_id").select("set_id", "area", "row.doc_id", "row.text_hash", F.col("row.counts").alias("content"))
 
 
@@ -273,7 +261,8 @@ def _meetings(compared: DataFrame, percent: int, steps: Steps, exact: bool) -> D
     def parts(texts, shingles):
         return F.ceil(F.greatest(texts / TASK_TEXTS, shingles / TASK_SHINGLES if exact else F.lit(0.0), F.lit(1.0))).cast("int")
 
-    areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done")).where("not done").select("area")
+    # An area of two sets needs no search: its first set has been compared with the other.
+    areas = compared.groupBy("area").agg(F.bool_and("linked").alias("done"), F.count("*").alias("sets")).where("not done and sets > 2").select("area")
     # Linked sets differ in size by at most the share that may differ, so they are on the same or neighbouring levels.
     left = compared.join(areas, "area", "left_semi").withColumn("level", F.floor(F.log("size") / math.log(100 / percent)))
     asking = F.when(~F.col("linked"), F.col("size"))
@@ -325,7 +314,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
     compared = steps.store(members.select("area", "set_id", "content").join(first, "area").mapInArrow(
         compare, "area long, set_id long, linked boolean, size long"), "near-firsts")
     places = steps.store(_meetings(compared, percent, steps, exact), "near-places")
-    placed = members.select("set_id", "content").join(places, "set_id")
+    placed = members.select("area", "set_id", "content").join(places, ["area", "set_id"])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("home", ascending=False)
@@ -366,10 +355,10 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     described = steps.store(_describe(docs, size, percent), "near-described")
     areas = steps.store(_neighbourhoods(described, steps), "near-areas")
     sets = steps.store(described.select("doc_id", "n_shingles", "set_id"), "near-sets")
-    steps.drop("near-edges", "near-described")
+    steps.drop("near-meetings", "near-described")
     # Within areas, only sets whose points are near enough are worth reading again.
     groups = _components(_link_sets(areas, percent, steps, "near-points", exact=False))
-    wanted = areas.select("set_id", "doc_id", "text_hash").join(groups.select(F.col("node").alias("set_id"), F.col("label").alias("area")), "set_id")
+    wanted = areas.select("set_id", "doc_id", "text_hash").distinct().join(groups.select(F.col("node").alias("set_id"), F.col("label").alias("area")), "set_id")
     members = steps.store(_with_shingles(docs, wanted, size), "near-members")
     steps.drop("near-areas", "near-points")
     linked = _link_sets(members, percent, steps, "near-links", exact=True)
