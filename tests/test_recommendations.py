@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from waiverwire.plans import recommendations
+from waiverwire.plans import pairing, recommendations
 from waiverwire.plans.leagues import replacement_levels
 from waiverwire.plans.recommendations import Recommender, definite
 
@@ -119,3 +121,38 @@ def test_owners_of_a_very_large_league_are_dealt_to_buckets(spark, monkeypatch):
     for r in Recommender(scored, cfg).overall().orderBy("swap_no").collect():
         got.setdefault(r.owner_id, []).append((r.add_player, r.drop_player))
     assert all(got.get(owner, []) == greedy(free, own, 2) for owner, own in rosters.items())
+
+
+def test_swaps_within_rows_match_sequential_loop():
+    rng = np.random.default_rng(8)
+    size, rows = 90, 60
+    value, position = np.sort(rng.integers(0, 30, size))[::-1], rng.integers(0, 3, size)
+    names = [f"p{k:02}" for k in range(size)]
+    players = pairing.Players(value, rng.integers(1, 300, size), position, rng.random(size) < 0.9, np.lexsort((np.arange(size), value)))
+    free, held = rng.random((rows, size)) < 0.3, rng.random((rows, size)) < 0.15
+    levels = [[12.125, None, 9.75]] * rows
+
+    def words(flags):
+        padded = np.pad(flags, ((0, 0), (0, 128 - size)))
+        return pa.array(np.packbits(padded, axis=1, bitorder="little").view("<i8").tolist(), pa.list_(pa.int64()))
+
+    # A first row that is cut off again shows that slices are read where they begin.
+    batch = pa.RecordBatch.from_arrays(
+        [words(free), words(held), pa.array(levels, pa.list_(pa.float64())), pa.array([k % 4 for k in range(rows)]), pa.array([[True, False, None][k % 3] for k in range(rows)])],
+        names=["free", "held", "baselines", "tolerance", "recommend_maybe"]).slice(1)
+    owners = pairing.Owners(batch, players)
+    got, same_position = owners.overall(), owners.position()
+    for k in range(1, rows):
+        row = lambda no: (names[no], position[no], int(value[no]), 0.0 if position[no] == 1 else round(value[no] - levels[0][position[no]], 1), int(players.season_rank[no]))
+        adds, drops = [row(no) for no in np.flatnonzero(free[k] & players.allowed)], [row(no) for no in np.flatnonzero(held[k])]
+        certain = lambda a, d: a[2] > d[2] and a[3] >= d[3] and a[4] <= d[4]
+        by_name = {r[0]: r for r in adds + drops}
+        expected = [(no, a, d) for no, (a, d) in enumerate(greedy(adds, drops, k % 4), 1) if k % 3 == 0 or certain(by_name[a], by_name[d])]
+        mine = got.row == k - 1
+        assert [(no, names[a], names[d]) for no, a, d in zip(got.number[mine], got.add[mine], got.drop[mine])] == expected
+        expected = set()
+        for d in sorted(drops, key=lambda r: (r[2], r[0]))[:10]:
+            fits = [a for a in adds if a[1] == d[1] and (a[2] > d[2] or (d[2] <= a[2] + k % 4 and (a[3] > d[3] or a[4] < d[4])))]
+            expected |= {(no, a[0], d[0]) for no, a in enumerate(fits, 1) if k % 3 == 0 or certain(a, d)}
+        mine = same_position.row == k - 1
+        assert {(no, names[a], names[d]) for no, a, d in zip(same_position.number[mine], same_position.add[mine], same_position.drop[mine])} == expected

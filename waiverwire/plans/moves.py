@@ -12,7 +12,7 @@ from waiverwire.plans import boards as B
 from waiverwire.plans.crosswalk import crosswalk_of
 from waiverwire.plans.leagues import League
 from waiverwire.plans.linking import Boards, compared
-from waiverwire.plans.recommendations import Recommender
+from waiverwire.plans.recommendations import LeagueSwaps
 from waiverwire.session import materialize
 from waiverwire.sources import pages as P
 from waiverwire.sources import rosters as R
@@ -134,7 +134,7 @@ def gains_since(swaps: DataFrame, now: DataFrame) -> DataFrame:
         return now.groupBy(F.col("player").alias(f"{side}_player")).agg(F.max("value").alias(f"{side}_value_now"))
 
     gain = (F.col("add_value_now") - F.col("add_value")) - (F.col("drop_value_now") - F.col("drop_value"))
-    return swaps.join(today("add"), "add_player", "left").join(today("drop"), "drop_player", "left").select(
+    return swaps.join(F.broadcast(today("add")), "add_player", "left").join(F.broadcast(today("drop")), "drop_player", "left").select(  # one board's players
         "league_id", "owner_id", "swap_no", "verdict", "add_player", "drop_player", "add_value", "drop_value",
         "add_value_now", "drop_value_now", gain.alias("gain"))
 
@@ -144,8 +144,7 @@ def swap_backtest(spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS)
     boards = Boards.load(spark, data_dir)
     latest = boards.market.agg(F.unix_micros(F.max("snapshot_time")).alias("t")).first()["t"]
     cut_off = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=latest or 0, days=-days if latest else 0)
-    league = League(spark, data_dir, until=cut_off)
-    swaps = Recommender(materialize(league.scored_pools(), "scored-pools"), league.leagues, league).overall()
+    swaps = LeagueSwaps(League(spark, data_dir, until=cut_off)).overall()
     return gains_since(swaps, compared(boards).select("player", "value"))
 
 

@@ -12,21 +12,24 @@ the first ten eligible free agents per roster player is exact and leaves at
 most 100 pairs per owner. Those are folded with a higher-order ``aggregate``
 inside the JVM.
 
-A public contest league may have a good part of all owners. Its owners are dealt to
-buckets, each of which gets a copy of the league's free agents (at most one board's
+Where all leagues use the players of one board, the pairs are found within one row for each
+owner (:class:`LeagueSwaps`). Pools given as rows are paired by joins. There a public contest
+league may have a good part of all owners. Its owners are dealt to buckets, each of which gets a copy of the league's free agents (at most one board's
 players), so that no task has to hold a whole league.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waiverwire.session import materialize
+from waiverwire.session import materialize, ship_package
 
 from waiverwire.plans.leagues import League
+from waiverwire.plans.pairing import DROPPABLE, Pairs, Players, owners_of
 
-DROPPABLE = 10
 #: Roster rows of one league that are worked on together; larger leagues are dealt to several buckets of owners.
 BUCKET_ROWS = 20_000
 BUCKET = ["league_id", "bucket"]
@@ -71,7 +74,9 @@ def in_buckets(scored: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataF
 
 
 class Recommender:
-    """Swaps of every owner from scored pools and league settings.
+    """Swaps of every owner from scored pools and league settings, where players and their values may differ from league to league.
+
+    The leagues of one board have :class:`LeagueSwaps`, which needs no row for each player of a pool.
 
     ``scored`` holds pool rows (league_id, pool, owner_id, player, matched_player,
     section, section_rank, position, value, vorp, season_rank, team); ``settings``
@@ -81,8 +86,7 @@ class Recommender:
     names and other details are joined back only to the pairs that survive.
     """
 
-    def __init__(self, scored: DataFrame, settings: DataFrame, league: League | None = None):
-        self.league = league
+    def __init__(self, scored: DataFrame, settings: DataFrame):
         scored, settings = in_buckets(scored, settings.select("league_id", "tolerance", "recommend_maybe"))
         self.settings = settings.select(*BUCKET, "recommend_maybe")
         free = scored.filter(F.col("pool") == "free")
@@ -106,12 +110,6 @@ class Recommender:
             F.col("vorp").alias("drop_vorp"), F.col("season_rank").alias("drop_season_rank"),
             F.col("position").alias("drop_position"), "tolerance", "recommend_maybe")
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Recommender":
-        league = League(spark, data_dir)
-        scored = materialize(league.scored_pools(), "scored-pools")
-        return cls(scored, league.leagues, league)
-
     def eligible_pairs(self, same_position: bool, extra: Column | None = None) -> DataFrame:
         d, f = self.drops.alias("d"), self.free.alias("f")
         cond = (F.col("d.league_id") == F.col("f.league_id")) & (F.col("d.bucket") == F.col("f.bucket")) & eligible(F.col("d.tolerance"))
@@ -177,6 +175,91 @@ class Recommender:
 KEY_BASE = 16
 
 
+OWNER = "league_id long, owner_id string"
+PAIR = "number int, drop_no int, add_no int, drop_vorp double, add_vorp double, verdict string"
+
+
+def _verdicts(pairs: Pairs) -> pa.Array:
+    return pa.array(["Maybe Add", "Add"]).take(pa.array(pairs.definite.astype(np.int8)))
+
+
+class LeagueSwaps:
+    """Shown swaps of every owner of every league. Each owner's are found in one row, from the sets of players held and free."""
+
+    def __init__(self, league: League):
+        ship_package(league.spark)
+        self.league = league
+        in_turn = Window.orderBy("value", "player", "matched_player", "section", "section_rank")  # one crawl's players
+        rows = league.board.withColumn("turn", F.row_number().over(in_turn)).select(
+            "no", "value", "season_rank", "position_no", "allowed", "turn", "player").orderBy("no").toPandas()
+        self.names = pa.array(rows["player"], pa.string())
+        self.players = Players(*(rows[c].to_numpy() for c in ("value", "season_rank", "position_no", "allowed")), np.argsort(rows["turn"].to_numpy()))
+        settings = league.sets().select("league_id", "free", "baselines", "tolerance", "recommend_maybe")
+        self.owners = league.holders().filter("owner_id is not null").join(settings, "league_id")
+
+    def _found(self, kind: str) -> DataFrame:
+        """One row for each pair, with add_ and drop_ columns of both players."""
+        players = self.players
+
+        def find(batches):
+            for rows, owners in owners_of(batches, players):
+                pairs = getattr(owners, kind)()
+                at = pa.array(pairs.row)
+                numbers = [pa.array(c, pa.int32()) for c in (pairs.number, pairs.drop, pairs.add)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["league_id"].take(at), rows["owner_id"].take(at), *numbers, pa.array(pairs.drop_vorp), pa.array(pairs.add_vorp), _verdicts(pairs)],
+                    names=["league_id", "owner_id", "number", "drop_no", "add_no", "drop_vorp", "add_vorp", "verdict"])
+
+        found = self.owners.mapInArrow(find, f"{OWNER}, {PAIR}")
+        for side in ("drop", "add"):
+            details = self.league.board.select(F.col("no").alias(f"{side}_no"), *[F.col(c).alias(f"{side}_{c}") for c in SIDE_COLUMNS if c != "vorp"])
+            found = found.join(F.broadcast(details), f"{side}_no")
+        return found
+
+    def overall(self) -> DataFrame:
+        return self._found("overall").withColumnRenamed("number", "swap_no")
+
+    def position(self) -> DataFrame:
+        return self._found("position").withColumnRenamed("number", "candidate_no")
+
+    def candidates(self) -> DataFrame:
+        """One row for each roster player with position swaps, which are nested in order."""
+        players, names = self.players, self.names
+
+        def nest(batches):
+            for rows, owners in owners_of(batches, players):
+                pairs = owners.position()
+                order = np.lexsort((pairs.number, pairs.drop, pairs.row))
+                pairs = pairs.where(order)
+                first = np.flatnonzero(np.r_[True, (np.diff(pairs.row) != 0) | (np.diff(pairs.drop) != 0)][:len(order)])
+                add, at = pa.array(pairs.add), pa.array(pairs.row[first])
+                candidates = pa.StructArray.from_arrays(
+                    [pa.array(pairs.number, pa.int32()), _verdicts(pairs), names.take(add), pa.array(players.value[pairs.add], pa.int32()),
+                     pa.array(pairs.add_vorp), pa.array(players.season_rank[pairs.add], pa.int32())],
+                    names=["candidate_no", "verdict", "add_player", "add_value", "add_vorp", "add_season_rank"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows["league_id"].take(at), rows["owner_id"].take(at), pa.array(pairs.drop[first], pa.int32()), pa.array(pairs.drop_vorp[first]),
+                     pa.ListArray.from_arrays(pa.array(np.r_[first, len(order)], pa.int32()), candidates)],
+                    names=["league_id", "owner_id", "no", "drop_vorp", "candidates"])
+
+        nested = self.owners.mapInArrow(nest, f"{OWNER}, no int, drop_vorp double, candidates array<struct<candidate_no: int, verdict: string, "
+                                              "add_player: string, add_value: int, add_vorp: double, add_season_rank: int>>")
+        return nested.join(F.broadcast(self.league.board), "no").select(
+            "league_id", "owner_id", F.col("player").alias("drop_player"), "position", F.col("value").alias("drop_value"), "drop_vorp",
+            F.col("season_rank").alias("drop_season_rank"), "candidates")
+
+    def counts(self) -> DataFrame:
+        """(league_id, owner_id, overall, position): how many swaps of each kind an owner is shown."""
+        players = self.players
+
+        def count(batches):
+            for rows, owners in owners_of(batches, players):
+                numbers = [pa.array(np.bincount(pairs.row, minlength=rows.num_rows), pa.int64()) for pairs in (owners.overall(), owners.position())]
+                yield pa.RecordBatch.from_arrays([rows["league_id"], rows["owner_id"], *numbers], names=["league_id", "owner_id", "overall", "position"])
+
+        return self.owners.mapInArrow(count, f"{OWNER}, overall long, position long")
+
+
 OVERALL_COLUMNS = ["league_id", "owner_id", "swap_no", "verdict", "add_player", "add_position", "add_value",
                    "add_vorp", "add_season_rank", "drop_player", "drop_position", "drop_value", "drop_vorp",
                    "drop_season_rank"]
@@ -186,40 +269,27 @@ POSITION_COLUMNS = ["league_id", "owner_id", "drop_player", "candidate_no", "pos
 
 def overall_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, free agents paired one-to-one with the weakest eligible roster players."""
-    return Recommender.load(spark, data_dir).overall().select(*OVERALL_COLUMNS)
+    return LeagueSwaps(League(spark, data_dir)).overall().select(*OVERALL_COLUMNS)
 
 
 def position_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, every eligible same-position free agent for each droppable player."""
-    pos = Recommender.load(spark, data_dir).position().withColumnRenamed("drop_position", "position")
+    pos = LeagueSwaps(League(spark, data_dir)).position().withColumnRenamed("drop_position", "position")
     return pos.select(*POSITION_COLUMNS)
 
 
 def candidates_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each droppable player's shown same-position candidates, nested in order."""
-    pos = Recommender.load(spark, data_dir).position()
-    cand = F.struct("candidate_no", "verdict", "add_player", "add_value", "add_vorp", "add_season_rank")
-    grouped = pos.groupBy("league_id", "owner_id", "drop_rank").agg(
-        F.first("drop_player").alias("drop_player"), F.first("drop_position").alias("position"),
-        F.first("drop_value").alias("drop_value"), F.first("drop_vorp").alias("drop_vorp"),
-        F.first("drop_season_rank").alias("drop_season_rank"),
-        F.sort_array(F.collect_list(cand)).alias("candidates"))
-    return grouped.select("league_id", "owner_id", "drop_player", "position", "drop_value", "drop_vorp",
-                          "drop_season_rank", "candidates")
+    return LeagueSwaps(League(spark, data_dir)).candidates()
 
 
 def recommendation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every owner and both kinds, the shown swap count and the fixed message when none."""
-    rec = Recommender.load(spark, data_dir)
-    owners = rec.league.owners().join(rec.league.leagues.select("league_id", "recommend_maybe"), "league_id")
-    overall = rec.overall().groupBy("league_id", "owner_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "kind", F.lit("overall"))
-    position = rec.position().groupBy("league_id", "owner_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "kind", F.lit("position"))
-    kinds = owners.crossJoin(F.broadcast(owners.sparkSession.createDataFrame([("overall",), ("position",)], "kind string")))
-    counts = overall.unionByName(position)
-    out = kinds.join(counts, ["league_id", "owner_id", "kind"], "left").withColumn(
-        "shown", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    league = League(spark, data_dir)
+    owners = league.owners().join(league.leagues.select("league_id", "recommend_maybe"), "league_id")
+    counts = owners.join(LeagueSwaps(league).counts(), ["league_id", "owner_id"], "left")
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.coalesce(kind, F.lit(0)).cast("long").alias("shown")) for kind in ("overall", "position")]))
+    out = counts.select("league_id", "owner_id", "recommend_maybe", kinds.alias("k")).select("league_id", "owner_id", "recommend_maybe", "k.*")
     maybe = F.coalesce(F.col("recommend_maybe"), F.lit(False))
     message = (F.when(F.col("shown") > 0, F.lit(None).cast("string"))
                .when(maybe & (F.col("kind") == "overall"), F.lit(NO_SWAPS_OVERALL))
@@ -239,7 +309,7 @@ def _side_text(prefix: str) -> Column:
 
 def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One printable line per shown overall swap."""
-    swaps = Recommender.load(spark, data_dir).overall()
+    swaps = LeagueSwaps(League(spark, data_dir)).overall()
     drop_label = F.when(F.col("verdict") == "Add", F.lit("Drop")).otherwise(F.lit("Maybe Drop"))
     line = F.concat(F.col("swap_no").cast("string"), F.lit(") "), F.col("verdict"), F.lit(": "), _side_text("add"),
                     F.lit(" / "), drop_label, F.lit(": "), _side_text("drop"))
