@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from waiverwire.plans import trades
@@ -39,6 +40,14 @@ def test_offers_equal_a_plain_search(spark, monkeypatch, bucket_owners):
     assert {(r.league_id, r.owner_id, r.give_no): (r.get_no, r.partner_owner_id) for r in got.collect()} == expected
 
 
+def test_partners_who_have_the_given_player_too_are_passed_over():
+    held = np.array([[0, 0, 0, 1], [1, 0, 0, 1], [0, 1, 0, 1], [0, 1, 0, 0]], bool)
+    fair = np.triu(np.ones((4, 4), bool), 1).T  # players are in order, and a better one may always be had
+    owner, give, get, partner = trades.choose(held, held, fair)
+    # Nobody has player 0 without player 3, so owner 0 gets player 1, from the first who lacks player 3.
+    assert list(zip(owner.tolist(), give.tolist(), get.tolist(), partner.tolist())) == [(0, 3, 1, 3), (1, 3, 1, 3), (2, 1, 0, 1), (3, 1, 0, 1)]
+
+
 def test_board_order_and_excluded_players(spark):
     linked = spark.createDataFrame([("QB", 1, "A", 50, 40), ("RB", 1, " B ", 60, 10), ("WR", 2, "C", 50, 45), ("QB", 2, "D", 50, 40)],
                                    "section string, section_rank int, player string, expert_score int, market_score int")
