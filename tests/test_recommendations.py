@@ -156,3 +156,10 @@ def test_swaps_within_rows_match_sequential_loop():
             expected |= {(no, a[0], d[0]) for no, a in enumerate(fits, 1) if k % 3 == 0 or certain(a, d)}
         mine = same_position.row == k - 1
         assert {(no, names[a], names[d]) for no, a, d in zip(same_position.number[mine], same_position.add[mine], same_position.drop[mine])} == expected
+
+
+def test_values_of_the_next_free_agents():
+    free = np.array([[1, 1, 1, 1, 1], [1, 0, 1, 1, 1], [0, 0, 0, 0, 0]], bool)
+    row, player, below = pairing.values_below(free, np.array([9, 8, 6, 4, 2]), np.array([0, 1, 0, 0, 1]), (0.5, 0.25))
+    got = {(r, p): b for r, p, b in zip(row.tolist(), player.tolist(), below.tolist()) if b == b}
+    assert len(row) == 9 and got == {(0, 0): 4.0, (1, 0): 4.0}

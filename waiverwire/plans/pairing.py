@@ -51,6 +51,19 @@ def members(sets: pa.Array, size: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")[:, :size].astype(bool)
 
 
+def values_below(free: np.ndarray, value: np.ndarray, position: np.ndarray, weights: tuple) -> tuple[np.ndarray, ...]:
+    """(row, player, below): for each free agent the weighted values of the next ones at the position, NaN where they are too few."""
+    order = np.argsort(position, kind="stable")
+    row, place = np.nonzero(free[:, order])
+    player = order[place]
+    below, last = np.zeros(len(row)), len(weights)
+    for k, weight in enumerate(weights, 1):
+        below[:-k] += value[player[k:]] * weight
+    enough = np.zeros(len(row), bool)
+    enough[:-last] = (row[last:] == row[:-last]) & (position[player[last:]] == position[player[:-last]])
+    return row, player, np.where(enough, below, np.nan)
+
+
 class Owners:
     """Some owners' free agents, their weakest players (-1: none) and every player's value over replacement."""
 
