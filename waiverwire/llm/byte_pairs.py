@@ -29,7 +29,7 @@ MODEL_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: A Python worker forgets the words it knows when they take about this many bytes.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 32 << 20
 UNRANKED = np.iinfo(np.int64).max
 
 
@@ -129,8 +129,7 @@ class BytePairModel:
         self.special = {t["content"]: t["id"] for t in saved["added_tokens"]}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words, self.recent = regex.compile(WORDS), recent_letters()
-        names = {i: t for t, i in (vocab | self.special).items()}
-        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
+        self.path = path
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -174,8 +173,7 @@ class BytePairModel:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The ids' names in the vocabulary, joined by spaces: this model has no other way back to text."""
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
+        return join_names(ids, load_names(self.path))
 
 
 @lru_cache(maxsize=2)
@@ -183,6 +181,20 @@ def load_model(path: str) -> BytePairModel:
     return BytePairModel(path)
 
 
+@lru_cache(maxsize=2)
+def load_names(path: str) -> pa.StringArray:
+    """The name of each id. Decoding needs no more of the model."""
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    names = {i: t for t, i in saved["model"]["vocab"].items()} | {t["id"]: t["content"] for t in saved["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)])
+
+
+def join_names(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
+    """The ids' names in the vocabulary, joined by spaces: this model has no other way back to text."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), " ")
+
+
 def model_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -197,9 +209,8 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for rows in runs(np.array([len(t) for t in texts], np.int64)):
-                packed = load_model(path).encode(texts[rows])
+            for rows in runs(pc.utf8_length(batch["text"]).to_numpy()):
+                packed = load_model(path).encode(batch["text"][rows].to_pylist())
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 yield pa.record_batch([batch["doc_id"][rows], ids], names=["doc_id", "ids"])
@@ -217,7 +228,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for rows in runs(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()):
                 ids = pa.concat_arrays([batch["ids"][rows]])  # offsets from 0
-                yield pa.record_batch([batch["doc_id"][rows], ids, load_model(path).decode(ids)], names=["doc_id", "ids", "text"])
+                yield pa.record_batch([batch["doc_id"][rows], ids, join_names(ids, load_names(path))], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", F.col("ids").cast("array<int>")).mapInArrow(run, "doc_id long, ids array<int>, text string")
 

@@ -21,10 +21,12 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from waiverwire.llm.batches import runs, slices
 from waiverwire.steps import Steps
 from waiverwire.session import ship_package
 
@@ -163,14 +165,10 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _chunks(batch, most: int = 4 << 20):
+def _chunks(batch):
     """Slices of a batch with a bounded sum of text bytes, and their texts."""
-    texts, at, total = [t or b"" for t in batch["data"].to_pylist()], 0, 0
-    for k, text in enumerate(texts):
-        total += len(text)
-        if total > most or k + 1 == len(texts):
-            yield at, k + 1, texts[at:k + 1]
-            at, total = k + 1, 0
+    for rows in runs(pc.binary_length(batch["data"]).fill_null(0).to_numpy()):
+        yield rows.start, rows.stop, [t or b"" for t in batch["data"][rows].to_pylist()]
 
 
 def _repeated_hashes(docs: DataFrame, steps: Steps) -> DataFrame:
@@ -214,7 +212,7 @@ def _compare(differing: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     ``differing`` has one row for each different stretch, with the number of ``blocks`` that its hash is dealt to.
     """
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             data, columns = batch["data"].to_pylist(), [batch[c].to_pylist() for c in ("start", "strings")]
             parts = [d[s:s + n + LENGTH - 1] for d, s, n in zip(data, *columns)]
             yield pa.record_batch([*(batch[c] for c in ("hash", "block", "content", "blocks")), pa.array(parts, pa.binary())],
@@ -314,8 +312,8 @@ def _cut_texts(batch, text_at: int):
     """For each row of a batch from ``find_repeats``: its text's size, the removed runs and what is kept; null for a null text."""
     for text, repeats in zip(batch["row"].field(text_at).to_pylist(), batch["repeats"].to_pylist()):
         data = (text or "").encode()
-        runs = removed_runs(len(data), repeats) if repeats else []
-        yield None if text is None else len(data), runs, _kept(data, runs)
+        cuts = removed_runs(len(data), repeats) if repeats else []
+        yield None if text is None else len(data), cuts, _kept(data, cuts)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -327,7 +325,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns, text_at = docs.columns, docs.columns.index("text")
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             kept = [None if size is None else data.decode("utf-8", "ignore") for size, _, data in _cut_texts(batch, text_at)]
             fields = batch["row"].flatten()
             fields[text_at] = pa.array(kept, pa.string())
@@ -340,7 +338,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once repeated passages of 200 bytes or more are gone."""
     def digest(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = [(size or 0, sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest()) for size, runs, kept in _cut_texts(batch, 1)]
             columns = zip(list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.string()))
             yield pa.record_batch([batch["row"].field(0), *(pa.array(c, t) for c, t in columns)],
