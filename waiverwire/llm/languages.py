@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 #: The model is fitted on about this many labelled documents of each language, chosen by a hash of their ids.
 FIT_ROWS = 4000
 UNDETERMINED = "und"
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 100
 
 
 def _letters() -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from waiverwire.llm.batches import slices
 from waiverwire.operators.components import connected_components
 from waiverwire.steps import Steps
 from waiverwire.session import ship_package
@@ -186,16 +187,14 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     levels, groups = size_levels(percent), group_number(percent)
 
     def describe(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                sets = shingle_sets([t or "" for t in rows["text"].to_pylist()], size)
-                yield pa.record_batch([
-                    rows["doc_id"], rows["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets], pa.int64()),
-                    pa.array([shared_parts(s, percent, levels).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array([_pack_counts(group_counts(s, groups)) for s in sets], pa.binary())],
-                    names=["doc_id", "text_hash", "n_shingles", "set_id", "parts", "counts"])
+        for rows in slices(batches):
+            sets = shingle_sets([t or "" for t in rows["text"].to_pylist()], size)
+            yield pa.record_batch([
+                rows["doc_id"], rows["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets], pa.int64()),
+                pa.array([shared_parts(s, percent, levels).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([_pack_counts(group_counts(s, groups)) for s in sets], pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "parts", "counts"])
 
     return docs.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, set_id long, parts array<long>, counts binary")
 
@@ -236,7 +235,7 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     rows = docs.join(theirs, (docs["text_hash"] == theirs["text_hash"]) & docs["doc_id"].eqNullSafe(F.col("their_id")))
 
     def read(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets([t or "" for t in batch["text"].to_pylist()], size)
             yield pa.record_batch([batch["area"], batch["set_id"], pa.array([s.tobytes() for s in sets], pa.binary())],
                                   names=["area", "set_id", "content"])
@@ -300,9 +299,7 @@ def _link_sets(members: DataFrame, percent: int, steps: Steps, name: str, exact:
     first, groups = members.where("set_id = area").select("area", F.col("content").alias("first")), group_number(percent)
 
     def compare(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             sets, counts = _unpack(batch["content"].to_pylist(), exact, groups)
             firsts, first_counts = _unpack(batch["first"].to_pylist(), exact, groups)
             sizes = counts.sum(axis=1)
