@@ -38,6 +38,14 @@ def test_word_ids_equal_the_library(texts):
         assert np.frombuffer(data, "<u4").tolist() == model.library.encode(text, add_special_tokens=False).ids
 
 
+def test_latin_text_is_split_like_any_other():
+    model, rng = word_tokens.load_model(os.path.join(os.environ["TOKENIZER_DIR"], packing.MODEL_FILE)), random.Random(3)
+    signs = ["'s", "'ll", "'re", "'ve", "'", "''", "s", "l", "é", "²", "7", "-", ".", "\n", "\n", "\t", *map(chr, range(256))]
+    for text in ["\n", "a\n", "'\n", "'l\n", *("".join(rng.choices(signs, k=rng.randint(1, 200))).lower() + "\n" for _ in range(500))]:
+        for found, expected in zip(model._split_latin(text), model._split(text), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
 def test_piece_digests_keep_every_row(spark):
     rows = [(1, "Hello  there"), (1, "Hello  there"), (None, None), (2, "")]
     got = spark.createDataFrame(rows, "doc_id long, text string").transform(

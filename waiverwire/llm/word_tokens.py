@@ -20,6 +20,10 @@ from waiverwire.llm.merges import PairTable, merge_words
 MEMORY_BYTES = 64 << 20
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
+SPACE, SIGN, LETTER, NUMBER = range(4)
+#: What SPLIT takes as a word after an apostrophe.
+SHORT_FORMS = [ord(c) for c in "stmd"]
+LONG_FORMS = [ord(a) * 256 + ord(b) for a, b in ("re", "ve", "ll")]
 
 
 def byte_characters() -> list[str]:
@@ -29,6 +33,20 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def latin_kinds() -> np.ndarray:
+    """Whether each Latin-1 character is white space, a letter, a number or another sign."""
+    classes = {SPACE: r"\s", LETTER: r"\p{L}", NUMBER: r"\p{N}"}
+    return np.array([next((k for k, c in classes.items() if regex.match(c, chr(code))), SIGN) for code in range(256)], np.uint8)
+
+
 class WordModel:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -44,6 +62,7 @@ class WordModel:
         self.inner = np.array([vocab[c] for c in shown], np.int32)
         self.final = np.array([vocab[c + WORD_END] for c in shown], np.int32)
         self.pattern = regex.compile(SPLIT + r"|\n")
+        self.kinds = latin_kinds()
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -63,38 +82,55 @@ class WordModel:
                 ids = self.library.encode(chunk, add_special_tokens=False).ids
                 self.known[chunk] = np.array(ids, "<u4").tobytes()
             new = [c for c in new if "<|" not in c]
-        if not new:
-            return self.known
-        text = "\n".join(new)
-        # Lower-casing is all that normalising does to Latin-1 text.
-        text = text.lower() if max(text, default="") < "Ā" else "\n".join(
-            [c.lower() if c.isascii() else self._normal(c).replace("\n", " ") for c in new])
-        words = self.pattern.findall(text + "\n")
-        breaks = np.flatnonzero(np.array([w == "\n" for w in words]))
-        real = [w for w in words if w != "\n"]
-        words_before = breaks - np.arange(len(breaks))
-        if real:
-            data = [w.encode() for w in real]
-            sizes = np.array([len(d) for d in data], np.int64)
-            flat = np.frombuffer(b"".join(data), np.uint8)
-            symbols = self.inner[flat]
-            last = np.cumsum(sizes) - 1
-            symbols[last] = self.final[flat[last]]
-            ids, sizes = merge_words(symbols, sizes, self.table)
-            ends = (np.r_[0, np.cumsum(sizes)][words_before] * 4).tolist()
-            packed = ids.astype("<u4").tobytes()
-        else:
-            ends, packed = [0] * len(new), b""
-        self.known.update(zip(new, [packed[a:b] for a, b in zip([0, *ends[:-1]], ends)]))
+        foreign = [] if is_latin("".join(new)) else [c for c in new if not is_latin(c)]
+        if foreign:
+            self._learn(foreign, *self._split("\n".join([self._normal(c).replace("\n", " ") for c in foreign]) + "\n"))
+            new = [c for c in new if is_latin(c)]
+        if new:  # lower-casing is all that normalising does to Latin-1 text
+            self._learn(new, *self._split_latin("\n".join(new).lower() + "\n"))
         return self.known
 
+    def _split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all words in a row, how many each word has, and how many words come before each line feed."""
+        words = self.pattern.findall(text)
+        breaks = np.flatnonzero(np.array([w == "\n" for w in words]))
+        data = [w.encode() for w in words if w != "\n"]
+        return np.frombuffer(b"".join(data), np.uint8), np.fromiter(map(len, data), np.int64, len(data)), breaks - np.arange(len(breaks))
+
+    def _split_latin(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for lower-case Latin-1 text that ends with a line feed, found on all characters at once."""
+        codes = np.frombuffer(text.encode("latin-1"), np.uint8)
+        kind = self.kinds[codes]
+        starts = np.r_[True, kind[1:] != kind[:-1]] | (kind == NUMBER)
+        # An apostrophe at the start of a run of signs takes the letters of a short form with it.
+        marks = np.flatnonzero(starts & (codes == ord("'")))
+        one, two = codes[marks + 1], codes[np.minimum(marks + 2, len(codes) - 1)]
+        taken = np.select([np.isin(one, SHORT_FORMS), np.isin(one * np.int64(256) + two, LONG_FORMS)], [1, 2], 0)
+        marks, taken = marks[taken > 0], taken[taken > 0]
+        starts[marks + 1] = False
+        starts[marks + taken + 1] = True
+        inside, width = kind != SPACE, np.where(codes < 128, 1, 2)  # of each character in UTF-8
+        starts &= inside
+        firsts = np.flatnonzero(starts[inside])
+        sizes = np.add.reduceat(width[inside], firsts) if len(firsts) else np.zeros(0, np.int64)
+        data = np.frombuffer(text.encode(), np.uint8)[np.repeat(inside, width)]
+        return data, sizes, np.cumsum(starts)[codes == ord("\n")]
+
+    def _learn(self, chunks: list[str], data: np.ndarray, sizes: np.ndarray, words_before: np.ndarray) -> None:
+        """Merge the words of ``chunks``, each of which ends at a line feed."""
+        symbols, last = self.inner[data], np.cumsum(sizes) - 1
+        symbols[last] = self.final[data[last]]
+        ids, sizes = merge_words(symbols, sizes, self.table)
+        ends, packed = (np.r_[0, np.cumsum(sizes)][words_before] * 4).tolist(), ids.astype("<u4").tobytes()
+        self.known.update(zip(chunks, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         out = []
         for rows in runs(np.array([*map(len, texts)], np.int64)):
             split = [t.replace("\n", " ").split(" ") for t in texts[rows]]
             known = self.learn(split)
-            out += [b"".join([known[c] for c in chunks]) for chunks in split]
+            out += [b"".join(map(known.__getitem__, chunks)) for chunks in split]
         return out
 
 
