@@ -63,6 +63,27 @@ def test_card_stream(spark, sf001):
     assert q == r
 
 
+def test_a_batch_of_pages_is_parsed_once(spark, tmp_path, monkeypatch):
+    # Made-up pages. Two share an id: a complete one and a truncated one, whose bad cards are reported too.
+    card = '<div><div class="player-name"><p><a href="/p/{0}">{0}</a></p></div><div class="value">{1}</div></div>'
+    page = '<html><div id="rankings-page-rankings">' + card.format("Al Fox", 7) + card.format("", "") + "</div>"
+    market, article = "https://m.example/values/long-term?page=0", "https://e.example/article"
+    pages = spark.createDataFrame(
+        [(1, 1, market, dt.datetime(2024, 9, 1), 200, page + "</html>"), (1, 1, market, dt.datetime(2024, 9, 1), 200, page),
+         (2, 1, article, dt.datetime(2024, 9, 1), 200, page + "</html>"), (3, 1, market, dt.datetime(2024, 9, 1), None, None)],
+        "page_id long, crawl_id long, url string, fetched_at timestamp, status int, html string")
+    parse, parsed = streams.P.parse_pages, []
+    monkeypatch.setattr(streams.P, "parse_pages", lambda *a, **b: parsed.append(a) or parse(*a, **b))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    streams.card_sink(f"{tmp_path}/cards", f"{tmp_path}/quarantine")(pages, 0)
+    assert len(parsed) == 1
+    assert set(os.listdir(folder)) == before  # parsed pages don't pile up while a stream runs
+    assert [(r.page_id, r.card_order, r.player, r.value) for r in spark.read.parquet(f"{tmp_path}/cards").collect()] == [(1, 1, "Al Fox", 7)]
+    rejected = sorted((r.source, r.record_id, r.reason) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect())
+    assert rejected == [("card", "1:2", "no_name")] * 2 + [("card", "1:2", "no_value")] * 2 + [("page", "1", "truncated"), ("page", "3", "fetch_failed")]
+
+
 def test_a_batch_rewrites_only_its_buckets_and_may_be_replayed(spark, tmp_path):
     schema = "league_id long, roster_id int, owner_id string, players array<string>, fetched_at timestamp"
     frame = lambda rows: spark.createDataFrame([(1, k, owner, [owner], dt.datetime(2024, 9, day)) for k, owner, day in rows], schema)

page_stream_cards: parse each batch of pages once

Symptom: The card stream spent most of its time in Python, parsing most landed pages three times.
Evidence: Three parses ran in each batch, one for the cards and one each for cards without a name and without a value, the last two over all parts of a page. On 7,738 pages, seconds per input GB: tasks 14,069, JVM 976, Python 12,905, GC 78.
Fix: Parse a batch once, for cards only, and make both the card table and the quarantine from the stored result, which is dropped with the batch. Both reasons for a bad card are found in one pass.
Effect: at 1 GB of input CPU 1888 -> 1116 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 89 -> 86 s, peak JVM execution memory of a task 6 -> 6 MB; at 6 GB of input CPU 10109 -> 5114 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.89 GB, longest task 330 -> 286 s, peak JVM execution memory of a task 27 -> 27 MB; with hot keys, at 1 GB of input CPU 1646 -> 1100 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 90 -> 94 s, peak JVM execution memory of a task 4 -> 4 MB.

@@ -366,11 +366,9 @@ def rejected_records_of(landed: Landed, rosters: DataFrame | None = None,
     market = index.filter(P.is_market_url() & F.col("usable")).select("page_id")
     cards = P.card_fields(landed.parts("cards").join(market, "page_id"))
     card_id = F.concat_ws(":", F.col("page_id").cast("string"), F.col("card_order").cast("string"))
-    no_name = cards.filter(~P.has_name()).select(F.lit("card").alias("source"), card_id.alias("record_id"),
-                                                 F.lit("no_name").alias("reason"))
-    no_value = cards.filter(F.col("value").isNull()).select(F.lit("card").alias("source"), card_id.alias("record_id"),
-                                                            F.lit("no_value").alias("reason"))
-    out = page.unionByName(missing).unionByName(no_name).unionByName(no_value)
+    reasons = F.array_compact(F.array(F.when(~P.has_name(), "no_name"), F.when(F.col("value").isNull(), "no_value")))
+    bad_cards = cards.select(F.lit("card").alias("source"), card_id.alias("record_id"), F.explode(reasons).alias("reason"))
+    out = page.unionByName(missing).unionByName(bad_cards)
     if rosters is not None and directory is not None:
         from waiverwire.sources.rosters import current_rosters, roster_slots
 

@@ -95,8 +95,10 @@ class Landed:
     """
 
     def __init__(self, pages: DataFrame, keep: bool = True, index: DataFrame | None = None,
-                 want: Iterable[str] = PARTS):
+                 want: Iterable[str] = PARTS, parsed: DataFrame | None = None):
         self.pages, self.keep, self.want = pages, keep, want
+        if parsed is not None:  # by the caller, who also decides how long the parts are kept
+            self.parsed = parsed
         if index is None:
             index = materialize(page_index(pages), "page-index") if keep else page_index(pages)
         self.index = index
@@ -131,20 +133,25 @@ def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- parsing
 
-def parse_batches(batches: Iterable[pa.RecordBatch], want: frozenset) -> Iterator[pa.RecordBatch]:
+def parse_batches(batches: Iterable[pa.RecordBatch], want: frozenset, also: Iterable[str] = ()) -> Iterator[pa.RecordBatch]:
     """Parse batches of ``(page_id, html)``, few pages at once: texts and parts take many times the memory of the batch."""
     schema = to_arrow_schema(PARSED_SCHEMA)
     for batch in batches:
         for at in range(0, batch.num_rows, PAGES_AT_ONCE):
-            pages = batch.slice(at, PAGES_AT_ONCE).to_pylist()
-            yield pa.RecordBatch.from_pylist(
+            rows = batch.slice(at, PAGES_AT_ONCE)
+            pages = rows.select(["page_id", "html"]).to_pylist()
+            parsed = pa.RecordBatch.from_pylist(
                 [{"page_id": p["page_id"]} | (parse_page(p["html"], want) if p["html"] is not None else {}) for p in pages], schema)
+            for column in also:
+                parsed = parsed.append_column(column, rows[column])
+            yield parsed
 
 
-def parse_pages(pages: DataFrame, want: Iterable[str]) -> DataFrame:
+def parse_pages(pages: DataFrame, want: Iterable[str], also: Iterable[str] = ()) -> DataFrame:
     """Parse ``(page_id, html)`` rows into the parts named in ``want``.
 
-    Only the page id and body cross to Python; parts not asked for stay null.
+    Only the page id, the body and the columns named in ``also``, which the result has too, cross to Python.
+    Parts not asked for stay null.
     """
     want = frozenset(want)
     unknown = want - PARTS
@@ -152,7 +159,8 @@ def parse_pages(pages: DataFrame, want: Iterable[str]) -> DataFrame:
         raise ValueError(f"unknown page parts {sorted(unknown)}")
 
     ship_package(pages.sparkSession)
-    return spread(pages.select(F.col("page_id").cast("long"), "html")).mapInArrow(lambda batches: parse_batches(batches, want), PARSED_SCHEMA)
+    schema = T.StructType(PARSED_SCHEMA.fields + [pages.schema[c] for c in also])
+    return spread(pages.select(F.col("page_id").cast("long"), "html", *also)).mapInArrow(lambda batches: parse_batches(batches, want, also), schema)
 
 
 

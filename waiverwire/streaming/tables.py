@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from waiverwire.sources import pages as P
 from waiverwire.sources import rosters as R
 from waiverwire.sources.tables import table_path
+from waiverwire.steps import Steps
 from waiverwire.store import Store
 from waiverwire.plans.boards import rejected_records_of
 
@@ -178,13 +179,17 @@ def name_list_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_sink(card_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = P.Landed(batch, keep=False)
-        usable_market = batch.filter(P.is_market_url() & P.is_usable())
-        cards = P.card_fields(P.parse_pages(usable_market, {"cards"}))
+        # Both tables are made from one parse, which is dropped with the batch: a stream may run for long.
+        steps = Steps(batch.sparkSession)
+        pages = batch.filter(P.is_fetched(batch)).withColumn("usable_market", P.is_market_url() & P.is_usable())
+        parsed = steps.store(P.parse_pages(pages, {"cards"}, also=["usable_market"]), "parsed-cards")
+        cards = P.card_fields(parsed.filter("usable_market"))
         cards.filter(P.card_is_good()).select(*P.CARD_COLUMNS).write.mode("overwrite").parquet(
             f"{card_dir}/batch_id={batch_id}")
+        landed = P.Landed(batch, keep=False, parsed=parsed)  # without links, whose rejections are not kept here
         rejected = rejected_records_of(landed).filter(F.col("source").isin("page", "card"))
         rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        steps.drop("parsed-cards")
     return sink
 
 
